@@ -86,7 +86,7 @@ def fifo_cost_of_sales(
 
     is_lot = F.col("bought").isNotNull()
     lot_end, month_end = F.when(is_lot, F.col("bought_through")), F.col("sold_through")
-    borders = queued.select(
+    borders = queued.where(F.col("day").isNotNull()).select(
         *item,
         "day",
         "in_stock",

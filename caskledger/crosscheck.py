@@ -1,29 +1,30 @@
 """Plain SQL statements of what the queries return, for checking them on DuckDB.
 
 Each ``<name>.sql`` file lies beside the Spark code that it describes and holds one SELECT over
-the source tables. A line ``-- uses: a, b`` names other files that it reads like tables.
+the source tables. A line ``-- uses: a, b as c`` names other files that it reads like tables.
 """
 
 import re
-from collections.abc import Iterable
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def statement(name: str, extra_folders: Iterable[Path] = ()) -> str:
+def statement(name: str, *more_folders: Path) -> str:
     """The runnable statement called ``name``, with everything that it uses as CTEs."""
-    folders = [Path(__file__).parent, *extra_folders]
+    folders = [Path(__file__).parent, *more_folders]
     files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
     bodies: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        body = files[part].read_text(encoding="utf-8")
-        for line in _USES.findall(body):
-            for used in line.split(", "):
-                include(used)
-        bodies.setdefault(part, body)
+    def include(use: str) -> None:
+        file, _, alias = use.partition(" as ")
+        if (alias or file) not in bodies:
+            body = files[file].read_text(encoding="utf-8")
+            for line in _USES.findall(body):
+                for used in line.split(", "):
+                    include(used)
+            bodies[alias or file] = body
 
     include(name)
-    ctes = ",\n".join(f"{part} AS (\n{body})" for part, body in bodies.items())
+    ctes = ",\n".join(f"{table} AS (\n{body})" for table, body in bodies.items())
     return f"WITH {ctes}\nSELECT * FROM {name}"

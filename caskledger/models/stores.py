@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskledger.functions.money import money, total
+from caskledger.functions.money import divide_to_cents, money, total
 from caskledger.operators.joins import lookup_join, stack
 from caskledger.operators.running import leaders, running_sums
 from caskledger.operators.skew import has_hot_group
@@ -140,7 +140,7 @@ def _segment_charts(shelves: DataFrame, peers: DataFrame, brand_pnl: DataFrame)
     )
     # One row per segment.
     sizes = F.broadcast(peers.groupBy("segment").agg(F.count("*").alias("segment_stores")))
-    expected = F.col("revenue") * F.col("gross_margin_pct") / 100 / F.col("segment_stores")
+    score = money("revenue") * F.col("gross_margin_pct")
     scored = materialize(
         shelves.groupBy("segment", "brand")
         .agg(F.count("revenue").alias("selling_stores"), F.sum("revenue").alias("revenue"))
@@ -153,11 +153,12 @@ def _segment_charts(shelves: DataFrame, peers: DataFrame, brand_pnl: DataFrame)
             "selling_stores",
             "segment_stores",
             "gross_margin_pct",
-            money(expected).alias("expected_profit"),
+            divide_to_cents(score, F.col("segment_stores") * 100).alias("expected_profit"),
+            score.alias("score"),
         )
     )
-    order, split = [F.desc("expected_profit"), "brand"], has_hot_group(scored, ["segment"])
-    return running_sums(scored, ["segment"], order, {"place": F.lit(1)}, split)
+    order, split = [F.desc("score"), "brand"], has_hot_group(scored, ["segment"])
+    return running_sums(scored, ["segment"], order, {"place": F.lit(1)}, split).drop("score")
 
 
 def _first_open_places(taken: DataFrame, count: int) -> DataFrame:

@@ -144,6 +144,9 @@ class Snapshot:
     def _scan(self, name: str, table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
         reader = self.layer.spark.read.schema(schema).options(**FORMATS[table["format"]])
+        if table["format"] == "csv":
+            # Otherwise a quoted empty text would be read as null, like an empty field.
+            reader = reader.option("nullValue", "\uffff")
         if table["partition_by"]:
             reader = reader.option("basePath", self.layer.folder / name)
         paths = [self.layer.folder / folder for folder in table["folders"]]
