@@ -28,7 +28,7 @@ def number_stored(rows: DataFrame, key: str, first: int = 1) -> DataFrame:
     than repeat or skip a key.
     """
     spark = rows.sparkSession
-    _freeze_file_splits(spark)
+    freeze_file_splits(spark)
     placed = rows.withColumns(
         {
             "_partition": F.spark_partition_id(),
@@ -52,8 +52,11 @@ def number_stored(rows: DataFrame, key: str, first: int = 1) -> DataFrame:
     )
 
 
-def _freeze_file_splits(spark: SparkSession) -> None:
-    # Left unset, the size of file splits follows the number of live cores, so an executor lost
-    # between the two passes would move the partition borders.
+def freeze_file_splits(spark: SparkSession) -> None:
+    """Make every scan of the same files in this session cut them into the same partitions.
+
+    Left unset, the size of splits follows the number of live cores, so an executor lost between
+    two scans would move the borders.
+    """
     if spark.conf.get(_SPLIT_SETTING, None) is None:
         spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
