@@ -16,11 +16,11 @@ from caskledger.operators.as_of import as_of_join
 from caskledger.operators.joins import lookup_join, stack
 from caskledger.operators.running import group_sums, running_sums
 from caskledger.operators.skew import has_hot_group
-from caskledger.schemas import ORDER, PRODUCT
+from caskledger.schemas import FINE_AMOUNT, ORDER, PRODUCT
 
 
 def purchase_cost_history(purchases: DataFrame) -> DataFrame:
-    """Each product's unit cost as numbered versions, valid from one order date to the next change."""
+    """Each product's unit cost as numbered versions, each valid until the next change."""
     history = Window.partitionBy(PRODUCT).orderBy("valid_from")
     return (
         _daily_costs(purchases, "po_date", "valid_from")
@@ -40,7 +40,8 @@ def sale_cost_as_of(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every sale with the cost at which its product was last received, and its margin at that."""
     columns = ["store", *PRODUCT, "sales_date", "sales_quantity", "sales_dollars"]
     costs = _daily_costs(purchases, "receiving_date", "cost_date")
-    costed = as_of_join(sales.select(*columns, "excise_tax"), costs, PRODUCT, "sales_date", "cost_date")
+    lines = sales.select(*columns, "excise_tax")
+    costed = as_of_join(lines, costs, PRODUCT, "sales_date", "cost_date")
     cost = F.col("sales_quantity") * F.col("unit_cost")
     margin = F.col("sales_dollars") - F.zeroifnull("excise_tax") - cost
     return costed.select(*columns, "cost_date", "unit_cost", margin.cast(EXACT).alias("margin"))
@@ -58,84 +59,58 @@ def fifo_cost_of_sales(
     item = ["inventory_id"]
     months = (
         sales.dropna(subset=[*item, "sales_date"])
-        .groupBy(*item, month_of("sales_date").alias("day"))
-        .agg(F.sum("sales_quantity").alias("sold"))
-    )
-    receipts = purchases.dropna(subset=[*item, "receiving_date", "purchase_price"])
-    lots = receipts.groupBy(*item, F.col("receiving_date").alias("day"), "purchase_price").agg(
-        F.sum("quantity").alias("bought")
+        .groupBy(*item, month_of("sales_date").alias("month"))
+        .agg(F.sum("sales_quantity").alias("units_sold"))
     )
+    lot = [*item, "receiving_date", "purchase_price"]
+    lots = purchases.dropna(subset=lot).groupBy(lot).agg(F.sum("quantity").alias("bought"))
     # Months are few, but nothing limits the number of prices at which an id is received.
-    split = has_hot_group(receipts, item)
-    # The opening row has no day and sorts first, so every later row sees it in its sum.
+    split = has_hot_group(lots, item)
+    # The opening row sorts first and the months last, so each sees the sums of those before it.
     queued = running_sums(
         stack(opening_stock(beg_inventory), lots, months),
         item,
-        ["day", "purchase_price"],
+        ["month", "receiving_date", "purchase_price"],
         {
             "in_stock": F.greatest("opening", F.lit(0)),
             "bought_through": F.zeroifnull("bought"),
-            "sold_through": F.zeroifnull("sold"),
+            "sold_through": F.zeroifnull("units_sold"),
         },
         split,
     )
-
-    def border(sign: int, bought: Column, sold: Column) -> Column:
-        at = F.coalesce(F.col("in_stock") + bought, sold)
-        return F.struct(F.lit(sign).alias("sign"), at.alias("at"))
-
-    is_lot = F.col("bought").isNotNull()
-    lot_end, month_end = F.when(is_lot, F.col("bought_through")), F.col("sold_through")
-    borders = queued.where(F.col("day").isNotNull()).select(
-        *item,
-        "day",
-        "in_stock",
-        "purchase_price",
-        F.inline(
-            F.array(
-                border(-1, lot_end - F.col("bought"), month_end - F.col("sold")),
-                border(1, lot_end, month_end),
-            )
-        ),
-    )
+    in_stock, month_end = F.col("in_stock"), F.col("sold_through")
+    queue_end = in_stock + F.col("bought_through")
 
     # Up to a position x, a lot holds (x - start) - (x - end) units, each term counting once x
-    # has passed that border. Summed over the lots, that is x * slope - offset.
+    # has passed that border. Priced and summed over the lots, that is x * slope - offset.
     sign, at = F.col("sign"), F.col("at")
-    step = F.when(F.col("purchase_price").isNotNull(), -sign).otherwise(0)
-    price_step = (step * F.zeroifnull("purchase_price")).cast("decimal(12,4)")
+    signs = F.when(F.isnotnull("bought"), F.lit([1, -1])).when(F.isnotnull("month"), F.lit([0]))
+    border = F.when(sign == 1, queue_end - F.col("bought")).when(sign == -1, queue_end)
+    step = (sign * F.zeroifnull("purchase_price")).cast(FINE_AMOUNT)
     swept = running_sums(
-        borders,
+        queued.withColumn("sign", F.explode(signs)).withColumn("at", border.otherwise(month_end)),
         item,
         ["at"],
-        {
-            "unit_slope": step,
-            "unit_offset": step * at,
-            "cost_slope": price_step,
-            "cost_offset": price_step * at,
-        },
+        {"slope": step, "offset": step * at},
         split,
     )
-    units_up_to = at * F.col("unit_slope") - F.col("unit_offset")
-    cost_up_to = at * F.col("cost_slope") - F.col("cost_offset")
-    covered = F.col("opening_units") + F.col("purchased_units")
+
+    def sold_before(position: Column) -> Column:
+        return F.least(month_end, position) - F.least(month_end - F.col("units_sold"), position)
+
+    cost_so_far = F.col("cost_so_far")
+    cost_before = F.lag(cost_so_far, 1, 0).over(Window.partitionBy(item).orderBy("month"))
     return (
-        swept.where(F.col("purchase_price").isNull())
-        .groupBy(*item, F.col("day").alias("month"))
-        .agg(
-            F.sum(sign * at).alias("units_sold"),
-            F.sum(sign * F.least(at, "in_stock")).alias("opening_units"),
-            F.sum(sign * units_up_to).alias("purchased_units"),
-            F.sum(sign * cost_up_to).cast(EXACT).alias("fifo_cost"),
-        )
+        swept.where(sign == 0)
+        .withColumn("cost_so_far", (at * F.col("slope") - F.col("offset")).cast("decimal(37,4)"))
         .select(
             *item,
             "month",
             "units_sold",
-            "opening_units",
-            "purchased_units",
-            (F.col("units_sold") - covered).alias("uncovered_units"),
-            "fifo_cost",
+            sold_before(in_stock).alias("opening_units"),
+            (sold_before(queue_end) - sold_before(in_stock)).alias("purchased_units"),
+            (F.col("units_sold") - sold_before(queue_end)).alias("uncovered_units"),
+            (cost_so_far - cost_before).cast(EXACT).alias("fifo_cost"),
         )
     )
 
@@ -147,8 +122,8 @@ def moving_average_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     opening count has no cost, and what is sold beyond the stock is reported as uncovered.
     """
     lines = stack(
-        purchases.select("inventory_id", F.col("receiving_date").alias("day"), "quantity", "dollars"),
-        sales.select("inventory_id", F.col("sales_date").alias("day"), "sales_quantity"),
+        purchases.selectExpr("inventory_id", "receiving_date AS day", "quantity", "dollars"),
+        sales.selectExpr("inventory_id", "sales_date AS day", "sales_quantity"),
     )
     days = (
         lines.dropna(subset=["inventory_id", "day"])
@@ -200,8 +175,9 @@ def landed_cost(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
         )
     )
     claim, order_dollars = F.col("freight_cents") * F.col("dollars"), F.col("order_dollars")
-    shares = lookup_join(goods, orders, ORDER).withColumn("lost", money(F.pmod(claim, order_dollars)))
-    split = has_hot_group(charged, ORDER)
+    lost = money(F.pmod(claim, order_dollars))
+    shares = lookup_join(goods, orders, ORDER).withColumn("lost", lost)
+    split = has_hot_group(goods, ORDER)
     shares = group_sums(shares, ORDER, {"order_lost": F.col("lost")}, split)
     by_loss = [F.desc("lost"), F.asc_nulls_last("inventory_id")]
     ranked = running_sums(shares, ORDER, by_loss, {"place": F.lit(1)}, split)

@@ -18,7 +18,12 @@ from caskledger.functions.money import (
 )
 from caskledger.operators.joins import stack
 from caskledger.operators.running import leaders
-from caskledger.plans.gold import UNKNOWN_VENDOR, match_purchases, purchases_by_product, sales_by_product
+from caskledger.plans.gold import (
+    UNKNOWN_VENDOR,
+    match_purchases,
+    purchases_by_product,
+    sales_by_product,
+)
 from caskledger.plans.silver import stores
 from caskledger.schemas import PRODUCT
 
@@ -35,7 +40,9 @@ def store_pnl(sales: DataFrame, purchases: DataFrame, beg_inventory: DataFrame)
         sales.select("store", "sales_dollars", "excise_tax", "sales_quantity"),
         purchases.select("store", "dollars"),
     )
-    totals = lines.groupBy("store").agg(*_amounts(), total("sales_quantity").alias("total_qty_sold"))
+    totals = lines.groupBy("store").agg(
+        *_amounts(), total("sales_quantity").alias("total_qty_sold")
+    )
     return totals.join(store_cities(beg_inventory), "store", "left").select(
         "store",
         "city",

@@ -35,7 +35,8 @@ def list_cost_variance(purchases: DataFrame, purchase_prices: DataFrame) -> Data
         *PRODUCT, F.col("units_bought").alias("units"), money("spend").alias("spend")
     )
     change = money(F.col("units") * F.col("list_cost") - F.col("spend"))
-    return bought.join(list_costs(purchase_prices), PRODUCT, "left").withColumn("cost_change", change)
+    listed = bought.join(list_costs(purchase_prices), PRODUCT, "left")
+    return listed.withColumn("cost_change", change)
 
 
 def invoice_reconciliation(all_purchases: DataFrame, invoices: DataFrame) -> DataFrame:

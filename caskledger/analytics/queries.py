@@ -169,5 +169,5 @@ def _trade(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_sales(spark, data_dir), read_purchases(spark, data_dir)
 
 
-def _counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "beg_inventory"), read_table(spark, data_dir, "end_inventory")
+def _counts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("beg_inventory", "end_inventory")]

@@ -21,9 +21,8 @@ def product_abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int =
     No task sees the whole ranking. Equal amounts are folded into one row, amounts are ranked
     within narrow bands, and only one row per band passes through the window over all bands.
     """
-    products = materialize(
-        sales.groupBy(PRODUCT).agg(money_total("sales_dollars").alias("revenue")).where("revenue > 0")
-    )
+    sold = sales.groupBy(PRODUCT).agg(money_total("sales_dollars").alias("revenue"))
+    products = materialize(sold.where("revenue > 0"))
     amounts = (
         products.groupBy("revenue")
         .agg(F.count("*").alias("products"), money_total("revenue").alias("dollars"))
@@ -156,7 +155,7 @@ def store_daily_trend(sales: DataFrame, period: Period = TRADING_YEAR) -> DataFr
     return (
         daily.withColumn("days", F.sequence(start, end))
         .withColumn("date_key", F.explode("days"))
-        .withColumn("revenue", F.when(F.col("date_key") == F.col("sales_date"), revenue).otherwise(0))
+        .withColumn("revenue", F.when(F.expr("date_key = sales_date"), revenue).otherwise(0))
         .withColumn("revenue_ytd", money(F.sum(revenue).over(series)))
         .select(
             "store",

@@ -27,12 +27,8 @@ def opening_stock(beg_inventory: DataFrame) -> DataFrame:
 def movements(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Receipts and sales as rows of ``inventory_id``, ``day`` and ``received`` or ``sold``."""
     return stack(
-        purchases.select(
-            "inventory_id", F.col("receiving_date").alias("day"), F.col("quantity").alias("received")
-        ),
-        sales.select(
-            "inventory_id", F.col("sales_date").alias("day"), F.col("sales_quantity").alias("sold")
-        ),
+        purchases.selectExpr("inventory_id", "receiving_date AS day", "quantity AS received"),
+        sales.selectExpr("inventory_id", "sales_date AS day", "sales_quantity AS sold"),
     ).where(F.col("inventory_id").isNotNull())
 
 

@@ -45,7 +45,8 @@ def merge_stock_count(layer: Layer, counts: DataFrame, date_column: str) -> None
     with layer.publish() as draft:
         if STOCK in draft.tables:
             known = F.struct("counted_on", "on_hand", "price").alias("old")
-            both = latest.join(draft.read(STOCK).select("inventory_id", known), "inventory_id", "full")
+            stored = draft.read(STOCK).select("inventory_id", known)
+            both = latest.join(stored, "inventory_id", "full")
         else:
             both = latest.withColumn("old", F.lit(None))
         merged = both.select(

@@ -1,5 +1,6 @@
 """The incrementally kept tables, built in scratch space from a folder of source tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,16 @@ from pyspark.sql import functions as F
 
 from caskledger.incremental import master_data, monthly
 from caskledger.plans.queries import fact_sales, read_sales
+from caskledger.plans.silver import vendors
+from caskledger.schemas import VENDOR_COLUMNS
 from caskledger.sources.tables import read_table
 from caskledger.storage.layer import Layer
 
 THIRD_QUARTER_CLOSE = date(2016, 9, 30)
 
+# Purchases found the dimension, and offer their vendors again with every later refresh.
+VENDOR_SOURCES = (*VENDOR_COLUMNS, "purchases")
+
 
 def partitioned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact by month; the totals of each partition."""
@@ -38,3 +44,14 @@ def stock_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     master_data.merge_stock_count(layer, read_table(spark, data_dir, "beg_inventory"), "start_date")
     master_data.merge_stock_count(layer, read_table(spark, data_dir, "end_inventory"), "end_date")
     return layer.read(master_data.STOCK)
+
+
+def vendor_insert_ignore(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = VENDOR_SOURCES
+) -> DataFrame:
+    """The vendor dimension after each source in turn has offered its vendors."""
+    layer = Layer.in_scratch(spark, "vendors")
+    for source in sources:
+        offered = vendors(read_table(spark, data_dir, source), VENDOR_COLUMNS[source])
+        master_data.insert_new_vendors(layer, offered, source)
+    return layer.read(master_data.VENDORS)

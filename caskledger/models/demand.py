@@ -15,9 +15,7 @@ HALF_LIFE_WEEKS = 26
 RECENT_WEEKS = 4
 
 
-def price_elasticity(
-    sales: DataFrame, min_months: int = 6, min_price_range_pct: int = 1
-) -> DataFrame:
+def price_elasticity(sales: DataFrame, min_months: int = 6, min_range_pct: int = 1) -> DataFrame:
     """Per product, the least-squares line of log monthly units on log price.
 
     Only products with enough months, and prices far enough apart, get a fit. All fits together are
@@ -27,7 +25,7 @@ def price_elasticity(
     point = F.struct(price, "dollars", "units")
     low, high = F.col("cheapest"), F.col("dearest")
     # Cross-multiplied, so that a range of exactly the minimum counts.
-    varies = high.dollars * low.units * 100 >= low.dollars * high.units * (100 + min_price_range_pct)
+    varies = high.dollars * low.units * 100 >= low.dollars * high.units * (100 + min_range_pct)
     return (
         sales.where(F.col("sales_date").isNotNull())
         .groupBy(*PRODUCT, month_of("sales_date"))
@@ -67,6 +65,7 @@ def demand_forecast(sales: DataFrame, origin: date, weeks: int = 4) -> DataFrame
     # One row per calendar week, which bounds the window and the broadcast.
     since = Window.orderBy(F.desc("week"))
     ever = since.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    recent = F.when(week >= -RECENT_WEEKS, units / RECENT_WEEKS)
     market = (
         weekly.where(past)
         .groupBy("week")
@@ -74,7 +73,7 @@ def demand_forecast(sales: DataFrame, origin: date, weeks: int = 4) -> DataFrame
         .select(
             week.alias("first_week"),
             F.sum(units * weight).over(since).alias("market_since"),
-            F.sum(F.when(week >= -RECENT_WEEKS, units / RECENT_WEEKS)).over(ever).alias("market_now"),
+            F.sum(recent).over(ever).alias("market_now"),
         )
     )
 

@@ -26,7 +26,8 @@ def expected_freight(invoices: DataFrame, new_from: date) -> DataFrame:
     rates = materialize(_vendor_rates(history, base))
     usual_rate = rates.agg(F.percentile_approx("rate", 0.5)).scalar()
     rate = F.greatest(F.coalesce(F.col("rate"), usual_rate), F.lit(0.0))
-    return lookup_join(priced.where(F.col("invoice_date") >= new_from), rates, ["vendor_number"]).select(
+    new = priced.where(F.col("invoice_date") >= new_from)
+    return lookup_join(new, rates, ["vendor_number"]).select(
         *ORDER,
         "invoice_date",
         "quantity",

@@ -60,8 +60,8 @@ def _fitted_log_odds(training: DataFrame) -> Column:
 def _early_signs(sales: DataFrame, purchases: DataFrame, known_before: date) -> DataFrame:
     """Per product, the whole year's ``made_loss`` and the ``signs`` that its early lines give."""
     lines = stack(
-        sales.selectExpr(*PRODUCT, "sales_date AS day", "sales_quantity", "sales_dollars", "excise_tax"),
-        purchases.selectExpr(*PRODUCT, "receiving_date AS day", "quantity", "dollars"),
+        sales.withColumnRenamed("sales_date", "day"),
+        purchases.withColumnRenamed("receiving_date", "day"),
     )
 
     def early(column: str) -> Column:

@@ -77,9 +77,8 @@ def assortment_suggestions(
         stack(taken.select("store", "segment", "place"), peers.withColumn("place", F.lit(0))),
         per_store,
     )
-    losing = lookup_join(
-        shelves.where("profit < 0"), DROP_BRANDS.run(brand_pnl).select("brand"), ["brand"], "left_semi"
-    )
+    candidates = DROP_BRANDS.run(brand_pnl).select("brand")
+    losing = lookup_join(shelves.where("profit < 0"), candidates, ["brand"], "left_semi")
     to_drop = leaders(losing, ["store"], ["profit", "brand"], per_store).selectExpr(
         "store", "position", "brand AS replaces_brand", "profit AS replaced_profit"
     )

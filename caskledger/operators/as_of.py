@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskledger.functions.dates import month_of
-from caskledger.operators.joins import lookup_join, stack
-from caskledger.storage.scratch import materialize
+from caskledger.operators.joins import stack
+from caskledger.operators.skew import salts_needed
 
 
 def as_of_join(
@@ -15,33 +14,27 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the latest entry of its key on or before its day, or nulls without one.
 
-    ``series`` has at most one entry per key and day. It is packed into one row per key and month,
-    holding that month's entries and the last one before them. ``rows`` then meet it in a plain
-    many-to-one join: they are never sorted per key, and a hot key can be split at will.
+    ``series`` has at most one entry per key and day. Rows and entries are sorted into one timeline
+    per key, along which the entries are carried forward. The rows of a hot key are dealt out over
+    as many timelines as it takes, each with its own copy of the key's entries.
     """
-    details = [name for name in series.columns if name not in (*keys, series_day)]
-    entries = series.select(
-        *keys, month_of(series_day).alias("_month"), F.struct(series_day, *details).alias("_entry")
+    salts = salts_needed(rows, keys)
+    entries = series.dropna(subset=[*keys, series_day]).select(
+        *keys,
+        F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"),
+        F.col(series_day).alias(row_day),
+        F.struct(*series.drop(*keys).columns).alias("_entry"),
     )
-    dated = rows.withColumn("_month", month_of(row_day))
-    asked = dated.select(*keys, "_month").distinct().withColumn("_asked", F.lit(True))
-    earlier = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = F.last(F.get("_entries", 0), ignorenulls=True).over(earlier)
-    months = (
-        stack(entries, asked)
-        .dropna(subset=[*keys, "_month"])
-        .groupBy(*keys, "_month")
-        .agg(
-            F.sort_array(F.collect_list("_entry"), asc=False).alias("_entries"),
-            F.bool_or("_asked").alias("_asked"),
-        )
-        .withColumn("_carried", carried_in)
-        .where("_asked")
-        .drop("_asked")
+    # Unlike a random salt this is the same in a retried task, yet it still parts equal rows.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), row_day), salts))
+    timeline = (
+        Window.partitionBy(*keys, "_salt")
+        .orderBy(row_day, F.isnull("_entry"))
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    so_far = F.filter("_entries", lambda entry: entry[series_day] <= F.col(row_day))
     return (
-        lookup_join(dated, materialize(months), [*keys, "_month"])
-        .withColumn("_latest", F.coalesce(F.get(so_far, 0), "_carried"))
+        stack(salted, entries)
+        .withColumn("_latest", F.last("_entry", ignorenulls=True).over(timeline))
+        .where("_entry IS NULL")
         .select(*rows.columns, "_latest.*")
     )

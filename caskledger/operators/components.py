@@ -45,5 +45,7 @@ def _merge_parents(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has just that one edge."""
     ends = stack(edges, edges.select(F.col("parent").alias("node")))
-    nodes = ends.groupBy("node").agg(F.count("parent").alias("parents"), F.count("*").alias("edges"))
+    nodes = ends.groupBy("node").agg(
+        F.count("parent").alias("parents"), F.count("*").alias("edges")
+    )
     return nodes.where("parents > 0 AND edges > 1").isEmpty()

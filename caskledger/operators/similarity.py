@@ -23,7 +23,8 @@ def near_labels(probes: DataFrame, targets: DataFrame, block: str, max_edits: in
     # Labels can be long, so their pieces carry a digest instead.
     digest = F.unhex(F.md5("label"))
     probes = probes.select(block, "label", digest.alias("probe")).distinct()
-    targets = targets.select(block, F.col("label").alias("match"), digest.alias("target")).distinct()
+    targets = targets.select(block, "label", digest.alias("target")).distinct()
+    targets = targets.withColumnRenamed("label", "match")
 
     # The same padding on both sides leaves the distance as it is, and gives a short probe enough
     # chunks and a target a gram at every place that one of them can have moved to.
@@ -51,6 +52,7 @@ def near_labels(probes: DataFrame, targets: DataFrame, block: str, max_edits: in
         .select(block, "probe", "target")
         .distinct()
     )
-    pairs = lookup_join(lookup_join(candidates, probes, [block, "probe"]), targets, [block, "target"])
+    labelled = lookup_join(candidates, probes, [block, "probe"])
+    pairs = lookup_join(labelled, targets, [block, "target"])
     distance = F.levenshtein("label", "match", max_edits).alias("distance")
     return pairs.select(block, "label", "match", distance).where("distance >= 0")

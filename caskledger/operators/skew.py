@@ -1,8 +1,13 @@
-"""Telling whether one group is too large to be left to one task."""
+"""Finding the groups that are too large to be left to one task.
 
+Keys are counted in hash buckets much finer than tasks. That reads only the key columns and
+shuffles only counters, however many distinct keys there are.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A group of up to this many rows is never worth splitting.
@@ -11,17 +16,37 @@ DEFAULT_HOT_GROUP_ROWS = 20_000
 
 _BUCKETS_PER_TASK = 16
 _FEWEST_TASKS = 8
+# A hot group is cut finer than a task's share, since several pieces can hash to the same task.
+_PIECES_PER_SHARE = 4
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key holds more rows than a whole shuffle task should get.
-
-    Keys are counted in hash buckets much finer than tasks. That reads only the key columns and
-    shuffles only counters, however many distinct keys there are.
-    """
-    conf = rows.sparkSession.conf
-    tasks = max(int(conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
-    harmless = int(conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))).count()
-    largest, overall = buckets.agg(F.max("count"), F.sum("count")).first()
-    return overall is not None and largest > max(harmless, overall / tasks)
+    """Whether some key holds more rows than a whole shuffle task should get."""
+    return bool(_hot_buckets(rows, keys))
+
+
+def salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces to cut a key's rows, as an expression of ``keys``; mostly 1."""
+    hot = _hot_buckets(rows, keys)
+    if not hot:
+        return F.lit(1)
+    pieces = [math.ceil(shares * _PIECES_PER_SHARE) for shares in hot.values()]
+    by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))
+    return F.coalesce(by_bucket[_bucket(rows, keys)], F.lit(1))
+
+
+def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The buckets that exceed one task's share of the rows, with their size in such shares."""
+    harmless = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    # A fixed number of rows per shuffle task.
+    sizes = dict(rows.groupBy(_bucket(rows, keys)).count().collect())
+    share = max(harmless, sum(sizes.values()) / _tasks(rows))
+    return {bucket: size / share for bucket, size in sizes.items() if size > share}
+
+
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_tasks(rows) * _BUCKETS_PER_TASK)).cast("int")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)

@@ -29,7 +29,8 @@ def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the deliveries through ingest, transform and report; the rows of the six reports."""
-    refresh = Refresh(spark, data_dir, scratch_dir(spark, "warehouse"), scratch_dir(spark, "reports"))
+    warehouse_dir, reports_dir = scratch_dir(spark, "warehouse"), scratch_dir(spark, "reports")
+    refresh = Refresh(spark, data_dir, warehouse_dir, reports_dir)
     refresh.run()
     return reports.exported_rows(refresh.reports().snapshot())
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caskledger.functions.dates import TRADING_YEAR, Period, date_parts
 from caskledger.functions.money import MONEY, money_total, total
+from caskledger.operators.counting import serial_blocks
 from caskledger.operators.joins import left_join_many, stack
 from caskledger.operators.keys import number_sorted, number_stored
 from caskledger.schemas import PRODUCT
@@ -166,11 +167,14 @@ def control_totals(silver: Snapshot) -> DataFrame:
     """Rows, keys, units and dollars of each stored table, for signing off a refresh."""
 
     def totals(name: str, key: str | None, units: str | None, dollars: str | None) -> DataFrame:
-        absent = F.lit(None)
-        return silver.read(name).agg(
+        rows, absent = silver.read(name).withColumn("rows", F.lit(1)), F.lit(None)
+        if key:
+            sums = [F.sum(column).alias(column) for column in (units, dollars) if column]
+            rows = serial_blocks(rows, [], key, F.max(key).alias(key), *sums)
+        return rows.agg(
             F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (F.count_distinct(key) if key else absent).cast("long").alias("distinct_keys"),
+            total("rows").alias("row_count"),
+            (total("numbers") if key else absent).cast("long").alias("distinct_keys"),
             (F.zeroifnull(F.max(key)) if key else absent).cast("long").alias("max_key"),
             (total(units) if units else absent).cast("long").alias("units"),
             (money_total(dollars) if dollars else absent).cast(MONEY).alias("dollars"),

@@ -5,9 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskledger.errors import SourceError
 from caskledger.functions.dates import TRADING_YEAR, Period
+from caskledger.functions.money import money_total
+from caskledger.operators.joins import stack
 from caskledger.plans import bronze, reports
 from caskledger.plans.gold import publish_gold
 from caskledger.plans.silver import publish_silver
@@ -15,7 +18,7 @@ from caskledger.schemas import FEEDS
 from caskledger.sources import csv_folder
 from caskledger.sources.tables import read_table
 from caskledger.storage.files import Folder
-from caskledger.storage.layer import Layer
+from caskledger.storage.layer import Layer, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +33,23 @@ def transform(
     publish_gold(silver.snapshot(), gold)
 
 
+def revenue_by_table(silver: Snapshot, gold: Snapshot) -> DataFrame:
+    """Rows and revenue of the sales fact and of both gold tables, which show if gold lags."""
+
+    def totals(layer: Snapshot, table: str, revenue: str) -> DataFrame:
+        return layer.read(table).agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            money_total(revenue).alias("revenue"),
+        )
+
+    return stack(
+        totals(silver, "fact_sales", "sales_dollars"),
+        totals(gold, "product_pnl", "total_revenue"),
+        totals(gold, "brand_pnl", "total_revenue"),
+    )
+
+
 @dataclass(frozen=True)
 class Refresh:
     """A full refresh from the CSV in ``data_dir``, through a warehouse folder, to the reports."""

@@ -23,7 +23,7 @@ def product_match_candidates(
     """
     label = F.lower(F.concat("description", F.lit(" "), F.coalesce("size", F.lit(""))))
     products = materialize(
-        stack(sales.select(*PRODUCT, F.lit(True).alias("sold")), purchases.select(*PRODUCT, "dollars"))
+        stack(sales.selectExpr(*PRODUCT, "true AS sold"), purchases.select(*PRODUCT, "dollars"))
         .dropna(subset=["brand", "description"])
         .groupBy(PRODUCT)
         .agg(F.bool_or("sold").alias("sold"), F.sum("dollars").alias("spend"))
@@ -68,11 +68,11 @@ def vendor_identity_groups(bronze: Mapping[str, DataFrame]) -> DataFrame:
     )
     first_users = names.groupBy("name").agg(F.min("vendor_number").alias("first_user"))
     roots = component_roots(lookup_join(names, first_users, ["name"], "inner").drop("name"))
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    sizes = roots.groupBy("root").count().selectExpr("root AS group_id", "count + 1 AS group_size")
     numbers = (
         names.groupBy("vendor_number")
         .agg(F.count("name").alias("name_count"))
         .join(roots.withColumnRenamed("node", "vendor_number"), "vendor_number", "left")
-        .select("vendor_number", "name_count", F.coalesce("root", "vendor_number").alias("group_id"))
+        .selectExpr("vendor_number", "name_count", "coalesce(root, vendor_number) AS group_id")
     )
     return lookup_join(numbers, sizes, ["group_id"]).fillna({"group_size": 1})

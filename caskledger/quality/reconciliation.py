@@ -67,10 +67,11 @@ def layer_reconciliation(retail_sales: DataFrame, purchases: DataFrame) -> DataF
     def lines(rows: DataFrame, feed: str, measure: str) -> DataFrame:
         quantity, dollars, _, _ = _LINE_COLUMNS[feed]
         kept = F.when(silver.is_valid_line(quantity, dollars), F.col(dollars))
-        totals = rows.groupBy("brand").agg(F.sum(dollars).alias("bronze"), F.sum(kept).alias("silver"))
-        return totals.withColumn("measure", F.lit(measure))
+        return rows.groupBy("brand", F.lit(measure).alias("measure")).agg(
+            F.sum(dollars).alias("bronze"), F.sum(kept).alias("silver")
+        )
 
-    products = _products_with_vendor_names(retail_sales, purchases).withColumnRenamed("spend", "cogs")
+    products = _gold_products(retail_sales, purchases).withColumnRenamed("spend", "cogs")
     amounts = stack(
         lines(retail_sales, "retail_sales", "revenue"),
         lines(purchases, "purchases", "cogs"),
@@ -101,8 +102,11 @@ def pnl_distortions(retail_sales: DataFrame, purchases: DataFrame) -> DataFrame:
         "several_vendor_names": F.col("pnl_rows") > 1,
     }
     found = F.array_compact(F.array(*[F.when(applies, name) for name, applies in issues.items()]))
-    return _products_with_vendor_names(retail_sales, purchases).select(
-        *PRODUCT, F.explode(found).alias("issue"), "pnl_rows", money("revenue").alias("total_revenue")
+    return _gold_products(retail_sales, purchases).select(
+        *PRODUCT,
+        F.explode(found).alias("issue"),
+        "pnl_rows",
+        money("revenue").alias("total_revenue"),
     )
 
 
@@ -112,33 +116,32 @@ def orphan_keys(bronze: Mapping[str, DataFrame], period: Period = TRADING_YEAR)
     Each fact is read once and reduced to its distinct values before it meets the dimensions.
     """
 
-    def as_keys(**values: Column) -> Column:
-        keys = [F.struct(F.lit(d).alias("dimension"), v.alias("key")) for d, v in values.items()]
-        return F.inline(F.array(*keys))
+    def keys(rows: DataFrame, *carrying: str, **dimensions: Column) -> DataFrame:
+        named = rows.withColumns(dimensions)
+        return named.unpivot(list(carrying), list(dimensions), "dimension", "key")
 
     def used_by(fact_table: str, feed: str) -> DataFrame:
         quantity, dollars, day, vendor = _LINE_COLUMNS[feed]
-        keys = as_keys(
+        used = keys(
+            bronze[feed].where(silver.is_valid_line(quantity, dollars)),
+            dollars,
             dim_store=F.col("store"),
             dim_product=F.col("brand"),
             dim_vendor=F.col(vendor),
             dim_date=F.unix_date(day),
         )
         return (
-            bronze[feed]
-            .where(silver.is_valid_line(quantity, dollars))
-            .select(keys, dollars)
-            .groupBy("dimension", "key")
+            used.groupBy("dimension", "key")
             .agg(F.count("*").alias("row_count"), money_total(dollars).alias("dollars"))
             .withColumn("fact_table", F.lit(fact_table))
         )
 
     calendar = silver.dim_date(bronze["purchases"].sparkSession, period)
     carried = stack(
-        bronze["beg_inventory"].select(as_keys(dim_store=F.col("store"))),
-        bronze["purchase_prices"].select(as_keys(dim_product=F.col("brand"))),
-        bronze["purchases"].select(as_keys(dim_vendor=F.col("vendor_number"))),
-        calendar.select(as_keys(dim_date=F.unix_date("date_key"))),
+        keys(bronze["beg_inventory"], dim_store=F.col("store")),
+        keys(bronze["purchase_prices"], dim_product=F.col("brand")),
+        keys(bronze["purchases"], dim_vendor=F.col("vendor_number")),
+        keys(calendar, dim_date=F.unix_date("date_key")),
     )
     key = F.col("key")
     as_date = F.date_from_unix_date(key.cast("int")).cast("string")
@@ -177,7 +180,7 @@ def resent_rows(bronze: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*map(of_feed, DAILY_FEEDS))
 
 
-def _products_with_vendor_names(retail_sales: DataFrame, purchases: DataFrame) -> DataFrame:
+def _gold_products(retail_sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each sold product once, with how many rows gold gives it and whether one lacks a vendor."""
     products = gold.match_purchases(
         gold.sales_by_product(silver.valid_sales(retail_sales)),

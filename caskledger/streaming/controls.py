@@ -6,10 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caskledger.analytics.purchasing import list_costs
 from caskledger.functions.money import EXACT
+from caskledger.operators.joins import stack
 from caskledger.plans.silver import valid_purchases, valid_sales
 from caskledger.schemas import ORDER, PRODUCT
+from caskledger.session import side_by_side
+from caskledger.storage.layer import Draft, Layer
 from caskledger.storage.scratch import materialize
-from caskledger.streaming.runtime import start_appending
+from caskledger.streaming.runtime import start_publishing
 
 # An invoice covers goods received up to this many days after, and before, its date.
 INVOICE_DAYS_EARLY = 10
@@ -17,39 +20,44 @@ INVOICE_DAYS_LATE = 30
 
 
 def match_receipts_to_invoices(
-    purchases: DataFrame,
-    invoices: DataFrame,
-    table_dir: str,
-    salts: int = 16,
-    every: str | None = None,
+    purchases: DataFrame, invoice_purchases: DataFrame, layer: Layer, every: str | None = None
 ) -> StreamingQuery:
-    """Append each received line with each invoice of its order, once both have arrived.
+    """Append each received line with each invoice of its order to ``matches``, once both are in.
 
-    Either side may be any amount late, so both stay in the join's state. Spark does not split hot
-    keys of a stream join, hence an order's lines are dealt out over ``salts`` state keys, each
-    with a copy of its few invoices. ``salts`` must stay the same for the life of the table.
+    Either side may be any amount late. A stream-stream join would hold both in its state for
+    good, with a large order in one task. Here they are kept as the tables ``receipts`` and
+    ``invoices``, and a batch meets just the dates within its reach, in a join that Spark can split.
     """
     lines = (
         valid_purchases(purchases)
         .dropna(subset=[*ORDER, "receiving_date"])
         .select(*ORDER, "inventory_id", "receiving_date", F.col("dollars").alias("line_dollars"))
-        .withColumn("salt", (F.rand(seed=0) * salts).cast("int"))
     )
-    bills = (
-        invoices.dropna(subset=[*ORDER, "invoice_date"])
-        .select(*ORDER, "invoice_date", F.col("dollars").alias("invoice_dollars"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    bills = invoice_purchases.dropna(subset=[*ORDER, "invoice_date"]).select(
+        *ORDER, "invoice_date", F.col("dollars").alias("invoice_dollars")
     )
-    delay = F.datediff("invoice_date", "receiving_date")
-    pairs = lines.join(bills, [*ORDER, "salt"]).drop("salt")
-    in_time = pairs.where(delay.between(-INVOICE_DAYS_EARLY, INVOICE_DAYS_LATE))
-    return start_appending(in_time, table_dir, every)
+
+    def match(draft: Draft, batch: DataFrame) -> None:
+        earlier_lines = draft.read("receipts") if "receipts" in draft.tables else None
+        arrived = {
+            "receipts": batch.where("receiving_date IS NOT NULL").select(lines.columns),
+            "invoices": batch.where("invoice_date IS NOT NULL").select(bills.columns),
+        }
+        new_lines, new_bills = side_by_side(
+            layer.spark, lambda name: draft.create_or_append(name, arrived[name]), arrived
+        )
+        pairs = _pairs(new_lines, _invoices_for(new_lines, draft.read("invoices")))
+        if earlier_lines is not None:
+            pairs = stack(pairs, _pairs(_receipts_for(new_bills, earlier_lines), new_bills))
+        draft.create_or_append("matches", pairs)
+
+    return start_publishing(stack(lines, bills), layer, match, every)
 
 
 def alert_below_cost(
-    retail_sales: DataFrame, purchase_prices: DataFrame, table_dir: str, every: str | None = None
+    retail_sales: DataFrame, purchase_prices: DataFrame, layer: Layer, every: str | None = None
 ) -> StreamingQuery:
-    """Append an alert for each sale that brings in less, after tax, than its units' list cost.
+    """Append to ``alerts`` each sale that brings in less, after tax, than its units' list cost.
 
     The price list is reduced to one cost per product when the job starts, not in every batch.
     """
@@ -69,4 +77,29 @@ def alert_below_cost(
         )
         .where("shortfall > 0")
     )
-    return start_appending(alerts, table_dir, every)
+    return start_publishing(
+        alerts, layer, lambda draft, batch: draft.create_or_append("alerts", batch), every
+    )
+
+
+def _pairs(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
+    delay = F.datediff("invoice_date", "receiving_date")
+    in_time = delay.between(-INVOICE_DAYS_EARLY, INVOICE_DAYS_LATE)
+    return receipts.join(invoices, ORDER).where(in_time)
+
+
+def _invoices_for(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
+    days = receipts.select("receiving_date")
+    return _dated_near(invoices, "invoice_date", days, INVOICE_DAYS_EARLY, INVOICE_DAYS_LATE)
+
+
+def _receipts_for(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
+    days = invoices.select("invoice_date")
+    return _dated_near(receipts, "receiving_date", days, INVOICE_DAYS_LATE, INVOICE_DAYS_EARLY)
+
+
+def _dated_near(rows: DataFrame, day: str, days: DataFrame, before: int, after: int) -> DataFrame:
+    """Narrow ``rows`` to a range around ``days``; the scan skips the row groups outside it."""
+    (other,) = days.columns
+    first, last = F.date_sub(F.min(other), before), F.date_add(F.max(other), after)
+    return rows.where(F.col(day).between(days.agg(first).scalar(), days.agg(last).scalar()))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caskledger.operators.counting import serial_blocks
 from caskledger.plans import bronze, silver
 from caskledger.schemas import FEEDS
 from caskledger.sources.deliveries import FILE
@@ -12,20 +13,22 @@ from caskledger.storage.scratch import materialize
 from caskledger.streaming.runtime import start_publishing
 
 
-def ingest_deliveries(lines: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
+def ingest_deliveries(
+    csv_lines: DataFrame, layer: Layer, every: str | None = None
+) -> StreamingQuery:
     """Validate arriving deliveries and append their sound files to the six bronze tables.
 
     A delivery must land whole, within one batch. One whose outcome is on record is ignored when it
-    is sent again.
+    is sent again, so a repaired file has to come under a new delivery number.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        if bronze.OUTCOMES in draft.tables:
-            seen = draft.read(bronze.OUTCOMES).select("delivery_id")
-            batch = batch.join(seen, "delivery_id", "left_anti")
-        bronze.append_deliveries(materialize(batch.dropDuplicates([*FILE, "line_no"])), draft)
+        # The text is only shuffled if a delivery has landed twice within this very batch.
+        if not serial_blocks(batch, FILE, "line_no").where("rows > numbers").isEmpty():
+            batch = materialize(batch.dropDuplicates([*FILE, "line_no"]))
+        bronze.append_deliveries(batch, draft)
 
-    return start_publishing(lines, layer, load, every)
+    return start_publishing(csv_lines, layer, load, every)
 
 
 def load_sales(retail_sales: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:

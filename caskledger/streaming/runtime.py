@@ -1,15 +1,16 @@
 """Sources and exactly-once sinks for the streaming jobs.
 
-A job's checkpoint lies inside its target folder, so the two cannot drift apart. Started again on
-the same target, a job resumes where it stopped. With ``every`` (such as ``"5 minutes"``) it keeps
+A job's checkpoint lies inside its layer's folder, so the two cannot drift apart. Started again on
+the same layer, a job resumes where it stopped. With ``every`` (such as ``"5 minutes"``) it keeps
 running; without, it works off what has arrived and ends.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from caskledger.schemas import table_schema
 from caskledger.storage.layer import Draft, Layer
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report takes a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # An upserted table is rewritten once this many batches of changes have piled up.
@@ -34,11 +37,6 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     return spark.readStream.schema(table_schema(table)).parquet(landing_dir)
 
 
-def start_appending(rows: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table, which ``spark.read.parquet`` reads."""
-    return _start(rows, rows.writeStream.format("parquet").option("path", table_dir), table_dir, every)
-
-
 def start_publishing(
     rows: DataFrame,
     layer: Layer,
@@ -59,8 +57,10 @@ def start_publishing(
             change(draft, batch)
             draft.marks[_LAST_BATCH] = number
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(rows, writer, layer.folder.path, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
+    with _state_settings(rows.sparkSession):
+        return writer.start(checkpointLocation=layer.folder / "_checkpoint")
 
 
 def upsert(draft: Draft, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -79,17 +79,14 @@ def upsert(draft: Draft, name: str, changes: DataFrame, keys: Sequence[str]) ->
         draft.replace(log, draft.read(name).withColumn("_version", version))
 
 
-def _start(
-    rows: DataFrame, writer: DataStreamWriter, target_dir: str, every: str | None
-) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    conf = rows.sparkSession.conf
-    lacking = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings when it starts, so they need not stay in the session."""
+    lacking = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
-        # A query takes a copy of the settings when it starts.
         for key in lacking:
-            conf.set(key, STATE_SETTINGS[key])
-        return writer.trigger(**trigger).start(checkpointLocation=f"{target_dir}/_checkpoint")
+            spark.conf.set(key, STATE_SETTINGS[key])
+        yield
     finally:
         for key in lacking:
-            conf.unset(key)
+            spark.conf.unset(key)
