@@ -170,6 +170,21 @@ def unsold_purchases(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def balanced_product_pnl(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Profit per product with every line counted exactly once, so that it adds up to the facts.
+
+    Unlike gold it keeps unsold products, matches null keys with each other and does not repeat a
+    product for each name of its vendor.
+    """
+    vendor = F.coalesce(F.max("vendor_number"), F.max("vendor_no")).alias("vendor_number")
+    return (
+        stack(sales, purchases)
+        .groupBy(PRODUCT)
+        .agg(*_amounts(), total("sales_quantity").alias("total_qty_sold"), vendor)
+        .withColumn("gross_profit", money(_gross_profit()))
+    )
+
+
 def _amounts() -> list[Column]:
     return [
         money_total("sales_dollars").alias("total_revenue"),

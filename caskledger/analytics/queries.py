@@ -1,10 +1,16 @@
 """The analyses over a folder of source tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
-from caskledger.analytics import costing, profit, purchasing, revenue, stock, summaries
-from caskledger.plans.queries import read_purchases, read_sales
-from caskledger.plans.silver import vendors
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caskledger.analytics import costing, delisting, profit, purchasing, revenue, stock, summaries
+from caskledger.functions.dates import THIRD_QUARTER_CLOSE
+from caskledger.plans import gold
+from caskledger.plans.inputs import read_purchases, read_sales
+from caskledger.plans.queries import brand_pnl, drop_products
+from caskledger.plans.silver import valid_purchases, valid_sales, vendors
 from caskledger.sources.tables import read_table
 from caskledger.storage.layer import Layer
 
@@ -41,6 +47,31 @@ def unsold_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.unsold_purchases(*_trade(spark, data_dir))
 
 
+def balanced_product_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product profit and loss that adds up to the facts."""
+    return profit.balanced_product_pnl(*_trade(spark, data_dir))
+
+
+def stranded_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing stock of each product on the drop list, and its profit with that stock."""
+    closing = read_table(spark, data_dir, "end_inventory")
+    return delisting.stranded_stock(
+        drop_products(spark, data_dir), read_purchases(spark, data_dir), closing
+    )
+
+
+def drop_list_changes(
+    spark: SparkSession, data_dir: str, since: date = THIRD_QUARTER_CLOSE
+) -> DataFrame:
+    """The brands that later loads moved onto or off the drop list, and those that stayed."""
+    sales, purchases = (
+        read_table(spark, data_dir, name).where(F.col("load_date") <= since)
+        for name in ("retail_sales", "purchases")
+    )
+    earlier = gold.product_pnl(valid_sales(sales), valid_purchases(purchases), vendors(purchases))
+    return delisting.drop_list_changes(gold.brand_pnl(earlier), brand_pnl(spark, data_dir))
+
+
 def purchase_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each product's unit cost."""
     return costing.purchase_cost_history(read_purchases(spark, data_dir))

@@ -1,68 +1,96 @@
-"""Command line of the batch refresh."""
+"""The command line: the refresh by default, and ``query``, ``stream`` and ``list``."""
 
 import argparse
 import logging
 import os
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from caskledger.catalog import QUERIES, STREAMS, purpose
 from caskledger.functions.dates import TRADING_YEAR, Period
+from caskledger.plans.reports import Thresholds
 from caskledger.plans.steps import STEPS, Refresh
 from caskledger.session import build_session
-from caskledger.storage.layer import FORMATS
+from caskledger.storage.layer import FORMATS, Layer
 from caskledger.storage.scratch import release_scratch
 
 log = logging.getLogger(__name__)
 
+# Each folder option with what it holds. ``--data-dir`` falls back to $DATA_DIR, then to ./data.
+_FOLDERS = {
+    "data": "CSV files or deliveries to load",
+    "warehouse": "bronze, silver and gold layers",
+    "reports": "written reports",
+    "landing": "source tables into which new Parquet files land",
+}
 
-def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+
+def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(
         prog="caskledger",
-        description="Turn sales, purchase and stock files into ranked profit reports.",
-        formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        description="Turn sales, purchase and stock files into profit reports and analyses.",
     )
-    parser.add_argument("--step", choices=[*STEPS, "all"], default="all", help="what to run")
-    for name, purpose in (
-        ("data", "CSV files or deliveries to load"),
-        ("warehouse", "bronze, silver and gold layers"),
-        ("reports", "written reports"),
-    ):
-        variable = f"{name.upper()}_DIR"
-        parser.add_argument(
-            f"--{name}-dir",
-            default=os.environ.get(variable, f"./{name}"),
-            help=f"folder of the {purpose}; also set by ${variable}",
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, summary: str, *folders: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(
+            name, help=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter
         )
-    parser.add_argument(
-        "--year", type=int, default=TRADING_YEAR.first.year, help="year of the date dimension"
-    )
-    parser.add_argument(
-        "--report-format", choices=list(FORMATS), default="parquet", help="format of the reports"
-    )
-    return parser.parse_args(argv)
+        for folder in folders:
+            variable = f"{folder.upper()}_DIR"
+            options.add_argument(
+                f"--{folder}-dir",
+                default=os.environ.get(variable, f"./{folder}"),
+                help=f"folder of the {_FOLDERS[folder]}; also set by ${variable}",
+            )
+        if "reports" in folders:
+            options.add_argument(
+                "--report-format", choices=FORMATS, default="parquet", help="file format to write"
+            )
+        return options
+
+    refresh = command("refresh", "from CSV to reports (default)", "data", "warehouse", "reports")
+    refresh.add_argument("--step", choices=[*STEPS, "all"], default="all", help="what to run")
+    for option, default, meaning in (
+        ("--year", TRADING_YEAR.first.year, "year of the date dimension"),
+        ("--top", Thresholds.top, "length of the top lists"),
+        ("--min-product-units", Thresholds.product_units, "units sold to be reported as a product"),
+        ("--min-brand-units", Thresholds.brand_units, "units sold to be reported as a brand"),
+    ):
+        refresh.add_argument(option, type=int, default=default, metavar="N", help=meaning)
+
+    query = command("query", "write the results of queries", "warehouse", "reports")
+    query.add_argument("names", nargs="+", choices=QUERIES, metavar="NAME", help="see `list`")
+    query.add_argument("--tables-dir", help="source tables to read instead of the bronze layer")
+
+    stream = command("stream", "start or resume a streaming job", "landing", "warehouse")
+    stream.add_argument("name", choices=STREAMS, metavar="NAME", help="see `list`")
+    stream.add_argument("--every", help="keep running, with a batch per interval like '5 minutes'")
+
+    command("list", "name every query and streaming job")
+
+    named = bool(argv) and argv[0] in (*commands.choices, "-h", "--help")
+    return parser.parse_args(argv if named else ["refresh", *argv])
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run the chosen steps in a given session and return the exit status."""
-    refresh = Refresh(
-        spark,
-        options.data_dir,
-        options.warehouse_dir,
-        options.reports_dir,
-        Period.year(options.year),
-        options.report_format,
-    )
+    """Run a parsed command in a given session and return the exit status."""
+    action = {"refresh": _refresh, "query": _query, "stream": _stream}[options.command]
     try:
-        refresh.run(options.step)
+        action(spark, options)
     except Exception:
-        log.exception("the refresh failed")
+        log.exception("the %s failed", options.command)
         return 1
     return 0
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    options = parse_arguments(argv)
+    options = parse_arguments(sys.argv[1:] if argv is None else argv)
+    if options.command == "list":
+        _list_jobs()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caskledger").setLevel(logging.INFO)
     with build_session() as spark:
@@ -70,3 +98,37 @@ def main(argv: Sequence[str] | None = None) -> int:
             return run(spark, options)
         finally:
             release_scratch()
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    refresh = Refresh(
+        spark,
+        options.data_dir,
+        options.warehouse_dir,
+        options.reports_dir,
+        Period.year(options.year),
+        Thresholds(options.min_product_units, options.min_brand_units, options.top),
+        options.report_format,
+    )
+    refresh.run(options.step)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables_dir = options.tables_dir or f"{options.warehouse_dir}/bronze"
+    for name in options.names:
+        with Layer(spark, options.reports_dir).publish() as draft:
+            draft.replace(name, QUERIES[name](spark, tables_dir), file_format=options.report_format)
+        log.info("%s: %s", name, *draft.paths(name))
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    layer = Layer(spark, f"{options.warehouse_dir}/streams/{options.name}")
+    STREAMS[options.name].start(options.landing_dir, layer, options.every).awaitTermination()
+    log.info("%s is up to date in %s", options.name, layer.folder.path)
+
+
+def _list_jobs() -> None:
+    jobs = {f"query {name}": query for name, query in QUERIES.items()}
+    jobs |= {f"stream {name}": stream.job for name, stream in STREAMS.items()}
+    for name, job in jobs.items():
+        print(f"{name:32}{purpose(job)}")

@@ -6,15 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskledger.functions.dates import THIRD_QUARTER_CLOSE
 from caskledger.incremental import master_data, monthly
-from caskledger.plans.queries import fact_sales, read_sales
+from caskledger.plans.inputs import read_sales
+from caskledger.plans.queries import fact_sales
 from caskledger.plans.silver import vendors
 from caskledger.schemas import VENDOR_COLUMNS
 from caskledger.sources.tables import read_table
 from caskledger.storage.layer import Layer
 
-THIRD_QUARTER_CLOSE = date(2016, 9, 30)
-
 # Purchases found the dimension, and offer their vendors again with every later refresh.
 VENDOR_SOURCES = (*VENDOR_COLUMNS, "purchases")
 

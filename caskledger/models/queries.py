@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caskledger.models import demand, freight, loss_risk, stores
-from caskledger.plans.queries import brand_pnl, read_purchases, read_sales
+from caskledger.plans.inputs import read_purchases, read_sales
+from caskledger.plans.queries import brand_pnl
 from caskledger.sources.tables import read_table
 
 MID_YEAR = date(2016, 7, 1)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from caskledger.functions.money import TAX, divide_to_cents, margin_pct, money, money_total, total
 from caskledger.operators.joins import stack
-from caskledger.plans.reports import REPORTS
+from caskledger.plans.reports import REPORTS, USUAL, Thresholds
 from caskledger.schemas import PRODUCT
 from caskledger.storage.layer import Layer, Snapshot
 
 log = logging.getLogger(__name__)
 
 UNKNOWN_VENDOR = "UNKNOWN"
+SILVER_INPUTS = ("fact_sales", "fact_purchases", "dim_vendor")
 
 
 def sales_by_product(sales: DataFrame) -> DataFrame:
@@ -105,14 +106,13 @@ def brand_pnl(products: DataFrame) -> DataFrame:
     )
 
 
-def publish_gold(silver: Snapshot, gold: Layer) -> None:
+def publish_gold(silver: Snapshot, gold: Layer, thresholds: Thresholds = USUAL) -> None:
     """Rebuild both tables from one version of silver and publish them with the report views."""
     with gold.publish() as draft:
-        facts = silver.read("fact_sales"), silver.read("fact_purchases")
-        products = draft.replace("product_pnl", product_pnl(*facts, silver.read("dim_vendor")))
+        products = draft.replace("product_pnl", product_pnl(*map(silver.read, SILVER_INPUTS)))
         draft.replace("brand_pnl", brand_pnl(products))
         for report in REPORTS:
-            draft.define_view(report.name, report.grain.table, report.sql())
+            draft.define_view(report.name, report.grain.table, report.sql(thresholds))
     log.info("published profit and loss to %s", gold.folder.path)
 
 

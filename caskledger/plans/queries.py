@@ -8,25 +8,16 @@ from pyspark.sql import functions as F
 
 from caskledger.operators.joins import stack
 from caskledger.plans import bronze, gold, reports, silver
+from caskledger.plans.inputs import gold_layer, read_purchases, read_sales
+from caskledger.plans.reports import USUAL, Thresholds
 from caskledger.plans.steps import Refresh
 from caskledger.schemas import FEEDS
-from caskledger.session import side_by_side
 from caskledger.sources import deliveries
 from caskledger.sources.tables import read_feeds, read_table
 from caskledger.storage.layer import Layer, Snapshot
 from caskledger.storage.scratch import materialize, scratch_dir
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid sales lines."""
-    return silver.valid_sales(read_table(spark, data_dir, "retail_sales"))
-
-
-def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid purchase lines."""
-    return silver.valid_purchases(read_table(spark, data_dir, "purchases"))
-
-
 def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the deliveries through ingest, transform and report; the rows of the six reports."""
     warehouse_dir, reports_dir = scratch_dir(spark, "warehouse"), scratch_dir(spark, "reports")
@@ -90,32 +81,32 @@ def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension."""
+    """The product dimension: the distinct entries of the price list."""
     return silver.dim_product(read_table(spark, data_dir, "purchase_prices"))
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store dimension."""
+    """The store dimension: the stores and cities of the opening count."""
     return silver.dim_store(read_table(spark, data_dir, "beg_inventory"))
 
 
 def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor dimension."""
+    """The vendor dimension: the vendor numbers and names of the purchase lines."""
     return silver.dim_vendor(read_table(spark, data_dir, "purchases"))
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact."""
+    """The sales fact: the valid sales lines, numbered without gaps."""
     return silver.fact_sales(read_table(spark, data_dir, "retail_sales"))
 
 
 def fact_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases fact."""
+    """The purchases fact: the valid purchase lines, numbered without gaps."""
     return silver.fact_purchases(read_table(spark, data_dir, "purchases"))
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory fact."""
+    """The inventory fact: each opening stock count beside its closing count."""
     return silver.fact_inventory(
         read_table(spark, data_dir, "beg_inventory"), read_table(spark, data_dir, "end_inventory")
     )
@@ -149,44 +140,34 @@ def brand_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.brand_pnl(product_pnl(spark, data_dir))
 
 
-def top_products_profit(spark: SparkSession, data_dir: str, **changes: int) -> DataFrame:
-    """The products with the highest profit; ``min_units`` and ``limit`` can be changed."""
-    return reports.TOP_PRODUCTS_PROFIT.run(product_pnl(spark, data_dir), **changes)
-
-
-def top_products_margin(spark: SparkSession, data_dir: str, **changes: int) -> DataFrame:
-    """The products with the highest margin; ``min_units`` and ``limit`` can be changed."""
-    return reports.TOP_PRODUCTS_MARGIN.run(product_pnl(spark, data_dir), **changes)
+def top_products_profit(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) -> DataFrame:
+    """The products with the highest gross profit, leaving out low-volume ones."""
+    return reports.TOP_PRODUCTS_PROFIT.run(product_pnl(spark, data_dir), cut)
 
 
-def top_brands_profit(spark: SparkSession, data_dir: str, **changes: int) -> DataFrame:
-    """The brands with the highest profit; ``min_units`` and ``limit`` can be changed."""
-    return reports.TOP_BRANDS_PROFIT.run(brand_pnl(spark, data_dir), **changes)
+def top_products_margin(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) -> DataFrame:
+    """The products with the highest gross margin, leaving out low-volume ones."""
+    return reports.TOP_PRODUCTS_MARGIN.run(product_pnl(spark, data_dir), cut)
 
 
-def top_brands_margin(spark: SparkSession, data_dir: str, **changes: int) -> DataFrame:
-    """The brands with the highest margin; ``min_units`` and ``limit`` can be changed."""
-    return reports.TOP_BRANDS_MARGIN.run(brand_pnl(spark, data_dir), **changes)
+def top_brands_profit(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) -> DataFrame:
+    """The brands with the highest gross profit, leaving out low-volume ones."""
+    return reports.TOP_BRANDS_PROFIT.run(brand_pnl(spark, data_dir), cut)
 
 
-def drop_products(spark: SparkSession, data_dir: str, **changes: int) -> DataFrame:
-    """All loss-making products, worst first; ``min_units`` can be changed."""
-    return reports.DROP_PRODUCTS.run(product_pnl(spark, data_dir), **changes)
+def top_brands_margin(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) -> DataFrame:
+    """The brands with the highest gross margin, leaving out low-volume ones."""
+    return reports.TOP_BRANDS_MARGIN.run(brand_pnl(spark, data_dir), cut)
 
 
-def drop_brands(spark: SparkSession, data_dir: str, **changes: int) -> DataFrame:
-    """All loss-making brands, worst first; ``min_units`` can be changed."""
-    return reports.DROP_BRANDS.run(brand_pnl(spark, data_dir), **changes)
+def drop_products(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) -> DataFrame:
+    """All loss-making products with enough volume, worst first."""
+    return reports.DROP_PRODUCTS.run(product_pnl(spark, data_dir), cut)
 
 
-def gold_layer(spark: SparkSession, data_dir: str) -> Layer:
-    """Publish gold, by way of the three silver tables that it reads."""
-    star, layer = Layer.in_scratch(spark, "silver"), Layer.in_scratch(spark, "gold")
-    tables = {"fact_sales": fact_sales, "fact_purchases": fact_purchases, "dim_vendor": dim_vendor}
-    with star.publish() as draft:
-        side_by_side(spark, lambda name: draft.replace(name, tables[name](spark, data_dir)), tables)
-    gold.publish_gold(star.snapshot(), layer)
-    return layer
+def drop_brands(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) -> DataFrame:
+    """All loss-making brands with enough volume, worst first."""
+    return reports.DROP_BRANDS.run(brand_pnl(spark, data_dir), cut)
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,74 +29,56 @@ class Grain:
 PRODUCTS = Grain("product_pnl", (*PRODUCT, "vendor_name", *_FIGURES), (*PRODUCT, "vendor_name"))
 BRANDS = Grain("brand_pnl", ("brand", "vendor_name", *_FIGURES, "distinct_skus"), ("brand",))
 
-# Units that must have been sold for a place in a report, and the length of the top lists.
-MIN_PRODUCT_UNITS = 100
-MIN_BRAND_UNITS = 200
-TOP = 10
+
+@dataclass(frozen=True)
+class Thresholds:
+    """The units that must have been sold for a place in a report, and the length of top lists."""
+
+    product_units: int = 100
+    brand_units: int = 200
+    top: int = 10
+
+
+USUAL = Thresholds()
 
 
 @dataclass(frozen=True)
 class Report:
-    """The best ``limit`` rows by a positive measure or, with ``losses``, the negative ones."""
+    """The best rows by a positive measure or, with ``losses``, all negative ones, worst first."""
 
     name: str
     title: str
     grain: Grain
-    measure: str
-    min_units: int
-    limit: int | None = TOP
+    measure: str = "gross_profit"
     losses: bool = False
 
-    def sql(self) -> str:
+    def condition(self, thresholds: Thresholds = USUAL) -> str:
+        """Which rows of the grain's table qualify, as SQL."""
+        units = thresholds.product_units if self.grain == PRODUCTS else thresholds.brand_units
+        return f"({self.measure} {'<' if self.losses else '>'} 0 AND total_qty_sold >= {units:d})"
+
+    def sql(self, thresholds: Thresholds = USUAL) -> str:
         """The report as a view definition over ``{source}``."""
-        sign, direction = ("<", "ASC") if self.losses else (">", "DESC")
+        direction, limit = ("ASC", "ALL") if self.losses else ("DESC", f"{thresholds.top:d}")
         ties = ", ".join(f"{column} NULLS LAST" for column in self.grain.tie_breakers)
         return (
             f"SELECT {', '.join(self.grain.columns)} FROM {{source}}"
-            f" WHERE {self.measure} {sign} 0 AND total_qty_sold >= {self.min_units:d}"
-            f" ORDER BY {self.measure} {direction}, {ties}"
-            + ("" if self.limit is None else f" LIMIT {self.limit:d}")
+            f" WHERE {self.condition(thresholds)}"
+            f" ORDER BY {self.measure} {direction}, {ties} LIMIT {limit}"
         )
 
-    def run(self, pnl: DataFrame, **changes: int | None) -> DataFrame:
-        """Rank the rows of the grain's table, optionally with other ``min_units`` or ``limit``."""
-        return pnl.sparkSession.sql(replace(self, **changes).sql(), source=pnl)
+    def run(self, pnl: DataFrame, thresholds: Thresholds = USUAL) -> DataFrame:
+        """Rank the rows of the grain's table."""
+        return pnl.sparkSession.sql(self.sql(thresholds), source=pnl)
 
 
-TOP_PRODUCTS_PROFIT = Report(
-    "top_products_profit", "Top 10 Products by Profit", PRODUCTS, "gross_profit", MIN_PRODUCT_UNITS
-)
-TOP_PRODUCTS_MARGIN = Report(
-    "top_products_margin",
-    "Top 10 Products by Margin",
-    PRODUCTS,
-    "gross_margin_pct",
-    MIN_PRODUCT_UNITS,
-)
-TOP_BRANDS_PROFIT = Report(
-    "top_brands_profit", "Top 10 Brands by Profit", BRANDS, "gross_profit", MIN_BRAND_UNITS
-)
-TOP_BRANDS_MARGIN = Report(
-    "top_brands_margin", "Top 10 Brands by Margin", BRANDS, "gross_margin_pct", MIN_BRAND_UNITS
-)
-DROP_PRODUCTS = Report(
-    "drop_products",
-    "Drop Candidates (Products)",
-    PRODUCTS,
-    "gross_profit",
-    MIN_PRODUCT_UNITS,
-    limit=None,
-    losses=True,
-)
-DROP_BRANDS = Report(
-    "drop_brands",
-    "Drop Candidates (Brands)",
-    BRANDS,
-    "gross_profit",
-    MIN_BRAND_UNITS,
-    limit=None,
-    losses=True,
-)
+_MARGIN = "gross_margin_pct"
+TOP_PRODUCTS_PROFIT = Report("top_products_profit", "Top 10 Products by Profit", PRODUCTS)
+TOP_PRODUCTS_MARGIN = Report("top_products_margin", "Top 10 Products by Margin", PRODUCTS, _MARGIN)
+TOP_BRANDS_PROFIT = Report("top_brands_profit", "Top 10 Brands by Profit", BRANDS)
+TOP_BRANDS_MARGIN = Report("top_brands_margin", "Top 10 Brands by Margin", BRANDS, _MARGIN)
+DROP_PRODUCTS = Report("drop_products", "Drop Candidates (Products)", PRODUCTS, losses=True)
+DROP_BRANDS = Report("drop_brands", "Drop Candidates (Brands)", BRANDS, losses=True)
 REPORTS = (
     TOP_PRODUCTS_PROFIT,
     TOP_PRODUCTS_MARGIN,

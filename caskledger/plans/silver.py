@@ -5,7 +5,7 @@ only names lose their outer spaces; ``size`` and ``inventory_id`` are kept as de
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,9 +146,12 @@ def fact_inventory(beg_inventory: DataFrame, end_inventory: DataFrame) -> DataFr
 
 
 def publish_silver(
-    bronze: Mapping[str, DataFrame], silver: Layer, period: Period = TRADING_YEAR
+    bronze: Mapping[str, DataFrame],
+    silver: Layer,
+    period: Period = TRADING_YEAR,
+    only: Sequence[str] = (),
 ) -> None:
-    """Rebuild all seven tables from the stored bronze tables and publish them as one unit."""
+    """Rebuild all seven tables, or ``only`` some, from stored bronze and publish them as one."""
     builders = {
         "fact_sales": lambda: fact_sales(bronze["retail_sales"]),
         "fact_purchases": lambda: fact_purchases(bronze["purchases"]),
@@ -159,7 +162,8 @@ def publish_silver(
         "dim_date": lambda: dim_date(silver.spark, period),
     }
     with silver.publish() as draft:
-        side_by_side(silver.spark, lambda name: draft.replace(name, builders[name]()), builders)
+        tables = only or builders
+        side_by_side(silver.spark, lambda name: draft.replace(name, builders[name]()), tables)
     log.info("published the star schema to %s", silver.folder.path)
 
 

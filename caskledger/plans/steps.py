@@ -26,11 +26,15 @@ STEPS = ("ingest", "transform", "report")
 
 
 def transform(
-    feeds: Mapping[str, DataFrame], silver: Layer, gold: Layer, period: Period = TRADING_YEAR
+    feeds: Mapping[str, DataFrame],
+    silver: Layer,
+    gold: Layer,
+    period: Period = TRADING_YEAR,
+    thresholds: reports.Thresholds = reports.USUAL,
 ) -> None:
     """Publish silver, then gold. If gold fails, the new silver and the old gold both stay."""
     publish_silver(feeds, silver, period)
-    publish_gold(silver.snapshot(), gold)
+    publish_gold(silver.snapshot(), gold, thresholds)
 
 
 def revenue_by_table(silver: Snapshot, gold: Snapshot) -> DataFrame:
@@ -59,6 +63,7 @@ class Refresh:
     warehouse_dir: str
     reports_dir: str
     period: Period = TRADING_YEAR
+    thresholds: reports.Thresholds = reports.USUAL
     report_format: str = "parquet"
 
     def layer(self, name: str) -> Layer:
@@ -99,7 +104,7 @@ class Refresh:
     def transform(self) -> None:
         stored = self.layer("bronze").snapshot()
         feeds = {feed: stored.read(feed) for feed in FEEDS}
-        transform(feeds, self.layer("silver"), self.layer("gold"), self.period)
+        transform(feeds, self.layer("silver"), self.layer("gold"), self.period, self.thresholds)
 
     def report(self) -> None:
         reports.export(self.layer("gold").snapshot(), self.reports(), self.report_format)

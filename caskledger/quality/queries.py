@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskledger.plans.queries import read_purchases, read_sales
+from caskledger.plans.inputs import read_purchases, read_sales
 from caskledger.quality import identity, reconciliation
 from caskledger.sources.tables import read_feeds, read_table
 from caskledger.storage.layer import Layer

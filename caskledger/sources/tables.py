@@ -1,13 +1,28 @@
-"""The typed source tables, read from a folder with one Parquet table per feed."""
+"""The typed source tables: a folder with one Parquet table per feed, or a bronze layer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskledger.schemas import FEEDS, table_schema
+from caskledger.storage.layer import Layer
+
+# The mark in which a bronze layer keeps the day of its latest load.
+LOADED_ON = "loaded_on"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(table_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+
+    If ``data_dir`` is a bronze layer, its table is read instead. CSV files carry no ``load_date``,
+    so there it is the day of the layer's latest load.
+    """
+    schema, bronze = table_schema(name), Layer(spark, data_dir).snapshot()
+    if not bronze.version:
+        return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    rows = bronze.read(name)
+    if "load_date" not in rows.columns:
+        rows = rows.withColumn("load_date", F.lit(bronze.marks.get(LOADED_ON)).cast("date"))
+    return rows.select(schema.names)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

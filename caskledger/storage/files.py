@@ -9,8 +9,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()

@@ -18,7 +18,7 @@ _VENDORS = [7, 7, 7, 7, 8, 9, -3, 2**40]
 
 # Earlier in a list does not mean likelier, but standing in it several times does.
 _CHOICES = {
-    "inventory_id": ["hot"] * 14 + ["", "hot ", "Ä", "😀", "～", *(f"id{n}" for n in range(20))],
+    "inventory_id": ["hot"] * 14 + ["", "hot ", "Ä", "😀", "～"] + [f"id{n}" for n in range(20)],
     "store": [1, 1, 1, 2, 3, 4, 5, -6, 2**33],
     "city": ["Alder", " Alder ", "alder", "Ümeå", "Birch\t", ""],
     "brand": [1, 1, 1, 2, 3, 0, -4, 2**62],
@@ -36,6 +36,7 @@ _CHOICES = {
     "freight": [*_AMOUNTS, "-700.01"],
     "approval": ["none", "Desk A"],
 }
+_BY_TYPE = {"date": _DAYS, "decimal": _AMOUNTS, "integer": [50, 1000], "string": ["750", "?"]}
 _VENDOR_NAMES = {
     7: ["Acme", "Acme  ", "ACME, INC."],
     8: ["acme inc", "Éclair", "UNKNOWN"],
@@ -57,7 +58,8 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
     ]
     # Deliberately faulty deliveries.
     tables["csv_lines"] += file_lines(2, "note", '"broken,header', "x")
-    tables["csv_lines"] += file_lines(3, "purchases", "Brand,Dollars", "1,2", "1,two", '"1', "1,2,3")
+    faulty = ["1,two", '"1', "1,2,3"]
+    tables["csv_lines"] += file_lines(3, "purchases", "Brand,Dollars", "1,2", *faulty)
     tables["csv_lines"] += file_lines(3, "retail_sales", " ", "")
     tables["csv_lines"] += file_lines(3, "beg_inventory", "Brand,brand", "1,1")
     chance.shuffle(tables["csv_lines"])
@@ -71,8 +73,7 @@ def _rows(chance: random.Random, feed: str, count: int) -> list[dict]:
         if column.name == "vendor_name":
             number = row.get("vendor_number", row.get("vendor_no"))
             return chance.choice(_VENDOR_NAMES.get(number, [f"Vendor {number}"]))
-        by_type = {"date": _DAYS, "decimal": _AMOUNTS, "integer": [50, 1000], "string": ["750", "?"]}
-        return chance.choice(_CHOICES.get(column.name) or by_type[column.dataType.typeName()])
+        return chance.choice(_CHOICES.get(column.name) or _BY_TYPE[column.dataType.typeName()])
 
     rows = []
     for _ in range(count):

@@ -4,23 +4,14 @@ from pathlib import Path
 
 import pytest
 
-import caskledger
-from caskledger.analytics import queries as analytics
+from caskledger import catalog
 from caskledger.crosscheck import statement
-from caskledger.incremental import queries as incremental
-from caskledger.models import queries as models
 from caskledger.plans import queries as plans
 from caskledger.plans.reports import REPORTS
-from caskledger.quality import queries as quality
 from tests.support import assert_same_rows, duck
 
-STATED = {path.stem for path in Path(caskledger.__file__).parent.rglob("*.sql")}
-QUERIES = {
-    name: query
-    for module in (plans, incremental, quality, analytics, models)
-    for name, query in vars(module).items()
-    if name in STATED and getattr(query, "__module__", None) == module.__name__
-}
+STATED = {path.stem for path in Path(catalog.__file__).parent.rglob("*.sql")}
+QUERIES = {name: query for name, query in catalog.QUERIES.items() if name in STATED}
 ORDERED = {report.name for report in REPORTS}
 
 

@@ -1,17 +1,20 @@
-"""The refresh from the command line, on made-up files."""
+"""The command line, on made-up files."""
 
+import inspect
 import os
 import subprocess
 import sys
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from caskledger import cli
+from caskledger.catalog import QUERIES, STREAMS
 from caskledger.plans.reports import exported_rows
 from caskledger.storage.layer import Layer
-from tests.support import values
+from tests.support import arrow_table, values
 from tests.test_csv_folder import write_export
 
 SALES = """Brand,Description,Size,SalesQuantity,SalesDollars,ExciseTax,SalesDate
@@ -30,10 +33,10 @@ PURCHASES = """Brand,Description,Size,Quantity,Dollars,VendorNumber,VendorName
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def run_step(step: str, data: str = "data") -> int:
+    def run_step(step: str, *more: str, data: str = "data") -> int:
         folders = {"data": data, "warehouse": "warehouse", "reports": "reports"}
         options = [f"--{kind}-dir={tmp_path / name}" for kind, name in folders.items()]
-        return cli.run(spark, cli.parse_arguments(["--step", step, *options]))
+        return cli.run(spark, cli.parse_arguments(["--step", step, *options, *more]))
 
     return run_step
 
@@ -71,6 +74,49 @@ def test_a_faulty_delivery_is_refused_whole(spark, tmp_path, run, caplog):
     assert "delivery 12 is refused: file purchases is failed" in caplog.text
 
 
+def test_thresholds_reach_the_reports_and_queries_read_the_loaded_files(spark, tmp_path, run):
+    write_export(tmp_path / "data", retail_sales=SALES, purchases=PURCHASES)
+    assert run("all", "--min-brand-units=301") == 0
+    folders = [f"--{name}-dir={tmp_path / name}" for name in ("warehouse", "reports")]
+    query = ["query", "vendor_pnl", "resent_rows", "--report-format=csv", *folders]
+    assert cli.run(spark, cli.parse_arguments(query)) == 0
+
+    assert reported(spark, tmp_path) == [row for row in EXPECTED if "Products" in row[0]]
+    written = Layer(spark, str(tmp_path / "reports"))
+    assert values(written.read("vendor_pnl"), "vendor_name", "net_profit") == [
+        ("Acme", -550),
+        ("UNKNOWN", 1090),
+    ]
+    assert values(written.read("resent_rows"), "source", "new_rows") == [
+        ("purchases", 2),
+        ("retail_sales", 2),
+    ]
+
+
+def test_a_stream_resumes_with_the_files_that_landed_since(spark, tmp_path):
+    landing = tmp_path / "landing" / "retail_sales.parquet"
+    landing.mkdir(parents=True)
+    folders = [f"--{name}-dir={tmp_path / name}" for name in ("landing", "warehouse")]
+    for number in range(2):
+        pq.write_table(arrow_table("retail_sales", [{}]), landing / f"{number}.parquet")
+        assert cli.run(spark, cli.parse_arguments(["stream", "sales_load", *folders])) == 0
+    layer = Layer(spark, str(tmp_path / "warehouse" / "streams" / "sales_load"))
+    assert values(layer.read("fact_sales"), "sale_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("stream", STREAMS.values(), ids=STREAMS)
+def test_each_stream_is_given_the_tables_that_it_takes(stream):
+    given = {*stream.arriving, *stream.fixed, "layer", "every"}
+    inspect.signature(stream.job).bind(**dict.fromkeys(given))
+
+
+def test_every_job_is_listed_with_its_purpose(capsys):
+    assert cli.main(["list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[1] for line in lines] == [*QUERIES, *STREAMS]
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_a_failed_step_stops_the_later_ones(tmp_path, run):
     assert run("all") == 1
     assert run("transform") == 1

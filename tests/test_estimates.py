@@ -21,7 +21,10 @@ def folder(request, folders) -> str:
 def test_active_stock_is_within_five_percent(spark, folder):
     exact = duck(folder).sql(f"""
         SELECT vendor_no, month, count(*), count(DISTINCT inventory_id)
-        FROM (SELECT vendor_no, date_trunc('month', sales_date)::DATE AS month, inventory_id FROM {SALES})
+        FROM (
+            SELECT vendor_no, date_trunc('month', sales_date)::DATE AS month, inventory_id
+            FROM {SALES}
+        )
         WHERE COLUMNS(*) IS NOT NULL
         GROUP BY vendor_no, ROLLUP (month)
     """).fetchall()

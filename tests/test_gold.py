@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caskledger.functions.dates import Period
 from caskledger.functions.money import divide_to_cents
-from caskledger.plans import gold, queries, reports, silver
+from caskledger.plans import gold, inputs, reports, silver
 from caskledger.storage.layer import Layer
 from tests.support import table, values, write_tables
 
@@ -97,17 +97,18 @@ def test_reports_apply_their_volume_floor_limit_and_tie_order(spark):
     products = pnl(spark, [*sales, {"brand": 0, "sales_quantity": 99}])
 
     def brands(**changes) -> list:
-        return [row.brand for row in reports.TOP_PRODUCTS_PROFIT.run(products, **changes).collect()]
+        ranked = reports.TOP_PRODUCTS_PROFIT.run(products, reports.Thresholds(**changes))
+        return [row.brand for row in ranked.collect()]
 
     assert brands() == [1, 2, None]
-    assert brands(min_units=99, limit=2) == [0, 1]
+    assert brands(product_units=99, top=2) == [0, 1]
 
 
 @pytest.fixture(scope="module")
 def gold_layer(spark, tmp_path_factory) -> Layer:
     names = [None, "", "NA", ' a "b",\nc\\', "Gin\t"]
     sales = [{"description": name, "sales_quantity": 200} for name in names]
-    return queries.gold_layer(spark, write_tables(tmp_path_factory.mktemp("in"), retail_sales=sales))
+    return inputs.gold_layer(spark, write_tables(tmp_path_factory.mktemp("in"), retail_sales=sales))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caskledger.crosscheck import statement
 from caskledger.models import demand, freight, loss_risk, queries, stores
-from caskledger.plans.queries import read_purchases, read_sales
+from caskledger.plans.inputs import read_purchases, read_sales
 from caskledger.sources.tables import read_table
 from tests.support import assert_same_rows, duck, table, values, write_tables
 
@@ -41,7 +41,8 @@ def test_the_forecast_does_not_see_the_weeks_that_it_predicts(spark, folders):
     sales, origin = read_sales(spark, folders["sample"]), queries.FORECAST_MONDAY
 
     def forecast(lines) -> list[tuple]:
-        return values(demand.demand_forecast(lines, origin), "brand", "week_start", "forecast_units")
+        weeks = demand.demand_forecast(lines, origin)
+        return values(weeks, "brand", "week_start", "forecast_units")
 
     assert forecast(sales) == forecast(sales.where(F.col("sales_date") < origin))
 
@@ -54,7 +55,8 @@ def test_elasticity_recovers_a_known_curve_and_takes_a_range_of_exactly_one_perc
         ]
 
     curve = months(1, *[(3600 // price**2, str(3600 // price)) for price in range(1, 7)])
-    enough, too_flat = months(2, *[(3, "3")] * 5, (3, "3.03")), months(3, *[(3, "3")] * 5, (3, "3.02"))
+    enough = months(2, *[(3, "3")] * 5, (3, "3.03"))
+    too_flat = months(3, *[(3, "3")] * 5, (3, "3.02"))
     fits = demand.price_elasticity(table(spark, "retail_sales", *curve, *enough, *too_flat))
     assert_same_rows(
         values(fits, "brand", "elasticity", "intercept"),
@@ -79,7 +81,8 @@ def test_loss_warnings_cover_early_sellers_and_rank_losers_first(spark, folders,
 
 
 def test_a_brands_own_outcome_does_not_move_its_warning(spark, folders):
-    sales, purchases = read_sales(spark, folders["sample"]), read_purchases(spark, folders["sample"])
+    sales = read_sales(spark, folders["sample"])
+    purchases = read_purchases(spark, folders["sample"])
 
     def warnings(lines):
         return loss_risk.loss_early_warning(lines, purchases, queries.MID_YEAR)
@@ -98,7 +101,8 @@ def test_a_brands_own_outcome_does_not_move_its_warning(spark, folders):
 @ALL_TABLES
 def test_expected_freight_covers_new_invoices_and_beats_a_flat_rate(spark, folders, tables):
     rows = queries.expected_freight(spark, folders[tables]).collect()
-    invoices = duck(folders[tables]).sql("FROM invoice_purchases WHERE dollars > 0 AND quantity > 0")
+    priced = "FROM invoice_purchases WHERE dollars > 0 AND quantity > 0"
+    invoices = duck(folders[tables]).sql(priced)
     columns = "vendor_number, po_number, invoice_date, quantity, dollars, freight"
     new = invoices.filter("invoice_date >= '2016-10-01'").select(columns)
     assert_same_rows([row[:6] for row in rows], new.fetchall())
@@ -106,14 +110,19 @@ def test_expected_freight_covers_new_invoices_and_beats_a_flat_rate(spark, folde
     if tables == "sample":
         old = invoices.filter("invoice_date < '2016-10-01' AND freight IS NOT NULL")
         [(rate,)] = old.aggregate("sum(freight) / sum(dollars)").fetchall()
-        dollars, charged, predicted = np.array([r[4:] for r in rows if r.freight is not None], float).T
+        known = [row[4:] for row in rows if row.freight is not None]
+        dollars, charged, predicted = np.array(known, float).T
         assert np.abs(predicted - charged).mean() <= 0.8 * np.abs(rate * dollars - charged).mean()
 
 
 def test_expected_freight_does_not_see_the_freight_that_it_predicts(spark, folders):
-    invoices, new_from = read_table(spark, folders["sample"], "invoice_purchases"), queries.FOURTH_QUARTER
-    hidden = invoices.withColumn("freight", F.when(F.col("invoice_date") < new_from, F.col("freight")))
-    seen, unseen = (freight.expected_freight(rows, new_from).drop("freight") for rows in (invoices, hidden))
+    invoices = read_table(spark, folders["sample"], "invoice_purchases")
+    is_old = F.col("invoice_date") < queries.FOURTH_QUARTER
+    hidden = invoices.withColumn("freight", F.when(is_old, F.col("freight")))
+    seen, unseen = (
+        freight.expected_freight(rows, queries.FOURTH_QUARTER).drop("freight")
+        for rows in (invoices, hidden)
+    )
     assert values(seen) == values(unseen)
 
 

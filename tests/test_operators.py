@@ -119,12 +119,14 @@ def test_near_labels_finds_exactly_the_pairs_that_brute_force_does(spark, max_ed
         for other, match in targets
         if block == other and (distance := edit_distance(label, match)) <= max_edits
     ]
-    frames = [spark.createDataFrame(list(rows), "block int, label string") for rows in (probes, targets)]
+    columns = "block int, label string"
+    frames = [spark.createDataFrame(list(rows), columns) for rows in (probes, targets)]
     assert values(near_labels(*frames, "block", max_edits)) == sorted(expected)
 
 
 def test_every_row_and_every_copy_is_equally_likely_to_be_drawn(spark):
-    rows = spark.range(3000).selectExpr("id AS stratum", "explode(array(1,1,1,1,1,1,2,2,3,NULL)) AS v")
+    copies = "explode(array(1, 1, 1, 1, 1, 1, 2, 2, 3, NULL)) AS v"
+    rows = spark.range(3000).selectExpr("id AS stratum", copies)
     drawn = values(sample_per_group(rows, ["stratum"], 3, seed=1))
 
     assert set(Counter(stratum for stratum, _ in drawn).values()) == {3}
