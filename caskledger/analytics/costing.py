@@ -166,18 +166,13 @@ def landed_cost(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     goods = charged.groupBy(*ORDER, "inventory_id").agg(
         F.sum("quantity").alias("quantity"), money_total("dollars").alias("dollars")
     )
-    orders = (
-        stack(charged.select(*ORDER, "dollars"), invoices.select(*ORDER, "freight"))
-        .groupBy(ORDER)
-        .agg(
-            money_total("dollars").alias("order_dollars"),
-            (total("freight") * 100).cast("decimal(18,0)").alias("freight_cents"),
-        )
-    )
-    claim, order_dollars = F.col("freight_cents") * F.col("dollars"), F.col("order_dollars")
-    lost = money(F.pmod(claim, order_dollars))
-    shares = lookup_join(goods, orders, ORDER).withColumn("lost", lost)
+    billed = invoices.groupBy(ORDER).agg(money_total("freight").alias("freight"))
     split = has_hot_group(goods, ORDER)
+    sums = {"order_dollars": F.col("dollars"), "order_freight": F.zeroifnull("freight")}
+    shares = group_sums(stack(goods, billed), ORDER, sums, split).where("dollars IS NOT NULL")
+    order_dollars = money("order_dollars")
+    claim = (money("order_freight") * 100).cast("decimal(18,0)") * F.col("dollars")
+    shares = shares.withColumn("lost", money(F.pmod(claim, order_dollars)))
     shares = group_sums(shares, ORDER, {"order_lost": F.col("lost")}, split)
     by_loss = [F.desc("lost"), F.asc_nulls_last("inventory_id")]
     ranked = running_sums(shares, ORDER, by_loss, {"place": F.lit(1)}, split)

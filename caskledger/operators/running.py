@@ -16,6 +16,8 @@ def group_sums(
     if not split:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: F.sum(a).over(group) for name, a in amounts.items()})
+    # Stored first, as Spark does not split a join that reuses the partitions of an earlier one.
+    rows = materialize(rows)
     sums = rows.groupBy(*keys).agg(*[F.sum(a).alias(name) for name, a in amounts.items()])
     return lookup_join(rows, sums, keys, nulls_match=True)
 

@@ -4,6 +4,7 @@ It uses the chunk and gram filter of Qin et al., "Efficient Exact Edit Similarit
 with the Asymmetric Signature Scheme" (2011). A probe is cut into disjoint chunks. ``d`` edits
 spoil at most ``d`` of them, so of any ``d + 1`` chunks one stands unchanged in a match, at most
 ``d`` places away. Taking the rarest keeps text that many labels share from making candidates.
+Most of the rest are ruled out by their character counts, within the join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,13 @@ from pyspark.sql import functions as F
 
 from caskledger.operators.joins import lookup_join
 from caskledger.operators.running import leaders
+from caskledger.operators.skew import shuffle_tasks
 
 _CHUNK = 4
+# The targets that share a gram are dealt out to tasks in slices of about this many.
+_SLICE = 500
+# Bit sets of the characters that a label has at least once, twice and three times.
+_TALLIES = ("once", "twice", "thrice")
 
 
 def near_labels(probes: DataFrame, targets: DataFrame, block: str, max_edits: int) -> DataFrame:
@@ -20,39 +26,71 @@ def near_labels(probes: DataFrame, targets: DataFrame, block: str, max_edits: in
 
     Both inputs have the columns ``block`` and ``label``. The result adds the ``distance``.
     """
+    # These steps do far more work than their bytes suggest, so Spark must not merge their tasks.
+    tasks, labels = shuffle_tasks(probes), [block, "label"]
     # Labels can be long, so their pieces carry a digest instead.
     digest = F.unhex(F.md5("label"))
-    probes = probes.select(block, "label", digest.alias("probe")).distinct()
-    targets = targets.select(block, "label", digest.alias("target")).distinct()
-    targets = targets.withColumnRenamed("label", "match")
+    probes, targets = (
+        rows.select(labels).repartition(tasks, *labels).distinct().withColumn(side, digest)
+        for rows, side in ((probes, "probe"), (targets, "target"))
+    )
 
     # The same padding on both sides leaves the distance as it is, and gives a short probe enough
     # chunks and a target a gram at every place that one of them can have moved to.
-    def padded(label: str, slack: int) -> Column:
-        length = F.greatest(F.length(label) + _CHUNK - 1, F.lit((max_edits + 1) * _CHUNK))
-        return F.rpad(label, length + slack, " ")
+    width = F.greatest(F.length("label") + _CHUNK - 1, F.lit((max_edits + 1) * _CHUNK))
+    chunks = _pieces(probes, "probe", f"(.{{{_CHUNK}}})", width)
+    grams = _pieces(targets, "target", f"(?=(.{{{_CHUNK}}})).", width + 2 * max_edits)
 
-    chunk_list = F.regexp_extract_all(padded("label", 0), F.lit(f"(?s)(.{{{_CHUNK}}})"))
-    gram_list = F.regexp_extract_all(
-        padded("match", 2 * max_edits), F.lit(f"(?s)(?=(.{{{_CHUNK}}})).")
-    )
-    chunks = probes.withColumn("probe_length", F.length("label")).select(
-        block, "probe", "probe_length", F.posexplode(chunk_list).alias("chunk_no", "gram")
-    )
-    grams = targets.withColumn("target_length", F.length("match")).select(
-        block, "target", "target_length", F.posexplode(gram_list).alias("place", "gram")
-    )
+    gram = [block, "gram"]
+    frequencies = grams.groupBy(gram).count()
+    counted = lookup_join(chunks, frequencies, gram)
+    rarest = leaders(counted, [block, "probe"], ["count", "probe_piece"], max_edits + 1)
 
-    counted = lookup_join(chunks, grams.groupBy(block, "gram").count(), [block, "gram"])
-    rarest = leaders(counted, [block, "probe"], ["count", "chunk_no"], max_edits + 1)
+    slices = F.ceil(F.col("count") / _SLICE)
+    asking = rarest.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    offering = lookup_join(grams, frequencies.where(slices > 1), gram).withColumn(
+        "slice", F.zeroifnull(F.pmod(F.hash("target"), slices))
+    )
+    meeting = [*gram, "slice"]
     candidates = (
-        rarest.join(grams, [block, "gram"])
-        .where(F.abs(F.col("place") - F.col("chunk_no") * _CHUNK) <= max_edits)
-        .where(F.abs(F.col("probe_length") - F.col("target_length")) <= max_edits)
+        asking.repartition(tasks, *meeting)
+        .join(offering.repartition(tasks, *meeting).hint("merge"), meeting)
+        .where(F.abs(F.col("target_piece") - F.col("probe_piece") * _CHUNK) <= max_edits)
+        .where(_may_be_within(max_edits))
         .select(block, "probe", "target")
         .distinct()
     )
     labelled = lookup_join(candidates, probes, [block, "probe"])
-    pairs = lookup_join(labelled, targets, [block, "target"])
+    pairs = lookup_join(labelled, targets.withColumnRenamed("label", "match"), [block, "target"])
     distance = F.levenshtein("label", "match", max_edits).alias("distance")
     return pairs.select(block, "label", "match", distance).where("distance >= 0")
+
+
+def _pieces(labels: DataFrame, side: str, pattern: str, width: Column) -> DataFrame:
+    """A numbered row per ``gram`` of each padded label, with the label's length and tallies."""
+
+    def tally(seen: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 64)
+        return F.struct(
+            seen.once.bitwiseOR(bit).alias("once"),
+            seen.twice.bitwiseOR(seen.once.bitwiseAND(bit)).alias("twice"),
+            seen.thrice.bitwiseOR(seen.twice.bitwiseAND(bit)).alias("thrice"),
+        )
+
+    characters = F.regexp_extract_all("label", F.lit("(?s)(.)"))
+    none = F.struct(*[F.lit(0).cast("long").alias(name) for name in _TALLIES])
+    grams = F.regexp_extract_all(F.rpad("label", width, " "), F.lit(f"(?s){pattern}"))
+    return (
+        labels.withColumn("tallies", F.aggregate(characters, none, tally))
+        .withColumns({f"{side}_{name}": F.zeroifnull(f"tallies.{name}") for name in _TALLIES})
+        .withColumn(f"{side}_length", F.length("label"))
+        .select("*", F.posexplode(grams).alias(f"{side}_piece", "gram"))
+        .drop("label", "tallies")
+    )
+
+
+def _may_be_within(max_edits: int) -> Column:
+    """An edit changes at most two tallies, or one tally and the length."""
+    longer_by = F.abs(F.col("probe_length") - F.col("target_length"))
+    changes = (F.expr(f"bit_count(probe_{name} ^ target_{name})") for name in _TALLIES)
+    return (longer_by <= max_edits) & (sum(changes, longer_by) <= 2 * max_edits)

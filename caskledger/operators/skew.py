@@ -20,6 +20,11 @@ _FEWEST_TASKS = 8
 _PIECES_PER_SHARE = 4
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key holds more rows than a whole shuffle task should get."""
     return bool(_hot_buckets(rows, keys))
@@ -40,13 +45,9 @@ def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     harmless = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     # A fixed number of rows per shuffle task.
     sizes = dict(rows.groupBy(_bucket(rows, keys)).count().collect())
-    share = max(harmless, sum(sizes.values()) / _tasks(rows))
+    share = max(harmless, sum(sizes.values()) / shuffle_tasks(rows))
     return {bucket: size / share for bucket, size in sizes.items() if size > share}
 
 
 def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_tasks(rows) * _BUCKETS_PER_TASK)).cast("int")
-
-
-def _tasks(rows: DataFrame) -> int:
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+    return F.pmod(F.xxhash64(*keys), F.lit(shuffle_tasks(rows) * _BUCKETS_PER_TASK)).cast("int")

@@ -111,6 +111,7 @@ def publish_gold(silver: Snapshot, gold: Layer, thresholds: Thresholds = USUAL)
     with gold.publish() as draft:
         products = draft.replace("product_pnl", product_pnl(*map(silver.read, SILVER_INPUTS)))
         draft.replace("brand_pnl", brand_pnl(products))
+        draft.marks["silver_version"] = silver.version
         for report in REPORTS:
             draft.define_view(report.name, report.grain.table, report.sql(thresholds))
     log.info("published profit and loss to %s", gold.folder.path)

@@ -150,8 +150,12 @@ def publish_silver(
     silver: Layer,
     period: Period = TRADING_YEAR,
     only: Sequence[str] = (),
+    load: str | None = None,
 ) -> None:
-    """Rebuild all seven tables, or ``only`` some, from stored bronze and publish them as one."""
+    """Rebuild all seven tables, or ``only`` some, from stored bronze and publish them as one.
+
+    ``load`` names that state of bronze, and is kept as the layer's mark ``built_from``.
+    """
     builders = {
         "fact_sales": lambda: fact_sales(bronze["retail_sales"]),
         "fact_purchases": lambda: fact_purchases(bronze["purchases"]),
@@ -162,6 +166,7 @@ def publish_silver(
         "dim_date": lambda: dim_date(silver.spark, period),
     }
     with silver.publish() as draft:
+        draft.marks["built_from"] = load
         tables = only or builders
         side_by_side(silver.spark, lambda name: draft.replace(name, builders[name]()), tables)
     log.info("published the star schema to %s", silver.folder.path)

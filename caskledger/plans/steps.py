@@ -16,7 +16,7 @@ from caskledger.plans.gold import publish_gold
 from caskledger.plans.silver import publish_silver
 from caskledger.schemas import FEEDS
 from caskledger.sources import csv_folder
-from caskledger.sources.tables import read_table
+from caskledger.sources.tables import LOADED_AT, read_table
 from caskledger.storage.files import Folder
 from caskledger.storage.layer import Layer, Snapshot
 
@@ -31,9 +31,19 @@ def transform(
     gold: Layer,
     period: Period = TRADING_YEAR,
     thresholds: reports.Thresholds = reports.USUAL,
+    load: str | None = None,
 ) -> None:
-    """Publish silver, then gold. If gold fails, the new silver and the old gold both stay."""
-    publish_silver(feeds, silver, period)
+    """Publish silver, then gold. If gold fails, the new silver and the old gold both stay.
+
+    ``load`` names the state of bronze. Restarted on the same load after such a failure, the step
+    goes on from the stored silver; otherwise it rebuilds both layers.
+    """
+    stored = silver.snapshot()
+    gold_lags = gold.snapshot().marks.get("silver_version") != stored.version
+    if load and stored.marks.get("built_from") == load and gold_lags:
+        log.info("silver already holds this load; going on with gold")
+    else:
+        publish_silver(feeds, silver, period, load=load)
     publish_gold(silver.snapshot(), gold, thresholds)
 
 
@@ -104,7 +114,9 @@ class Refresh:
     def transform(self) -> None:
         stored = self.layer("bronze").snapshot()
         feeds = {feed: stored.read(feed) for feed in FEEDS}
-        transform(feeds, self.layer("silver"), self.layer("gold"), self.period, self.thresholds)
+        silver, gold = self.layer("silver"), self.layer("gold")
+        load = f"bronze of {stored.marks.get(LOADED_AT)}, version {stored.version}, {self.period}"
+        transform(feeds, silver, gold, self.period, self.thresholds, load)
 
     def report(self) -> None:
         reports.export(self.layer("gold").snapshot(), self.reports(), self.report_format)

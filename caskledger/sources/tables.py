@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from caskledger.schemas import FEEDS, table_schema
 from caskledger.storage.layer import Layer
 
-# The mark in which a bronze layer keeps the day of its latest load.
-LOADED_ON = "loaded_on"
+# The mark in which a bronze layer keeps the time of its latest load.
+LOADED_AT = "loaded_at"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
     rows = bronze.read(name)
     if "load_date" not in rows.columns:
-        rows = rows.withColumn("load_date", F.lit(bronze.marks.get(LOADED_ON)).cast("date"))
+        rows = rows.withColumn("load_date", F.lit(bronze.marks.get(LOADED_AT)).cast("date"))
     return rows.select(schema.names)
 
 

@@ -62,3 +62,8 @@ class OwnFolder:
 
     def discard(self) -> None:
         self._parent._fs.delete(self._parent._at(self.name), True)
+
+    def create_until_exit(self) -> None:
+        """Create the folder and have it removed when the application ends."""
+        self._parent._fs.mkdirs(self._parent._at(self.name))
+        self._parent._fs.deleteOnExit(self._parent._at(self.name))

@@ -38,11 +38,12 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     with _lock:
         if shared not in _run_folders:
             _run_folders[shared] = Folder(spark, shared).new_subfolder("caskledger")
+            _run_folders[shared].create_until_exit()
         return f"{_run_folders[shared].path}/{label}-{uuid4().hex[:16]}"
 
 
 def release_scratch() -> None:
-    """Remove this run's scratch folders, once no DataFrame reads from them any more."""
+    """Remove this run's scratch folders before it ends, once no DataFrame reads from them."""
     with _lock:
         while _run_folders:
             _run_folders.popitem()[1].discard()

@@ -13,7 +13,8 @@ from tests.support import data_dir, write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -114,6 +114,19 @@ def test_silver_and_gold_each_survive_a_failed_refresh(spark, tmp_path):
     assert seen() == (2, 2)
 
 
+def test_a_restart_keeps_the_silver_of_the_same_load_only(spark, tmp_path):
+    silver, gold = (Layer(spark, str(tmp_path / name)) for name in ("silver", "gold"))
+    feeds = read_feeds(spark, write_tables(tmp_path / "in", retail_sales=[{}]))
+
+    def versions_after_restart(stopped: str, restarted: str) -> tuple:
+        publish_silver(feeds, silver, load=stopped)
+        steps.transform(feeds, silver, gold, load=restarted)
+        return silver.version(), gold.snapshot().marks["silver_version"]
+
+    assert versions_after_restart("monday", "monday") == (1, 1)
+    assert versions_after_restart("tuesday", "wednesday") == (3, 3)
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_it_is_released(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_run_folders", {})
     shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))

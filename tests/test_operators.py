@@ -5,10 +5,13 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from caskledger.operators.as_of import as_of_join
 from caskledger.operators.components import component_roots
+from caskledger.operators.counting import serial_blocks
 from caskledger.operators.joins import left_join_many, lookup_join
 from caskledger.operators.keys import number_sorted, number_stored
 from caskledger.operators.running import group_sums, leaders, running_sums
@@ -58,6 +61,29 @@ def test_split_sums_equal_plain_windows(skewed, as_if_large):
     assert sums(split=True) == sums(split=False)
 
 
+def test_as_of_join_spreads_a_hot_key_and_finds_the_latest_entry(spark, skewed, as_if_large):
+    day = "date_from_unix_date(nullif(pmod(hash(id), 200), 7))"
+    rows = skewed.selectExpr("id", "key", f"{day} AS day")
+    series = rows.where("id % 7 = 0").groupBy("key", F.col("day").alias("since")).count()
+    entries = [entry for entry in values(series) if None not in entry]
+
+    joined = as_of_join(rows, series, ["key"], "day", "since")
+    found = values(joined.withColumn("task", F.spark_partition_id()))
+
+    assert [row[0] for row in found] == list(range(12_000))
+    assert max(Counter(row[-1] for row in found).values()) < 4000
+    for _, key, day, since, count, _ in found:
+        earlier = [entry[1:] for entry in entries if entry[0] == key and day and entry[1] <= day]
+        assert (since, count) == max(earlier, default=(None, None))
+
+
+def test_serial_numbers_are_counted_exactly(spark):
+    numbers = [*range(-130, 130, 3), 63, 63, 64, -1, -64, 2**63 - 1, -(2**63), None]
+    rows = spark.createDataFrame([(number,) for number in numbers], "n long")
+    totals = serial_blocks(rows, [], "n").agg(F.sum("rows"), F.sum("numbers"))
+    assert values(totals) == [(len(numbers), len(set(numbers) - {None}))]
+
+
 def test_leaders_are_cut_before_the_shuffle(skewed):
     best = leaders(skewed, ["key"], [F.desc("id")], 2)
     assert values(best.where("key = 0"), "position", "id") == [(1, 11_997), (2, 11_994)]
@@ -72,6 +98,18 @@ def test_stored_rows_are_numbered_without_a_shuffle(skewed):
     assert values(numbered.drop("n")) == values(stored)
 
 
+def test_retried_tasks_give_the_same_keys(skewed):
+    def fail_midway_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    numbered = number_stored(materialize(skewed), "n")
+    retried = materialize(numbered.mapInArrow(fail_midway_once, numbered.schema))
+    assert values(retried) == values(numbered)
+
+
 def test_numbering_fails_rather_than_give_wrong_keys_if_partitions_move(skewed, configure):
     numbered = number_stored(materialize(skewed), "n")
     configure({"spark.sql.files.maxPartitionNum": "1"})
@@ -101,7 +139,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 
 @pytest.mark.parametrize("max_edits", [1, 3])
-def test_near_labels_finds_exactly_the_pairs_that_brute_force_does(spark, max_edits):
+def test_near_labels_finds_exactly_the_pairs_that_brute_force_does(spark, max_edits, monkeypatch):
+    monkeypatch.setattr("caskledger.operators.similarity._SLICE", 7)
     chance, alphabet = random.Random(max_edits), "ab \né😀"
 
     def misspelled(word: str) -> str:
