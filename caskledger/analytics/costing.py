@@ -13,9 +13,9 @@ from caskledger.analytics.stock import opening_stock
 from caskledger.functions.dates import month_of
 from caskledger.functions.money import EXACT, money, money_total, total, whole_quotient
 from caskledger.operators.as_of import as_of_join
-from caskledger.operators.joins import lookup_join, stack
+from caskledger.operators.joins import stack
 from caskledger.operators.running import group_sums, running_sums
-from caskledger.operators.skew import has_hot_group
+from caskledger.operators.skew import colocate, has_hot_group
 from caskledger.schemas import FINE_AMOUNT, ORDER, PRODUCT
 
 
@@ -126,7 +126,7 @@ def moving_average_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
         sales.selectExpr("inventory_id", "sales_date AS day", "sales_quantity"),
     )
     days = (
-        lines.dropna(subset=["inventory_id", "day"])
+        colocate(lines.dropna(subset=["inventory_id", "day"]), ["inventory_id"])
         .groupBy("inventory_id", "day")
         .agg(
             total("quantity").alias("received"),

@@ -10,6 +10,7 @@ from caskledger.analytics.purchasing import lead_time
 from caskledger.functions.dates import TRADING_YEAR, Period
 from caskledger.functions.money import money, total
 from caskledger.operators.joins import stack
+from caskledger.operators.skew import colocate
 
 # The normal quantile at which 95% of the replenishment cycles end without a stockout.
 SERVICE_FACTOR = 1.645
@@ -113,7 +114,8 @@ def stockout_spells(
     history = Window.partitionBy("inventory_id").orderBy("day")
     held_until = F.coalesce(F.date_sub(F.lead("day").over(history), 1), F.lit(period.last))
     return (
-        changes.groupBy("inventory_id", "day")
+        colocate(changes, ["inventory_id"])
+        .groupBy("inventory_id", "day")
         .agg(F.sum(change).alias("change"))
         .withColumns({"balance": F.sum("change").over(history), "held_until": held_until})
         # The days of one spell have the same number of days in stock before them.

@@ -18,20 +18,22 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     are separate candidates. They are counted rather than shuffled, and only the ``size`` earliest
     of their arrivals are generated: with n still waiting, the next comes n times as fast.
     """
-    # As JSON, since a plain hash cannot tell in which column a null stands.
-    content = F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns)))
+    # The hash skips nulls, so it has to be told in which columns they stand.
+    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
     copies = F.col("_copies")
 
-    def after_next_arrival(elapsed: Column, arrival: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_content", arrival), 64 - _MANTISSA_BITS)
-        return elapsed - F.log((bits + 1) / 2**_MANTISSA_BITS) / (copies - arrival + 1)
-
-    arrivals = F.sequence(F.lit(1), "_arrival")
-    candidates = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", content)
-        .withColumn("_arrival", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("_time", F.aggregate(arrivals, F.lit(0.0), after_next_arrival))
-    )
-    return leaders(candidates, keys, ["_time", "_content"], size).select(rows.columns)
+    def wait_for(arrival: Column) -> Column:
+        draw = F.xxhash64("_content", arrival.cast("long"))
+        bits = F.shiftrightunsigned(draw, 64 - _MANTISSA_BITS)
+        return -F.log((bits + 1) / 2**_MANTISSA_BITS) / (copies - arrival + 1)
+
+    def earliest(candidates: DataFrame, time: Column) -> DataFrame:
+        return leaders(candidates.withColumn("_time", time), keys, ["_time", "_content"], size)
+
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    # Only rows whose first copy is among the earliest can have any copy drawn.
+    in_reach = earliest(counted.withColumn("_content", content), wait_for(F.lit(1)))
+    arrival = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size))))
+    so_far = F.sequence(F.lit(1), "_arrival")
+    arrived = F.aggregate(so_far, F.lit(0.0), lambda elapsed, number: elapsed + wait_for(number))
+    return earliest(in_reach.withColumn("_arrival", arrival), arrived).select(rows.columns)

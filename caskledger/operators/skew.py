@@ -30,6 +30,14 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(_hot_buckets(rows, keys))
 
 
+def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` once, so that later groupings and windows within a key need not.
+
+    If a key is hot the rows stay as they are, and the first grouping shrinks it before its shuffle.
+    """
+    return rows if has_hot_group(rows, keys) else rows.repartition(*keys)
+
+
 def salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces to cut a key's rows, as an expression of ``keys``; mostly 1."""
     hot = _hot_buckets(rows, keys)

@@ -91,11 +91,14 @@ def product_pnl(sales: DataFrame, purchases: DataFrame, vendors: DataFrame) -> D
     return pnl_from_totals(sales_by_product(sales), purchases_by_product(purchases), vendors)
 
 
-def brand_pnl(products: DataFrame) -> DataFrame:
-    """Roll the rounded rows of ``product_pnl`` up, so that brands add up to their products."""
+def brand_pnl(products: DataFrame, collation: str = "UTF8_BINARY") -> DataFrame:
+    """Roll the rounded rows of ``product_pnl`` up, so that brands add up to their products.
+
+    A brand shows the greatest of its vendor names: by code point, or by another ``collation``.
+    """
     revenue, profit = F.sum("total_revenue"), F.sum("gross_profit")
     return products.groupBy("brand").agg(
-        F.max("vendor_name").alias("vendor_name"),
+        F.max(F.collate("vendor_name", collation)).cast("string").alias("vendor_name"),
         money(revenue).alias("total_revenue"),
         money(F.sum("total_cogs")).alias("total_cogs"),
         F.sum("total_excise_tax").cast(TAX).alias("total_excise_tax"),

@@ -105,7 +105,7 @@ class Refresh:
         if folder.exists("csv_lines.parquet"):
             lines = read_table(self.spark, self.data_dir, "csv_lines")
             bronze.ingest_deliveries(lines, layer, complete_only=True)
-        elif csv_folder.delivery_folders(folder):
+        elif csv_folder.holds_deliveries(folder):
             lines = csv_folder.read_deliveries(self.spark, self.data_dir)
             bronze.ingest_deliveries(lines, layer, complete_only=True)
         else:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from caskledger.functions.dates import TRADING_YEAR, Period
 from caskledger.functions.money import money, money_total, total
 from caskledger.operators.joins import lookup_join, stack
+from caskledger.operators.skew import has_hot_group
 from caskledger.plans import gold, silver
-from caskledger.schemas import DAILY_FEEDS, FEEDS, PRODUCT
+from caskledger.schemas import DAILY_FEEDS, DATE, FEEDS, PRODUCT
 from caskledger.storage.layer import Layer, Snapshot
 
 # The quantity, dollars, date and vendor columns of the two feeds that become facts.
@@ -157,23 +158,32 @@ def resent_rows(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and load, how many rows are new, copies within the load, or sent again."""
 
     def of_feed(feed: str) -> DataFrame:
-        content = FEEDS[feed].names
-        dollars = F.col("sales_dollars" if feed == "retail_sales" else "dollars")
-        first, copies = F.col("is_first_load"), F.col("count")
-        # Copies are counted per load first, so the window sees one row per day at most.
-        earliest = F.min("load_date").over(Window.partitionBy(content))
+        rows, content = bronze[feed], FEEDS[feed].names
+        dollars = "sales_dollars" if feed == "retail_sales" else "dollars"
+        dates = [column.name for column in FEEDS[feed] if column.dataType == DATE]
+        # Counting the copies per load first takes a shuffle, which only a hot line is worth.
+        if has_hot_group(rows, [dollars, *dates]):
+            rows = rows.groupBy(*content, "load_date").count()
+        else:
+            rows = rows.withColumn("count", F.lit(1))
+        # The hash in front spares the sort from comparing whole rows.
+        line = Window.partitionBy(F.xxhash64(*content), *content).orderBy("load_date")
+        so_far = line.rowsBetween(Window.unboundedPreceding, 0)
+        resent, copies = F.col("load_date") > F.col("first_load"), F.col("count")
         return (
-            bronze[feed]
-            .groupBy(*content, "load_date")
-            .count()
-            .withColumn("is_first_load", F.col("load_date") == earliest)
+            rows.withColumns(
+                {
+                    "is_new": F.row_number().over(so_far) == 1,
+                    "first_load": F.first("load_date").over(so_far),
+                }
+            )
             .groupBy(F.lit(feed).alias("source"), "load_date")
             .agg(
                 F.sum(copies).alias("row_count"),
-                F.count_if(first).alias("new_rows"),
-                total(F.when(first, copies - 1)).alias("same_load_copies"),
-                total(F.when(~first, copies)).alias("resent_rows"),
-                money_total(F.when(~first, copies * dollars)).alias("resent_dollars"),
+                F.count_if("is_new").alias("new_rows"),
+                (total(F.when(~resent, copies)) - F.count_if("is_new")).alias("same_load_copies"),
+                total(F.when(resent, copies)).alias("resent_rows"),
+                money_total(F.when(resent, copies * F.col(dollars))).alias("resent_dollars"),
             )
         )
 

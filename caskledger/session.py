@@ -1,8 +1,9 @@
 """The Spark session that the command line runs in, and side-by-side job submission."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,8 +37,20 @@ def side_by_side(
 ) -> list[Result]:
     """Run one Spark action per item at the same time, so small ones fill the gaps of large ones.
 
-    Every action has ended by the time this returns or raises the first failure.
+    The first failure cancels the others. Every action has ended by the time this returns or raises.
     """
+    context, tag = spark.sparkContext, f"side-by-side-{uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return job(item)
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        for ended in as_completed(running):
+            if failure := ended.exception():
+                # Repeatedly, since an action may be between two of its Spark jobs just now.
+                while wait(running, timeout=1).not_done:
+                    context.cancelJobsWithTag(tag)
+                raise failure
     return [future.result() for future in running]

@@ -12,7 +12,13 @@ class Folder:
         self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.path: str = self._fs.makeQualified(given).toString()
+        self._qualified = self._fs.makeQualified(given)
+        self.path: str = self._qualified.toString()
+
+    @property
+    def plain_path(self) -> str:
+        """The path without its file system's scheme and host."""
+        return self._qualified.toUri().getPath().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

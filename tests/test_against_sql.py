@@ -8,7 +8,7 @@ from caskledger import catalog
 from caskledger.crosscheck import statement
 from caskledger.plans import queries as plans
 from caskledger.plans.reports import REPORTS
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, write_tables
 
 STATED = {path.stem for path in Path(catalog.__file__).parent.rglob("*.sql")}
 QUERIES = {name: query for name, query in catalog.QUERIES.items() if name in STATED}
@@ -37,6 +37,9 @@ def test_query_equals_its_sql(spark, folders, name, tables):
         "fifo_cost_of_sales",
         "landed_cost",
         "sale_cost_as_of",
+        "moving_average_cost",
+        "stockout_spells",
+        "resent_rows",
         "product_abc_classes",
         "dim_product",
         "bronze_sales",
@@ -46,6 +49,13 @@ def test_splitting_hot_keys_changes_no_result(spark, folders, as_if_large, name)
     check(spark, name, folders["awkward"])
 
 
+def test_a_line_that_makes_up_most_of_a_feed_is_counted_like_any_other(
+    spark, tmp_path, as_if_large
+):
+    lines = [{}] * 30 + [{"load_date": "2016-05-01"}] * 20 + [{"brand": None}, {"store": None}]
+    check(spark, "resent_rows", write_tables(tmp_path, retail_sales=lines, purchases=lines))
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", [plans.fact_sales, plans.fact_purchases])
 def test_fact_is_its_lines_numbered_without_gaps(spark, folders, query, tables):

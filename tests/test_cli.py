@@ -69,6 +69,7 @@ def test_steps_run_alone_equal_a_full_rerun_in_another_style(spark, tmp_path, ru
 def test_a_faulty_delivery_is_refused_whole(spark, tmp_path, run, caplog):
     write_export(tmp_path / "data" / "11", retail_sales=SALES, purchases=PURCHASES)
     write_export(tmp_path / "data" / "12", retail_sales=SALES, purchases=PURCHASES + "x\n")
+    write_export(tmp_path / "data" / "archive" / "13", retail_sales=SALES)
     assert run("all") == 0
     assert reported(spark, tmp_path) == EXPECTED
     assert "delivery 12 is refused: file purchases is failed" in caplog.text

@@ -84,6 +84,12 @@ def test_brands_sum_rounded_profits_and_count_descriptions(spark):
     assert values(gold.brand_pnl(pnl(spark, sales)), "gross_profit", "distinct_skus") == [(30, 1)]
 
 
+def test_a_brands_vendor_name_follows_the_collation(spark):
+    products = pnl(spark, [{}], [{"vendor_name": "Zed"}, {"vendor_name": "abc"}])
+    assert gold.brand_pnl(products).first().vendor_name == "abc"
+    assert gold.brand_pnl(products, collation="UNICODE").first().vendor_name == "Zed"
+
+
 def test_calendar_has_iso_weeks_and_counts_weekdays_from_sunday(spark):
     days = values(silver.dim_date(spark))
     assert len(days) == 366

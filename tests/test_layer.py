@@ -31,6 +31,13 @@ def test_a_failed_publish_changes_nothing_and_leaves_no_files(spark, layer, tmp_
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
+def test_a_failing_table_cancels_the_others_of_its_publish(spark, layer):
+    endless = spark.range(10**15, numPartitions=1).where("hash(id) = 0")
+    failing = spark.range(1).select((1 / F.col("id")).alias("id"))
+    with pytest.raises(PublishError, match="DIVIDE_BY_ZERO"), layer.publish() as draft:
+        draft.replace_all({"endless": endless, "failing": failing})
+
+
 def test_readers_keep_their_version_and_views_follow_their_table(spark, layer):
     with layer.publish() as draft:
         draft.replace("numbers", spark.range(3))
