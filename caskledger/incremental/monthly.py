@@ -55,8 +55,9 @@ def fold_into_summary(layer: Layer, load: str, sales: DataFrame) -> bool:
             draft.replace(SUMMARY, fresh.hint("rebalance", MONTH), partition_by=MONTH)
             return
         additions = materialize(fresh)
-        months = [month for (month,) in additions.select(MONTH).distinct().collect()]
-        touched = F.col(MONTH).isin(months) | (F.col(MONTH).isNull() & F.lit(None in months))
+        # One row per calendar month; as text, since Python's dates do not cover all of Spark's.
+        month = F.coalesce(F.col(MONTH).cast("string"), F.lit("undated"))
+        touched = month.isin([name for (name,) in additions.select(month).distinct().collect()])
         merged = merge_totals(draft.read(SUMMARY).where(touched), additions, _GRAIN)
         draft.replace_partitions(SUMMARY, merged.hint("rebalance", MONTH))
 

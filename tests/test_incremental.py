@@ -62,6 +62,13 @@ def test_late_sales_rewrite_only_their_months_and_only_once(spark, layer):
     ]
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_are_folded_in(spark, layer):
+    days = [{"sales_date": day} for day in ("0001-01-01", "1582-10-10", "9999-12-31")]
+    for load in ("first", "second"):
+        monthly.fold_into_summary(layer, load, table(spark, "retail_sales", *days))
+    assert values(layer.read(monthly.SUMMARY), "row_count") == [(2,)] * 3
+
+
 def test_reading_one_month_opens_no_other_month(spark, layer, tmp_path):
     days = [{"sales_date": day} for day in ("2016-01-05", "2017-01-05", None)]
     sales = read_feeds(spark, write_tables(tmp_path / "in", retail_sales=days))["retail_sales"]
