@@ -7,7 +7,11 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskledger.operators.skew import has_hot_group
+from caskledger.operators.skew import shuffle_tasks
+from caskledger.storage.scratch import materialize
+
+# About how many right rows a left row meets within one task.
+_SLICE_ROWS = 250
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -43,11 +47,19 @@ def lookup_join(
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which either side may repeat a key any number of times.
 
-    Spark can split only the left side of an outer join. If the right side has a hot key, the
-    pairs come from an inner join, which splits both, and the unmatched rows are added to them.
+    Spark splits only the left side of an outer join, and only by the bytes that go in, not by the
+    pairs that come out. So a key's right rows are cut into slices if they are many, and each left
+    row is sent to every slice of its key.
     """
     right = right.dropna(subset=list(keys))
-    if not has_hot_group(right, keys):
+    slices = F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices")
+    crowded = right.groupBy(*keys).agg(slices).where("_slices > 1")
+    if crowded.isEmpty():
         return left.join(right, list(keys), "left")
-    unmatched = lookup_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return stack(left.join(right, list(keys)), unmatched)
+
+    turn = F.zeroifnull(F.monotonically_increasing_id() % F.col("_slices"))
+    # Stored, so that a retried task cannot put a row into another slice.
+    sliced = materialize(lookup_join(right, crowded, keys).withColumn("_slice", turn))
+    dealt = lookup_join(left, sliced.select(*keys, "_slice").distinct(), keys)
+    joined = dealt.repartition(shuffle_tasks(left)).join(sliced, [*keys, "_slice"], "left")
+    return joined.drop("_slice", "_slices")

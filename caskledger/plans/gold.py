@@ -14,7 +14,7 @@ from caskledger.functions.money import TAX, divide_to_cents, margin_pct, money,
 from caskledger.operators.joins import stack
 from caskledger.plans.reports import REPORTS, USUAL, Thresholds
 from caskledger.schemas import PRODUCT
-from caskledger.storage.layer import Layer, Snapshot
+from caskledger.storage.layer import Draft, Layer, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -109,14 +109,18 @@ def brand_pnl(products: DataFrame, collation: str = "UTF8_BINARY") -> DataFrame:
     )
 
 
+def write_gold(products: DataFrame, draft: Draft, thresholds: Thresholds = USUAL) -> None:
+    """Put ``product_pnl``, its roll-up to brands and the six report views into a draft."""
+    draft.replace("brand_pnl", brand_pnl(draft.replace("product_pnl", products)))
+    for report in REPORTS:
+        draft.define_view(report.name, report.grain.table, report.sql(thresholds))
+
+
 def publish_gold(silver: Snapshot, gold: Layer, thresholds: Thresholds = USUAL) -> None:
     """Rebuild both tables from one version of silver and publish them with the report views."""
     with gold.publish() as draft:
-        products = draft.replace("product_pnl", product_pnl(*map(silver.read, SILVER_INPUTS)))
-        draft.replace("brand_pnl", brand_pnl(products))
+        write_gold(product_pnl(*map(silver.read, SILVER_INPUTS)), draft, thresholds)
         draft.marks["silver_version"] = silver.version
-        for report in REPORTS:
-            draft.define_view(report.name, report.grain.table, report.sql(thresholds))
     log.info("published profit and loss to %s", gold.folder.path)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskledger.plans.gold import SILVER_INPUTS, publish_gold
-from caskledger.plans.silver import publish_silver, valid_purchases, valid_sales
-from caskledger.sources.tables import read_feeds, read_table
+from caskledger.plans.gold import product_pnl, write_gold
+from caskledger.plans.silver import valid_purchases, valid_sales, vendors
+from caskledger.sources.tables import read_table
 from caskledger.storage.layer import Layer
 
 
@@ -18,9 +18,15 @@ def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_purchases(read_table(spark, data_dir, "purchases"))
 
 
+def read_product_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss per product without the detour of storing silver."""
+    names = vendors(read_table(spark, data_dir, "purchases"))
+    return product_pnl(read_sales(spark, data_dir), read_purchases(spark, data_dir), names)
+
+
 def gold_layer(spark: SparkSession, data_dir: str) -> Layer:
-    """Publish gold in scratch space, by way of the silver tables that it reads."""
-    silver, gold = Layer.in_scratch(spark, "silver"), Layer.in_scratch(spark, "gold")
-    publish_silver(read_feeds(spark, data_dir), silver, only=SILVER_INPUTS)
-    publish_gold(silver.snapshot(), gold)
+    """The gold tables and views, published in scratch space."""
+    gold = Layer.in_scratch(spark, "gold")
+    with gold.publish() as draft:
+        write_gold(read_product_pnl(spark, data_dir), draft)
     return gold

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caskledger.operators.joins import stack
 from caskledger.plans import bronze, gold, reports, silver
-from caskledger.plans.inputs import gold_layer, read_purchases, read_sales
+from caskledger.plans.inputs import gold_layer, read_product_pnl, read_purchases, read_sales
 from caskledger.plans.reports import USUAL, Thresholds
 from caskledger.plans.steps import Refresh
 from caskledger.schemas import FEEDS
@@ -130,9 +130,8 @@ def product_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit and loss per product, straight from the source tables."""
-    vendors = silver.vendors(read_table(spark, data_dir, "purchases"))
-    return gold.product_pnl(read_sales(spark, data_dir), read_purchases(spark, data_dir), vendors)
+    """Profit and loss per product: revenue less all purchases and excise tax."""
+    return read_product_pnl(spark, data_dir)
 
 
 def brand_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +170,11 @@ def drop_brands(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) ->
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish profit and loss; the control totals of its two tables and six views."""
-    return gold.control_totals(gold_layer(spark, data_dir).snapshot())
+    """Publish gold from stored silver; the control totals of its two tables and six views."""
+    star, layer = Layer.in_scratch(spark, "silver"), Layer.in_scratch(spark, "gold")
+    silver.publish_silver(read_feeds(spark, data_dir), star, only=gold.SILVER_INPUTS)
+    gold.publish_gold(star.snapshot(), layer)
+    return gold.control_totals(layer.snapshot())
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,8 @@ class Report:
 
 
 _MARGIN = "gross_margin_pct"
+
+# The six reports with the titles under which they are handed out, in the order of the export.
 TOP_PRODUCTS_PROFIT = Report("top_products_profit", "Top 10 Products by Profit", PRODUCTS)
 TOP_PRODUCTS_MARGIN = Report("top_products_margin", "Top 10 Products by Margin", PRODUCTS, _MARGIN)
 TOP_BRANDS_PROFIT = Report("top_brands_profit", "Top 10 Brands by Profit", BRANDS)

@@ -32,6 +32,9 @@ FORMATS = {
     },
 }
 
+# Keeps a table that a stream appends to from falling into ever more small files.
+MERGE_AFTER_APPENDS = 64
+
 
 def _manifest_name(version: int) -> str:
     return f"_versions/{version:08d}.json"
@@ -180,6 +183,7 @@ class Draft(Snapshot):
 
         Columns that the rows lack become null; a column that the table lacks is an error.
         """
+        self._merge_small_appends(name)
         added = self._write_into(name, rows)
         self.tables[name]["folders"] += added["folders"]
         return self._scan(name, added)
@@ -212,6 +216,16 @@ class Draft(Snapshot):
         for folder in self._written:
             folder.discard()
 
+    def _merge_small_appends(self, name: str) -> None:
+        """Rewrite the latest appends as one folder once they are many; no row is merged twice."""
+        table = self._table(name)
+        settled = table.get("settled_folders", 1)
+        recent = table["folders"][settled:]
+        if len(recent) >= MERGE_AFTER_APPENDS and not table["partition_by"]:
+            merged = self._write_into(name, self._scan(name, table | {"folders": recent}))
+            table["folders"][settled:] = merged["folders"]
+            table["settled_folders"] = settled + 1
+
     def _write_into(self, name: str, rows: DataFrame) -> dict:
         table = self._table(name)
         schema = StructType.fromJson(table["schema"])

@@ -84,6 +84,16 @@ def test_append_binds_by_name_and_refuses_what_does_not_fit(spark, layer):
         layer.read("u")
 
 
+def test_many_appends_are_merged_into_few_folders(spark, layer, monkeypatch):
+    monkeypatch.setattr("caskledger.storage.layer.MERGE_AFTER_APPENDS", 3)
+    for number in range(8):
+        with layer.publish() as draft:
+            added = draft.create_or_append("t", spark.range(number, number + 1))
+        assert values(added) == [(number,)]
+    assert values(layer.read("t")) == [(number,) for number in range(8)]
+    assert len(layer.snapshot().paths("t")) == 4
+
+
 def test_partitions_are_replaced_one_by_one(spark, layer):
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), "day date, n int")

@@ -44,11 +44,16 @@ def test_a_hot_key_is_split_even_against_an_aggregate_on_that_key(skewed, as_if_
     assert values(joined) == values(skewed.join(sizes, "key", "left"), *joined.columns)
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed, as_if_large):
-    left = spark.range(-5, 400).selectExpr("nullif(id, 9) AS key", "id AS left_id")
-    joined = left_join_many(left, skewed, ["key"])
-    assert "skew=true" in final_plan(joined)
-    assert values(joined) == values(left.join(skewed, "key", "left"))
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(
+    spark, skewed, as_if_large, configure, broadcast_up_to
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    key = "CASE WHEN id < -5 THEN 0 ELSE nullif(id, 9) END AS key"
+    left = spark.range(-8, 400, numPartitions=1).selectExpr(key, "id AS left_id")
+    pairs = values(left_join_many(left, skewed, ["key"]).withColumn("task", F.spark_partition_id()))
+    assert [pair[:-1] for pair in pairs] == values(left.join(skewed, "key", "left"))
+    assert max(Counter(pair[-1] for pair in pairs).values()) < len(pairs) / 3
 
 
 def test_split_sums_equal_plain_windows(skewed, as_if_large):
