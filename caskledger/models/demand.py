@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caskledger.functions.dates import month_of
 from caskledger.functions.money import money_total, total
 from caskledger.schemas import PRODUCT
+from caskledger.storage.scratch import materialize
 
 # A week's weight in a brand's share halves with every half year of age.
 HALF_LIFE_WEEKS = 26
@@ -52,44 +53,42 @@ def demand_forecast(sales: DataFrame, origin: date, weeks: int = 4) -> DataFrame
     typical week below the mean one; the forecast is the median of a gamma distribution with the
     brand's mean and lumpiness. Actual units and the last known week stand beside it.
     """
-    week, units = F.col("week"), F.col("units")
-    quantity = F.col("sales_quantity").cast("double")
-    weekly = (
-        sales.dropna(subset=["brand", "sales_date"])
-        .withColumn("week", F.floor(F.datediff("sales_date", F.lit(origin)) / 7))
-        .where(week < weeks)
-    )
-    past = week < 0
+    week, usual = F.col("week"), F.col("usual_units").cast("double")
+    weekly = materialize(_weekly_units(sales, origin, weeks))
     weight = F.pow(F.lit(2.0), week / HALF_LIFE_WEEKS)
 
     # One row per calendar week, which bounds the window and the broadcast.
     since = Window.orderBy(F.desc("week"))
     ever = since.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    recent = F.when(week >= -RECENT_WEEKS, units / RECENT_WEEKS)
+    recent = F.when(week >= -RECENT_WEEKS, usual / RECENT_WEEKS)
     market = (
-        weekly.where(past)
+        weekly.where(week < 0)
         .groupBy("week")
-        .agg(F.sum("sales_quantity").alias("units"))
+        .agg(F.sum("usual_units").alias("usual_units"))
         .select(
             week.alias("first_week"),
-            F.sum(units * weight).over(since).alias("market_since"),
+            F.sum(usual * weight).over(since).alias("market_since"),
             F.sum(recent).over(ever).alias("market_now"),
         )
     )
 
     def units_in(number: int) -> Column:
-        return total(F.when(week == number, F.col("sales_quantity")))
+        return total(F.when(week == number, F.col("units")))
 
+    # Variance over mean of the weeks since the brand's first sale, those without sales included.
+    lumpiness = F.try_divide(F.sum(usual * usual), F.sum(usual)) - F.sum(usual) / -F.min(week)
     brands = weekly.groupBy("brand").agg(
-        F.min(F.when(past, week)).alias("first_week"),
-        F.sum(F.when(past, quantity * weight)).alias("weighted_units"),
-        (F.sum(F.when(past, quantity**2)) / F.sum(F.when(past, quantity))).alias("lumpiness"),
+        F.min(week).alias("first_week"),
+        F.sum(usual * weight).alias("weighted_units"),
+        F.when(F.min(week) < 0, lumpiness).alias("lumpiness"),
         units_in(-1).alias("baseline_units"),
         F.array(*map(units_in, range(weeks))).alias("actuals"),
     )
     mean = F.try_divide("weighted_units", "market_since") * F.col("market_now")
-    # The Wilson-Hilferty approximation of the median; lumpiness is variance over mean.
+    # The Wilson-Hilferty approximation of the median.
     median = mean * (1 - F.try_divide("lumpiness", 9 * mean)) ** 3
+    just_launched = F.col("first_week") == -1
+    forecast = F.when(just_launched, F.col("baseline_units")).otherwise(median)
     return (
         brands.join(F.broadcast(market), "first_week")
         .select("*", F.posexplode("actuals").alias("ahead", "actual_units"))
@@ -98,6 +97,26 @@ def demand_forecast(sales: DataFrame, origin: date, weeks: int = 4) -> DataFrame
             F.date_add(F.lit(origin), F.col("ahead") * 7).alias("week_start"),
             "actual_units",
             "baseline_units",
-            F.round(F.greatest(median, F.lit(0.0)), 4).alias("forecast_units"),
+            F.round(F.greatest(forecast, F.lit(0.0)), 4).alias("forecast_units"),
         )
     )
+
+
+def _weekly_units(sales: DataFrame, origin: date, weeks: int) -> DataFrame:
+    """Each brand's ``units`` per ``week``, counted from ``origin``, and its past ``usual_units``.
+
+    In the latter the best week is cut down to the second best, so that one bulk order or a batch
+    of resent lines distorts neither the brand nor the market.
+    """
+    week = F.floor(F.datediff("sales_date", F.lit(origin)) / 7)
+    past_units = F.when(F.col("week") < 0, F.col("units"))
+    next_best = F.lead(past_units).over(Window.partitionBy("brand").orderBy(F.desc(past_units)))
+    ceiling = F.zeroifnull(F.max("next_best").over(Window.partitionBy("brand")))
+    return (
+        sales.where(F.col("brand").isNotNull() & (week < weeks))
+        .groupBy("brand", week.alias("week"))
+        .agg(F.sum("sales_quantity").alias("units"))
+        .withColumn("next_best", next_best)
+        .withColumn("usual_units", F.when(F.col("week") < 0, F.least("units", ceiling)))
+        .drop("next_best")
+    )

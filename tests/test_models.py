@@ -47,6 +47,17 @@ def test_the_forecast_does_not_see_the_weeks_that_it_predicts(spark, folders):
     assert forecast(sales) == forecast(sales.where(F.col("sales_date") < origin))
 
 
+def test_a_flood_of_resent_lines_hardly_moves_the_forecast(spark, folders):
+    sales = read_sales(spark, folders["sample"])
+    line = table(spark, "retail_sales", {"brand": 407, "sales_date": "2016-10-19"})
+    flood = line.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).drop("copy")
+    calm, flooded = (
+        demand.demand_forecast(lines, queries.FORECAST_MONDAY).agg(F.sum("forecast_units")).first()
+        for lines in (sales, sales.unionByName(flood))
+    )
+    assert flooded[0] == pytest.approx(calm[0], rel=0.05)
+
+
 def test_elasticity_recovers_a_known_curve_and_takes_a_range_of_exactly_one_percent(spark):
     def months(brand: int, *points: tuple[int, str]) -> list[dict]:
         return [
