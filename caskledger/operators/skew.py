@@ -17,7 +17,7 @@ DEFAULT_HOT_GROUP_ROWS = 20_000
 _BUCKETS_PER_TASK = 16
 _FEWEST_TASKS = 8
 # A hot group is cut finer than a task's share, since several pieces can hash to the same task.
-_PIECES_PER_SHARE = 4
+_PIECES_PER_SHARE = 8
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
