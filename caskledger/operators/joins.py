@@ -12,6 +12,9 @@ from caskledger.storage.scratch import materialize
 
 # About how many right rows a left row meets within one task.
 _SLICE_ROWS = 250
+# The most rows of a few numbers each that are sent to every executor.
+BROADCAST_ROWS_SETTING = "spark.caskledger.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -23,6 +26,12 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """Have a narrow table broadcast if its counted ``rows`` are few; beyond that it is shuffled."""
+    limit = int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(narrow) if rows <= limit else narrow
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -7,9 +7,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from caskledger.errors import LedgerError
+from caskledger.session import session_setting
 from caskledger.storage.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, OwnFolder] = {}
 _lock = Lock()
@@ -60,6 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_lean(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and have Spark free the job's shuffle files as soon as it has ended.
+
+    Otherwise they stay until a garbage collection, and large steps in a row add up on the disks.
+    """
+    with session_setting(rows.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        return materialize(rows)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_dir(rows.sparkSession)
