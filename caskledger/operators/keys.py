@@ -3,38 +3,38 @@
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskledger.storage.scratch import checkpoint
+from caskledger.storage.scratch import materialize
 
 # monotonically_increasing_id() keeps the position within the partition in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
-_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def number_sorted(rows: DataFrame, key: str, first: int = 1) -> DataFrame:
     """Number any rows in the order of their columns, so the same rows get the same keys."""
-    return number_stored(checkpoint(rows.orderBy(rows.columns)), key, first)
+    return _numbered(materialize(_placed(rows.orderBy(rows.columns))), key, first)
 
 
 def number_stored(rows: DataFrame, key: str, first: int = 1) -> DataFrame:
     """Put a gapless key in front of rows that are read from storage, without moving them.
 
     One narrow pass counts each partition; a row's key is then its position plus the rows in the
-    partitions before. ``rows`` must be a scan of files or of a checkpoint, at most filtered and
-    projected, so that every pass and every retried task sees the same partitions. Should they
-    differ all the same, some row lands beyond its partition's count and the job fails rather
-    than repeat or skip a key.
+    partitions before. ``rows`` must be a scan of files, at most filtered and projected, so that
+    every pass and every retried task sees the same partitions; ``build_session`` sees to it that
+    they do after a lost executor too. Should they differ all the same, some row lands beyond its
+    partition's count and the job fails rather than repeat or skip a key.
     """
-    spark = rows.sparkSession
-    freeze_file_splits(spark)
-    placed = rows.withColumns(
-        {
-            "_partition": F.spark_partition_id(),
-            "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
-        }
-    )
+    return _numbered(_placed(rows), key, first)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    return rows.withColumns({"_partition": F.spark_partition_id(), "_position": position})
+
+
+def _numbered(placed: DataFrame, key: str, first: int) -> DataFrame:
     # One row per task of the scan, which bounds both the collect and the broadcast.
     counts = sorted(placed.groupBy("_partition").count().collect())
     sizes = [size for _, size in counts]
@@ -47,16 +47,7 @@ def number_stored(rows: DataFrame, key: str, first: int = 1) -> DataFrame:
     )
     number = F.when(F.col("_position") < F.col("_size"), F.col("_first") + F.col("_position"))
     moved = F.raise_error(F.lit(f"rows changed partitions while {key} was being assigned"))
-    return placed.join(F.broadcast(spark.createDataFrame(ranges)), "_partition", "left").select(
-        number.otherwise(moved).alias(key), *rows.columns
+    known = F.broadcast(placed.sparkSession.createDataFrame(ranges))
+    return placed.join(known, "_partition", "left").select(
+        number.otherwise(moved).alias(key), *placed.columns[:-2]
     )
-
-
-def freeze_file_splits(spark: SparkSession) -> None:
-    """Make every scan of the same files in this session cut them into the same partitions.
-
-    Left unset, the size of splits follows the number of live cores, so an executor lost between
-    two scans would move the borders.
-    """
-    if spark.conf.get(_SPLIT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)

@@ -23,12 +23,20 @@ SETTINGS = {
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
+    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``.
+
+    Unless it is set, the least number of file splits is fixed at the cores there are now. It
+    would otherwise follow the live executors, and two scans of one table could be cut differently.
+    """
     builder = SparkSession.builder.appName("caskledger")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager

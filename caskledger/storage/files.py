@@ -1,5 +1,6 @@
 """Small file operations on whichever file system the session's Hadoop settings reach."""
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,9 +10,11 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
-        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = given.getFileSystem(self._settings)
         self._qualified = self._fs.makeQualified(given)
         self.path: str = self._qualified.toString()
 
@@ -38,6 +41,23 @@ class Folder:
         finally:
             stream.close()
 
+    def head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, decompressed if its name says so."""
+        path = self._at(name)
+        codec, stream = self._codecs.getCodec(path), self._fs.open(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not yet taken."""
+        target = self._at(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
+            raise OSError(f"{self / name} could not be moved to {new_name}")
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; an existing one is an error."""
         pending, target = self._at(f"{name}.{uuid4().hex}.pending"), self._at(name)
@@ -54,6 +74,11 @@ class Folder:
         """Name a subfolder that nobody else can be using."""
         return OwnFolder(self, f"{prefix}-{uuid4().hex[:16]}")
 
+    @cached_property
+    def _codecs(self):
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._settings)
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 

@@ -1,10 +1,12 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from caskledger.errors import LedgerError
 from caskledger.session import session_setting
@@ -12,6 +14,9 @@ from caskledger.storage.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# A property of the submitting thread, which the threads that it starts inherit.
+_PASSING_FOLDER = "caskledger.passingScratch"
 
 _run_folders: dict[str, OwnFolder] = {}
 _lock = Lock()
@@ -20,28 +25,20 @@ _lock = Lock()
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session may go without one; it gets a temporary folder.
+    Only a local session may go without one; it uses the machine's temporary folder.
     """
     context = spark.sparkContext
-    with _lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise LedgerError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="caskledger-")
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
-        return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise LedgerError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh path inside this run's own part of the shared folder."""
-    shared = shared_dir(spark)
-    with _lock:
-        if shared not in _run_folders:
-            _run_folders[shared] = Folder(spark, shared).new_subfolder("caskledger")
-            _run_folders[shared].create_until_exit()
-        return f"{_run_folders[shared].path}/{label}-{uuid4().hex[:16]}"
+    parent = spark.sparkContext.getLocalProperty(_PASSING_FOLDER) or _run_folder(spark)
+    return f"{parent}/{label}-{uuid4().hex[:16]}"
 
 
 def release_scratch() -> None:
@@ -51,6 +48,19 @@ def release_scratch() -> None:
             _run_folders.popitem()[1].discard()
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, as an endless job has to."""
+    context, folder = spark.sparkContext, Folder(spark, _run_folder(spark)).new_subfolder("passing")
+    outer = context.getLocalProperty(_PASSING_FOLDER)
+    context.setLocalProperty(_PASSING_FOLDER, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_PASSING_FOLDER, outer)
+        folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
@@ -62,6 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, with some aggregates over all rows computed on the way."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(seen, *named)), seen.get
+
+
 def materialize_lean(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, and have Spark free the job's shuffle files as soon as it has ended.
 
@@ -71,7 +88,22 @@ def materialize_lean(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+def materialize_split(rows: DataFrame, column: str, most_values: int) -> DataFrame:
+    """Like ``materialize``, with a folder per value of ``column``, for filters to skip the rest.
+
+    A task keeps a file open for each value, so the rows need neither a sort nor a shuffle.
+    """
+    spark = rows.sparkSession
+    path = scratch_dir(spark, "table")
+    with session_setting(spark, _OPEN_FILES_SETTING, str(most_values + 1)):
+        rows.write.parquet(path, partitionBy=column)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_dir(spark)
+    with _lock:
+        if shared not in _run_folders:
+            _run_folders[shared] = Folder(spark, shared).new_subfolder("caskledger")
+            _run_folders[shared].create_until_exit()
+        return _run_folders[shared].path

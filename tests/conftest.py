@@ -1,7 +1,7 @@
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from caskledger.session import build_session
 from caskledger.storage.layer import Layer
@@ -65,12 +65,22 @@ def layer(spark, tmp_path) -> Layer:
     return Layer(spark, str(tmp_path / "layer"))
 
 
+@pytest.fixture
+def worked(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Run a query on a few made-up rows of some source tables."""
+    return lambda query, *options, **rows: query(spark, write_tables(tmp_path, **rows), *options)
+
+
+class Folders(dict):
+    """Looks for the sample year only when a test asks for it, so the others run without it."""
+
+    def __missing__(self, name: str) -> str:
+        return data_dir({"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Source tables to run whole queries on: the sample year, awkward rows, and no rows."""
+    """Source tables to run whole queries on: the ``sample`` year, awkward rows, and no rows."""
     root = tmp_path_factory.mktemp("tables")
-    return {
-        "sample": data_dir("sf0.01"),
-        "awkward": write_tables(root / "awkward", **awkward_rows()),
-        "empty": write_tables(root / "empty"),
-    }
+    awkward = write_tables(root / "awkward", **awkward_rows())
+    return Folders(awkward=awkward, empty=write_tables(root / "empty"))

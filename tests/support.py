@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -50,6 +51,8 @@ ORDINARY = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -120,6 +123,19 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def steps_above(rows: DataFrame, scan: str) -> list[str]:
+    """The planned steps between the result and each scan whose description holds ``scan``."""
+    above, found = [], []
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        step = line.lstrip(" :+-")
+        above = [entry for entry in above if entry[0] < len(line) - len(step)]
+        if step.startswith("FileScan") and scan in step:
+            found += [text for _, text in above]
+        above.append((len(line) - len(step), step))
+    assert found, f"no scan of {scan}"
+    return found
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

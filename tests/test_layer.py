@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskledger.errors import LedgerError, PublishError, TableError
+from caskledger.operators.keys import number_sorted
 from caskledger.plans import steps
 from caskledger.plans.gold import publish_gold
 from caskledger.plans.silver import publish_silver
@@ -151,10 +152,23 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_released(spark, monkey
     before = set(shared.iterdir())
     (file, *_) = scratch.materialize(spark.range(3)).inputFiles()
     assert Path(file.removeprefix("file://")).is_relative_to(shared)
+    number_sorted(spark.range(3), "key").collect()
     scratch.release_scratch()
     assert set(shared.iterdir()) == before
 
 
+def test_passing_scratch_goes_with_its_block_and_no_setting_stays_changed(spark):
+    def file_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+    settings, lasting = spark.conf.getAll, scratch.materialize_lean(spark.range(3))
+    with scratch.passing_scratch(spark):
+        passing = file_of(scratch.materialize_split(spark.range(3).selectExpr("*", "1 x"), "id", 3))
+        assert passing.exists()
+    assert file_of(lasting).exists() and not passing.exists()
+    assert spark.conf.getAll == settings
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
