@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskledger.operators.skew import shuffle_tasks
@@ -26,10 +26,13 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     """Have a narrow table broadcast if its counted ``rows`` are few; beyond that it is shuffled."""
-    limit = int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(narrow) if rows <= limit else narrow
+    return narrow.hint("broadcast" if fits_broadcast(narrow.sparkSession, rows) else "merge")
 
 
 def lookup_join(
@@ -53,8 +56,10 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which either side may repeat a key any number of times.
+def join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or inner join in which either side may repeat a key any number of times.
 
     Spark splits only the left side of an outer join, and only by the bytes that go in, not by the
     pairs that come out. So a key's right rows are cut into slices if they are many, and each left
@@ -64,11 +69,11 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     slices = F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices")
     crowded = right.groupBy(*keys).agg(slices).where("_slices > 1")
     if crowded.isEmpty():
-        return left.join(right, list(keys), "left")
+        return left.join(right, list(keys), how)
 
     turn = F.zeroifnull(F.monotonically_increasing_id() % F.col("_slices"))
     # Stored, so that a retried task cannot put a row into another slice.
     sliced = materialize(lookup_join(right, crowded, keys).withColumn("_slice", turn))
-    dealt = lookup_join(left, sliced.select(*keys, "_slice").distinct(), keys)
-    joined = dealt.repartition(shuffle_tasks(left)).join(sliced, [*keys, "_slice"], "left")
+    dealt = lookup_join(left, sliced.select(*keys, "_slice").distinct(), keys, how)
+    joined = dealt.repartition(shuffle_tasks(left)).join(sliced, [*keys, "_slice"], how)
     return joined.drop("_slice", "_slices")

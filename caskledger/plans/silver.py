@@ -10,14 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskledger.functions.dates import TRADING_YEAR, Period, date_parts
+from caskledger.functions.dates import TRADING_YEAR, Period, date_parts, month_of
 from caskledger.functions.money import MONEY, money_total, total
 from caskledger.operators.counting import serial_blocks
-from caskledger.operators.joins import left_join_many, stack
+from caskledger.operators.joins import join_many, stack
 from caskledger.operators.keys import number_sorted, number_stored
 from caskledger.schemas import PRODUCT
 from caskledger.session import side_by_side
-from caskledger.storage.layer import Layer, Snapshot
+from caskledger.storage.layer import Draft, Layer, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,12 @@ _CONTROL_COLUMNS = {
     "fact_inventory": (None, "on_hand_end", None),
 }
 
+# The two facts that can be stored by month: the date that decides, and the partition column.
+FACT_MONTHS = {
+    "fact_sales": ("sales_date", "sales_month"),
+    "fact_purchases": ("receiving_date", "receiving_month"),
+}
+
 
 def is_valid_line(quantity: str, dollars: str) -> Column:
     """A sales or purchase line counts if it has an amount and moves at least one unit."""
@@ -65,6 +71,13 @@ def stores(beg_inventory: DataFrame) -> DataFrame:
     return beg_inventory.select(F.col("store").alias("store_id"), city).distinct()
 
 
+def products(purchase_prices: DataFrame) -> DataFrame:
+    """The distinct entries of the price list without their prices."""
+    name = F.trim("vendor_name").alias("vendor_name")
+    listed = purchase_prices.select(*PRODUCT, "volume", "classification", "vendor_number", name)
+    return listed.distinct()
+
+
 def keyed_dimension(members: DataFrame, key: str, first: int = 1) -> DataFrame:
     return number_sorted(members, key, first).withColumn(key, F.col(key).cast("int"))
 
@@ -77,9 +90,7 @@ def dim_date(spark: SparkSession, period: Period = TRADING_YEAR) -> DataFrame:
 
 def dim_product(purchase_prices: DataFrame) -> DataFrame:
     """The price list without its prices. Descriptions stay untrimmed here."""
-    name = F.trim("vendor_name").alias("vendor_name")
-    listed = purchase_prices.select(*PRODUCT, "volume", "classification", "vendor_number", name)
-    return keyed_dimension(listed.distinct(), "product_key")
+    return keyed_dimension(products(purchase_prices), "product_key")
 
 
 def dim_store(beg_inventory: DataFrame) -> DataFrame:
@@ -92,7 +103,7 @@ def dim_vendor(purchases: DataFrame) -> DataFrame:
     return keyed_dimension(vendors(purchases), "vendor_key")
 
 
-def fact_sales(retail_sales: DataFrame, first_id: int = 1) -> DataFrame:
+def fact_sales(retail_sales: DataFrame, first_id: int = 1, also: Sequence[str] = ()) -> DataFrame:
     """The valid lines of a stored bronze sales table, numbered without gaps."""
     lines = valid_sales(retail_sales).select(
         "inventory_id",
@@ -106,11 +117,12 @@ def fact_sales(retail_sales: DataFrame, first_id: int = 1) -> DataFrame:
         "volume",
         "classification",
         "vendor_no",
+        *also,
     )
     return number_stored(lines, "sale_id", first_id)
 
 
-def fact_purchases(purchases: DataFrame) -> DataFrame:
+def fact_purchases(purchases: DataFrame, first_id: int = 1, also: Sequence[str] = ()) -> DataFrame:
     """The valid lines of a stored bronze purchases table, numbered without gaps."""
     lines = valid_purchases(purchases).select(
         "inventory_id",
@@ -123,14 +135,15 @@ def fact_purchases(purchases: DataFrame) -> DataFrame:
         "quantity",
         "dollars",
         "classification",
+        *also,
     )
-    return number_stored(lines, "purchase_id")
+    return number_stored(lines, "purchase_id", first_id)
 
 
 def fact_inventory(beg_inventory: DataFrame, end_inventory: DataFrame) -> DataFrame:
     """Each opening count beside each closing count of its id; no closing count means 0 left."""
     closing = end_inventory.select("inventory_id", F.col("on_hand").alias("closing"), "end_date")
-    return left_join_many(beg_inventory, closing, ["inventory_id"]).select(
+    return join_many(beg_inventory, closing, ["inventory_id"]).select(
         "inventory_id",
         F.col("store").alias("store_id"),
         F.trim("city").alias("city"),
@@ -145,16 +158,27 @@ def fact_inventory(beg_inventory: DataFrame, end_inventory: DataFrame) -> DataFr
     )
 
 
+def append_by_month(draft: Draft, name: str, rows: DataFrame, day: str, month: str) -> DataFrame:
+    """Add rows to a table with a partition per ``month`` of ``day``, and one for undated rows.
+
+    Rebalancing gathers a small month in one file and spreads a large one over many tasks.
+    """
+    dated = rows.withColumn(month, month_of(day)).hint("rebalance", month)
+    return draft.create_or_append(name, dated, partition_by=month)
+
+
 def publish_silver(
     bronze: Mapping[str, DataFrame],
     silver: Layer,
     period: Period = TRADING_YEAR,
     only: Sequence[str] = (),
     load: str | None = None,
+    by_month: bool = False,
 ) -> None:
     """Rebuild all seven tables, or ``only`` some, from stored bronze and publish them as one.
 
-    ``load`` names that state of bronze, and is kept as the layer's mark ``built_from``.
+    ``load`` names that state of bronze, and is kept as the layer's mark ``built_from``. With
+    ``by_month`` the sales and purchase facts are partitioned by month.
     """
     builders = {
         "fact_sales": lambda: fact_sales(bronze["retail_sales"]),
@@ -165,10 +189,17 @@ def publish_silver(
         "dim_vendor": lambda: dim_vendor(bronze["purchases"]),
         "dim_date": lambda: dim_date(silver.spark, period),
     }
+
+    def build(name: str) -> None:
+        if by_month and name in FACT_MONTHS:
+            draft.drop(name)
+            append_by_month(draft, name, builders[name](), *FACT_MONTHS[name])
+        else:
+            draft.replace(name, builders[name]())
+
     with silver.publish() as draft:
-        draft.marks["built_from"] = load
-        tables = only or builders
-        side_by_side(silver.spark, lambda name: draft.replace(name, builders[name]()), tables)
+        draft.marks = {"built_from": load}
+        side_by_side(silver.spark, build, only or builders)
     log.info("published the star schema to %s", silver.folder.path)
 
 

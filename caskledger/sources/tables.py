@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskledger.errors import SourceError
 from caskledger.schemas import FEEDS, table_schema
+from caskledger.storage.files import Folder
 from caskledger.storage.layer import Layer
 
 # The mark in which a bronze layer keeps the time of its latest load.
@@ -14,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
     If ``data_dir`` is a bronze layer, its table is read instead. CSV files carry no ``load_date``,
-    so there it is the day of the layer's latest load.
+    so there it is the day on which a row was appended, or that of the refresh that brought all.
     """
     schema, bronze = table_schema(name), Layer(spark, data_dir).snapshot()
     if not bronze.version:
@@ -25,6 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.select(schema.names)
 
 
+def read_load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Those of the six feeds that a folder has a Parquet table of; at least one."""
+    folder = Folder(spark, data_dir)
+    feeds = [feed for feed in FEEDS if folder.exists(f"{feed}.parquet")]
+    if not feeds:
+        raise SourceError(f"{folder.path} holds none of the source tables")
+    return {feed: read_table(spark, data_dir, feed) for feed in feeds}
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All six feeds by name: bronze, as the transform step gets it."""
     return {feed: read_table(spark, data_dir, feed) for feed in FEEDS}

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,13 @@ FORMATS = {
 MERGE_AFTER_APPENDS = 64
 
 
+def file_reader(spark: SparkSession, schema: StructType, file_format: str) -> DataFrameReader:
+    """A reader for files that were written in one of the ``FORMATS``."""
+    reader = spark.read.format(file_format).schema(schema).options(**FORMATS[file_format])
+    # Otherwise a quoted empty text would be read as null, like an empty field.
+    return reader.option("nullValue", "\uffff") if file_format == "csv" else reader
+
+
 def _manifest_name(version: int) -> str:
     return f"_versions/{version:08d}.json"
 
@@ -146,14 +153,11 @@ class Snapshot:
 
     def _scan(self, name: str, table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
-        reader = self.layer.spark.read.schema(schema).options(**FORMATS[table["format"]])
-        if table["format"] == "csv":
-            # Otherwise a quoted empty text would be read as null, like an empty field.
-            reader = reader.option("nullValue", "\uffff")
+        reader = file_reader(self.layer.spark, schema, table["format"])
         if table["partition_by"]:
             reader = reader.option("basePath", self.layer.folder / name)
         paths = [self.layer.folder / folder for folder in table["folders"]]
-        return reader.load(paths, format=table["format"]).select(schema.names)
+        return reader.load(paths).select(schema.names)
 
 
 class Draft(Snapshot):
@@ -188,8 +192,12 @@ class Draft(Snapshot):
         self.tables[name]["folders"] += added["folders"]
         return self._scan(name, added)
 
-    def create_or_append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.append(name, rows) if name in self.tables else self.replace(name, rows)
+    def create_or_append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
+        if name in self.tables:
+            return self.append(name, rows)
+        return self.replace(name, rows, partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into; the others keep their files."""
@@ -200,6 +208,19 @@ class Draft(Snapshot):
         kept = [f for f in self.tables[name]["folders"] if basename(f) not in replaced]
         self.tables[name]["folders"] = kept + fresh
 
+    def delete(self, name: str, unwanted: Column) -> int:
+        """Leave some rows out, rewriting only the folders that hold any. Returns their number."""
+        table = self._table(name)
+        holder = F.regexp_extract(F.input_file_name(), rf".*/({name}/written=.*)/", 1)
+        holders = self.read(name).where(unwanted).select(F.url_decode(holder).alias("folder"))
+        # One row per folder, of which the manifest already has a list.
+        hit = dict(holders.groupBy("folder").count().collect())
+        if hit:
+            rest = self._scan(name, table | {"folders": [*hit]}).where(~unwanted.eqNullSafe(True))
+            untouched = [folder for folder in table["folders"] if folder not in hit]
+            table["folders"] = untouched + self._write_into(name, rest)["folders"]
+        return sum(hit.values())
+
     def define_view(self, name: str, source: str, sql: str) -> None:
         """Create or replace a view; ``sql`` calls the table ``source`` by ``{source}``."""
         self.views[name] = {"source": source, "sql": sql}
@@ -208,6 +229,14 @@ class Draft(Snapshot):
         """Leave a table out of this version, if it is there. Earlier versions keep it."""
         self.tables.pop(name, None)
 
+    def drop_column(self, name: str, column: str) -> None:
+        """Leave a column out of a table. Its files stay as they are."""
+        self.tables[name]["schema"] = self.read(name).drop(column).schema.jsonValue()
+
+    def clear(self) -> None:
+        """Start this version from nothing, as a full refresh does."""
+        self.tables, self.views, self.marks = {}, {}, {}
+
     def manifest(self) -> str:
         return json.dumps({"tables": self.tables, "views": self.views, "marks": self.marks})
 
