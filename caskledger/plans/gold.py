@@ -7,7 +7,7 @@ the two aggregates meet in the same partitions without a further shuffle.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskledger.functions.money import TAX, divide_to_cents, margin_pct, money, money_total, total
@@ -22,30 +22,42 @@ UNKNOWN_VENDOR = "UNKNOWN"
 SILVER_INPUTS = ("fact_sales", "fact_purchases", "dim_vendor")
 
 
+def sales_totals() -> dict[str, Column]:
+    """Unrounded aggregates of valid sales lines. Means stay sum and count, to be mergeable."""
+    return {
+        "sales_lines": F.count("sales_dollars"),
+        "units_sold": F.sum("sales_quantity"),
+        "revenue": F.sum("sales_dollars"),
+        "excise_tax": F.sum("excise_tax"),
+        "taxed_lines": F.count("excise_tax"),
+        "sales_price_sum": F.sum("sales_price"),
+        "sales_price_count": F.count("sales_price"),
+        "sales_vendor": F.max("vendor_no"),
+    }
+
+
+def purchase_totals() -> dict[str, Column]:
+    """Unrounded aggregates of valid purchase lines, mergeable like those of the sales."""
+    return {
+        "units_bought": F.sum("quantity"),
+        "spend": F.sum("dollars"),
+        "purchase_price_sum": F.sum("purchase_price"),
+        "purchase_price_count": F.count("purchase_price"),
+        "purchase_vendor": F.max("vendor_number"),
+        "last_received": F.max("receiving_date"),
+    }
+
+
+def totals_by(lines: DataFrame, keys: list[str], totals: dict[str, Column]) -> DataFrame:
+    return lines.groupBy(keys).agg(*(value.alias(name) for name, value in totals.items()))
+
+
 def sales_by_product(sales: DataFrame) -> DataFrame:
-    """Unrounded totals of valid sales lines. Means stay sum and count, so totals can be merged."""
-    return sales.groupBy(PRODUCT).agg(
-        F.count("*").alias("sales_lines"),
-        F.sum("sales_quantity").alias("units_sold"),
-        F.sum("sales_dollars").alias("revenue"),
-        F.sum("excise_tax").alias("excise_tax"),
-        F.count("excise_tax").alias("taxed_lines"),
-        F.sum("sales_price").alias("sales_price_sum"),
-        F.count("sales_price").alias("sales_price_count"),
-        F.max("vendor_no").alias("sales_vendor"),
-    )
+    return totals_by(sales, PRODUCT, sales_totals())
 
 
 def purchases_by_product(purchases: DataFrame) -> DataFrame:
-    """Unrounded totals of valid purchase lines, mergeable like those of the sales."""
-    return purchases.groupBy(PRODUCT).agg(
-        F.sum("quantity").alias("units_bought"),
-        F.sum("dollars").alias("spend"),
-        F.sum("purchase_price").alias("purchase_price_sum"),
-        F.count("purchase_price").alias("purchase_price_count"),
-        F.max("vendor_number").alias("purchase_vendor"),
-        F.max("receiving_date").alias("last_received"),
-    )
+    return totals_by(purchases, PRODUCT, purchase_totals())
 
 
 def match_purchases(sold: DataFrame, bought: DataFrame) -> DataFrame:
@@ -109,9 +121,8 @@ def brand_pnl(products: DataFrame, collation: str = "UTF8_BINARY") -> DataFrame:
     )
 
 
-def write_gold(products: DataFrame, draft: Draft, thresholds: Thresholds = USUAL) -> None:
-    """Put ``product_pnl``, its roll-up to brands and the six report views into a draft."""
-    draft.replace("brand_pnl", brand_pnl(draft.replace("product_pnl", products)))
+def define_reports(draft: Draft, thresholds: Thresholds = USUAL) -> None:
+    """Put the six report views over ``product_pnl`` and ``brand_pnl`` into a draft."""
     for report in REPORTS:
         draft.define_view(report.name, report.grain.table, report.sql(thresholds))
 
@@ -119,7 +130,10 @@ def write_gold(products: DataFrame, draft: Draft, thresholds: Thresholds = USUAL
 def publish_gold(silver: Snapshot, gold: Layer, thresholds: Thresholds = USUAL) -> None:
     """Rebuild both tables from one version of silver and publish them with the report views."""
     with gold.publish() as draft:
-        write_gold(product_pnl(*map(silver.read, SILVER_INPUTS)), draft, thresholds)
+        draft.clear()
+        products = draft.replace("product_pnl", product_pnl(*map(silver.read, SILVER_INPUTS)))
+        draft.replace("brand_pnl", brand_pnl(products))
+        define_reports(draft, thresholds)
         draft.marks["silver_version"] = silver.version
     log.info("published profit and loss to %s", gold.folder.path)
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskledger.plans.gold import product_pnl, write_gold
-from caskledger.plans.silver import valid_purchases, valid_sales, vendors
+from caskledger.plans.gold import SILVER_INPUTS, product_pnl, publish_gold
+from caskledger.plans.reports import USUAL, Thresholds
+from caskledger.plans.silver import publish_silver, valid_purchases, valid_sales, vendors
 from caskledger.sources.tables import read_table
 from caskledger.storage.layer import Layer
 
@@ -24,9 +25,10 @@ def read_product_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_pnl(read_sales(spark, data_dir), read_purchases(spark, data_dir), names)
 
 
-def gold_layer(spark: SparkSession, data_dir: str) -> Layer:
-    """The gold tables and views, published in scratch space."""
-    gold = Layer.in_scratch(spark, "gold")
-    with gold.publish() as draft:
-        write_gold(read_product_pnl(spark, data_dir), draft)
+def gold_layer(spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL) -> Layer:
+    """Gold, published in scratch space from the three stored silver tables that it reads."""
+    silver, gold = Layer.in_scratch(spark, "silver"), Layer.in_scratch(spark, "gold")
+    feeds = {feed: read_table(spark, data_dir, feed) for feed in ("retail_sales", "purchases")}
+    publish_silver(feeds, silver, only=SILVER_INPUTS)
+    publish_gold(silver.snapshot(), gold, thresholds)
     return gold

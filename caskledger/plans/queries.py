@@ -15,7 +15,8 @@ from caskledger.schemas import FEEDS
 from caskledger.sources import deliveries
 from caskledger.sources.tables import read_feeds, read_table
 from caskledger.storage.layer import Layer, Snapshot
-from caskledger.storage.scratch import materialize, scratch_dir
+from caskledger.storage.outputs import OutputFolder
+from caskledger.storage.scratch import scratch_dir
 
 
 def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +24,19 @@ def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse_dir, reports_dir = scratch_dir(spark, "warehouse"), scratch_dir(spark, "reports")
     refresh = Refresh(spark, data_dir, warehouse_dir, reports_dir)
     refresh.run()
-    return reports.exported_rows(refresh.reports().snapshot())
+    return reports.exported_rows(refresh.reports())
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field of every delivered file, with the column that it maps to."""
-    lines = read_table(spark, data_dir, "csv_lines")
-    return deliveries.header_columns(deliveries.file_headers(lines))
+    lines = deliveries.weighed(read_table(spark, data_dir, "csv_lines"))
+    return deliveries.header_columns(deliveries.file_headers(lines).table)
 
 
 def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that a sender has to repair."""
     lines = read_table(spark, data_dir, "csv_lines")
-    headers = materialize(deliveries.file_headers(lines))
+    headers = deliveries.file_headers(deliveries.weighed(lines))
     with Layer.in_scratch(spark, "quarantine").publish() as draft:
         return draft.replace(bronze.QUARANTINE, deliveries.bad_records(lines, headers))
 
@@ -169,19 +170,16 @@ def drop_brands(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) ->
     return reports.DROP_BRANDS.run(brand_pnl(spark, data_dir), cut)
 
 
-def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_gold(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) -> DataFrame:
     """Publish gold from stored silver; the control totals of its two tables and six views."""
-    star, layer = Layer.in_scratch(spark, "silver"), Layer.in_scratch(spark, "gold")
-    silver.publish_silver(read_feeds(spark, data_dir), star, only=gold.SILVER_INPUTS)
-    gold.publish_gold(star.snapshot(), layer)
-    return gold.control_totals(layer.snapshot())
+    return gold.control_totals(gold_layer(spark, data_dir, cut).snapshot())
 
 
-def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, data_dir: str, cut: Thresholds = USUAL) -> DataFrame:
     """Write the six reports from gold; their rows."""
-    folder = Layer.in_scratch(spark, "reports")
-    reports.export(gold_layer(spark, data_dir).snapshot(), folder)
-    return reports.exported_rows(folder.snapshot())
+    folder = OutputFolder.in_scratch(spark)
+    reports.export(gold_layer(spark, data_dir, cut).snapshot(), folder)
+    return reports.exported_rows(folder)
 
 
 def _ingest(spark: SparkSession, data_dir: str, *feeds: str) -> Snapshot:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from caskledger.operators.joins import stack
 from caskledger.schemas import PRODUCT
 from caskledger.session import side_by_side
-from caskledger.storage.layer import Layer, Snapshot
+from caskledger.storage.layer import Snapshot
+from caskledger.storage.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -91,33 +92,41 @@ REPORTS = (
 )
 
 
-def export(gold: Snapshot, reports: Layer, file_format: str = "parquet") -> Sequence[Report]:
-    """Write every report view of gold in report order, in place of the previous export.
+def export(
+    gold: Snapshot,
+    reports: OutputFolder,
+    file_format: str = "parquet",
+    thresholds: Thresholds | None = None,
+) -> Sequence[Report]:
+    """Write every report in report order to its own fixed folder, in place of the previous one.
 
-    A report that cannot be produced does not stop the others: its output is one row with the
-    single column ``error``. Returns the reports that failed.
+    Without ``thresholds`` the reports are gold's views, with those that gold was built with. A
+    report that cannot be produced does not stop the others: its output is one row with the single
+    column ``error``. Returns the reports that failed.
     """
-    spark = reports.spark
+
+    def rows(report: Report) -> DataFrame:
+        if thresholds:
+            return report.run(gold.read(report.grain.table), thresholds)
+        return gold.read(report.name)
 
     def write(report: Report) -> bool:
         try:
-            draft.replace(report.name, gold.read(report.name), file_format=file_format)
+            reports.write(report.name, rows(report), file_format)
         except Exception as error:
             log.warning("report '%s' failed: %s", report.title, error)
             message = F.lit(str(error) or repr(error)).alias("error")
-            notice = spark.range(1, numPartitions=1).select(message)
-            draft.replace(report.name, notice, file_format=file_format)
+            notice = reports.spark.range(1, numPartitions=1).select(message)
+            reports.write(report.name, notice, file_format)
             return False
+        log.info("%s: %s", report.title, reports.folder / report.name)
         return True
 
-    with reports.publish() as draft:
-        written = side_by_side(spark, write, REPORTS)
-    for report in REPORTS:
-        log.info("%s: %s", report.title, *draft.paths(report.name))
+    written = side_by_side(reports.spark, write, REPORTS)
     return [report for report, ok in zip(REPORTS, written) if not ok]
 
 
-def exported_rows(reports: Snapshot) -> DataFrame:
+def exported_rows(reports: OutputFolder) -> DataFrame:
     """The rows of all six written reports under their titles. A failed report is an error."""
     titled = [
         reports.read(report.name).select(F.lit(report.title).alias("report"), *report.grain.columns)
@@ -126,7 +135,7 @@ def exported_rows(reports: Snapshot) -> DataFrame:
     return stack(*titled)
 
 
-def export_status(reports: Snapshot) -> DataFrame:
+def export_status(reports: OutputFolder) -> DataFrame:
     """Per written report: ``ok`` or ``error``, the size of its output and the error message."""
 
     def status(report: Report) -> DataFrame:

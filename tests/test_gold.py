@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from caskledger.functions.dates import Period
 from caskledger.functions.money import divide_to_cents
 from caskledger.plans import gold, inputs, reports, silver
 from caskledger.storage.layer import Layer
+from caskledger.storage.outputs import SUPERSEDED, OutputFolder
 from tests.support import table, values, write_tables
 
 
@@ -117,28 +119,46 @@ def gold_layer(spark, tmp_path_factory) -> Layer:
     return inputs.gold_layer(spark, write_tables(tmp_path_factory.mktemp("in"), retail_sales=sales))
 
 
+@pytest.fixture
+def folder(spark, tmp_path) -> OutputFolder:
+    return OutputFolder(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_written_reports_equal_their_views_even_when_empty(gold_layer, layer, file_format):
-    assert reports.export(gold_layer.snapshot(), layer, file_format) == []
-    assert layer.read("drop_brands").isEmpty()
+def test_written_reports_equal_their_views_even_when_empty(gold_layer, folder, file_format):
+    assert reports.export(gold_layer.snapshot(), folder, file_format) == []
+    assert folder.read("drop_brands").isEmpty()
     for report in reports.REPORTS:
-        assert layer.read(report.name).columns == list(report.grain.columns)
-        assert layer.read(report.name).collect() == gold_layer.read(report.name).collect()
+        assert folder.read(report.name).columns == list(report.grain.columns)
+        assert folder.read(report.name).collect() == gold_layer.read(report.name).collect()
 
 
-def test_a_failing_report_gives_an_error_row_and_spares_the_others(gold_layer, layer, caplog):
-    reports.export(gold_layer.snapshot(), layer)
+def test_a_failing_report_gives_an_error_row_and_spares_the_others(gold_layer, folder, caplog):
+    reports.export(gold_layer.snapshot(), folder)
     damaged = gold_layer.snapshot()
     del damaged.tables["brand_pnl"]
 
-    failed = reports.export(damaged, layer)
+    failed = reports.export(damaged, folder)
 
     assert [report.grain for report in failed] == [reports.BRANDS] * 3
     assert all(f"report '{report.title}' failed" in caplog.text for report in failed)
-    status = reports.export_status(layer.snapshot())
+    status = reports.export_status(folder)
     assert values(status, "status", "row_count", "column_count") == [
         *[("error", 1, 1)] * 3,
         ("ok", 0, 9),
         *[("ok", 5, 9)] * 2,
     ]
-    assert "brand_pnl" in layer.read("drop_brands").first().error
+    assert "brand_pnl" in folder.read("drop_brands").first().error
+
+
+def test_a_plain_reader_sees_only_the_latest_export(gold_layer, folder, tmp_path):
+    def exported(gold, **options) -> tuple[int, int]:
+        reports.export(gold, folder, **options)
+        return pq.read_table(tmp_path / "top_products_profit").shape
+
+    damaged = gold_layer.snapshot()
+    del damaged.tables["product_pnl"]
+    assert exported(gold_layer.snapshot()) == exported(gold_layer.snapshot()) == (5, 9)
+    assert exported(damaged) == (1, 1)
+    assert exported(gold_layer.snapshot(), thresholds=reports.Thresholds(top=2)) == (2, 9)
+    assert len(list((tmp_path / SUPERSEDED).glob("top_products_profit-*"))) == 3
