@@ -1,30 +1,41 @@
-"""Stored tables that take new rows by key: the vendor dimension and the current stock."""
+"""Stored tables that take new rows by key: dimensions and the current stock."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskledger.operators.joins import lookup_join
 from caskledger.plans.silver import keyed_dimension
-from caskledger.storage.layer import Layer
+from caskledger.storage.layer import Draft, Layer
 
 VENDORS = "dim_vendor"
 STOCK = "current_stock"
 
 
-def insert_new_vendors(layer: Layer, vendors: DataFrame, source: str) -> None:
-    """Add the offered vendors that the dimension lacks, numbered on from its last key.
+def new_members(draft: Draft, dimension: str, key: str, offered: DataFrame) -> DataFrame:
+    """Those of the distinct ``offered`` rows that a dimension lacks, under keys never used before.
 
-    Existing rows are not rewritten, so their keys stay, and offering a source again adds nothing.
+    Existing rows are not rewritten, so their keys stay, and offering them again gives nothing.
     """
-    identity = ["vendor_number", "vendor_name"]
-    new, last_key = vendors.select(identity).distinct(), 0
+    if dimension in draft.tables:
+        stored = draft.read(dimension).select(offered.columns)
+        offered = lookup_join(offered, stored, offered.columns, "left_anti", nulls_match=True)
+    return keyed_dimension(offered, key, first=last_key(draft, dimension, key) + 1)
+
+
+def last_key(draft: Draft, table: str, key: str) -> int:
+    """The highest key that a table has ever held. It is noted, as its row may be deleted later."""
+    mark = f"last_{key}"
+    stored = draft.read(table).agg(F.max(key)).first()[0] if table in draft.tables else None
+    draft.marks[mark] = max(stored or 0, draft.marks.get(mark, 0))
+    return draft.marks[mark]
+
+
+def insert_new_vendors(layer: Layer, vendors: DataFrame, source: str) -> None:
+    """Add the offered vendors that the dimension lacks, noting the ``source`` that brought them."""
+    offered = vendors.select("vendor_number", "vendor_name").distinct()
     with layer.publish() as draft:
-        if VENDORS in draft.tables:
-            stored = draft.read(VENDORS)
-            new = lookup_join(new, stored.select(identity), identity, "left_anti", nulls_match=True)
-            last_key = stored.agg(F.max("vendor_key")).first()[0] or 0
-        keyed = keyed_dimension(new, "vendor_key", first=last_key + 1)
-        draft.create_or_append(VENDORS, keyed.withColumn("first_source", F.lit(source)))
+        new = new_members(draft, VENDORS, "vendor_key", offered)
+        draft.create_or_append(VENDORS, new.withColumn("first_source", F.lit(source)))
 
 
 def merge_stock_count(layer: Layer, counts: DataFrame, date_column: str) -> None:

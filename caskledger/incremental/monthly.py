@@ -7,6 +7,7 @@ from caskledger.functions.dates import month_of
 from caskledger.functions.money import money_total, tax_total, total
 from caskledger.incremental.loads import apply_once, merge_totals
 from caskledger.operators.joins import stack
+from caskledger.plans.silver import append_by_month
 from caskledger.storage.layer import Draft, Layer
 from caskledger.storage.scratch import materialize
 
@@ -17,13 +18,10 @@ _GRAIN = [MONTH, "store", "brand"]
 
 
 def store_by_month(layer: Layer, fact_sales: DataFrame) -> None:
-    """Publish ``fact_sales`` in one partition per month, and one for undated sales.
-
-    Sales arrive nearly in date order, so each task writes few months and no shuffle is needed.
-    """
+    """Publish ``fact_sales`` in one partition per month, and one for undated sales."""
     with layer.publish() as draft:
-        dated = fact_sales.withColumn(MONTH, month_of("sales_date"))
-        draft.replace("fact_sales", dated, partition_by=MONTH)
+        draft.drop("fact_sales")
+        append_by_month(draft, "fact_sales", fact_sales, "sales_date", MONTH)
 
 
 def partition_totals(by_month: DataFrame) -> DataFrame:

@@ -1,44 +1,113 @@
-"""Product profit and loss kept current from new loads alone.
+"""Product and brand profit and loss kept current from new lines alone.
 
-Unrounded totals per product are stored beside the result, so earlier loads are never read again
-and rounding does not build up. The result is derived from all totals each time, because a new
-vendor name also changes products that the load does not mention.
+Unrounded totals per product are stored beside the results, so earlier lines are never read again
+and rounding does not build up. Totals and results lie in buckets of brands. A change rewrites only
+the buckets that it has lines for, and those with a product of a vendor that gained a name.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caskledger.incremental.loads import apply_once, merge_totals
 from caskledger.operators.joins import stack
 from caskledger.plans import gold, silver
 from caskledger.schemas import PRODUCT
-from caskledger.session import side_by_side
 from caskledger.storage.layer import Draft, Layer
+from caskledger.storage.scratch import materialize_measured
 
+# The number of buckets is read when a layer is first written, and stays with it.
+BUCKETS_SETTING = "spark.caskledger.brandBuckets"
+DEFAULT_BUCKETS = 16
+TOTALS = "product_totals"
+
+_BUCKET = "brand_bucket"
+_VENDORS = "vendors"
 _MAXIMA = ("sales_vendor", "purchase_vendor", "last_received")
+_SOLD = ("sales_quantity", "sales_dollars", "sales_price", "excise_tax", "vendor_no")
+_BOUGHT = ("quantity", "dollars", "purchase_price", "vendor_number", "receiving_date")
 
 
 def apply_load(layer: Layer, load: str, retail_sales: DataFrame, purchases: DataFrame) -> bool:
-    """Merge one load of bronze rows into the layer's ``product_pnl``, unless it is already in."""
+    """Merge one load of bronze rows into the layer's profit and loss, unless it is already in."""
+    lines = bronze_lines(retail_sales, purchases)
+    return apply_once(layer, load, lambda draft: merge_lines(draft, lines))
+
+
+def bronze_lines(retail_sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Both feeds in the shape that ``merge_lines`` takes, with each read only once.
+
+    An invalid purchase line has no amounts, but still names its ``vendor``.
+    """
+    valid = silver.is_valid_line("quantity", "dollars")
+    vendor = F.struct("vendor_number", F.trim("vendor_name").alias("vendor_name")).alias("vendor")
+    amounts = (F.when(valid, F.col(name)).alias(name) for name in _BOUGHT)
+    return stack(
+        silver.valid_sales(retail_sales).select(*PRODUCT, *_SOLD),
+        silver.with_trimmed_description(purchases).select(*PRODUCT, *amounts, vendor),
+    )
+
+
+def silver_lines(sales: DataFrame, purchases: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Rows of the two facts and the vendor dimension in the shape that ``merge_lines`` takes."""
+    return stack(
+        sales.select(*PRODUCT, *_SOLD),
+        purchases.select(*PRODUCT, *_BOUGHT),
+        vendors.select(F.struct("vendor_number", "vendor_name").alias("vendor")),
+    )
+
+
+def merge_lines(draft: Draft, lines: DataFrame) -> None:
+    """Bring the draft's ``product_pnl`` and ``brand_pnl`` up to date, reading ``lines`` once."""
+    configured = int(draft.layer.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    buckets = draft.marks.setdefault("brand_buckets", configured)
+    sold, bought = gold.sales_totals(), gold.purchase_totals()
+    fresh = gold.totals_by(lines, [*PRODUCT, "vendor"], sold | bought)
+    traded = F.expr("sales_lines > 0 OR spend IS NOT NULL")
+    bucket = F.pmod(F.hash("brand"), F.lit(buckets))
+    fresh = fresh.withColumn(_BUCKET, F.when(traded, bucket))
+    fresh, seen = materialize_measured(fresh, at=F.collect_set(_BUCKET))
+
+    names, touched = fresh.dropna(subset="vendor").select("vendor.*").distinct(), set(seen["at"])
+    if _VENDORS in draft.tables:
+        names = names.subtract(draft.read(_VENDORS))
+    names = draft.create_or_append(_VENDORS, names)
+    additions = fresh.where(traded).drop("vendor")
+    stored = draft.read(TOTALS) if TOTALS in draft.tables else additions.limit(0)
+    merged = merge_totals(_within(stored, touched), additions, [*PRODUCT, _BUCKET], _MAXIMA)
+    _replace_buckets(draft, TOTALS, merged)
+    touched |= _buckets_supplied_by(names, _within(stored, set(range(buckets)) - touched))
+
+    totals = _within(draft.read(TOTALS), touched)
+    products = gold.pnl_from_totals(
+        totals.where("sales_lines > 0").select(*PRODUCT, *sold),
+        totals.select(*PRODUCT, *bought),
+        draft.read(_VENDORS),
+    )
+    products = _publish_buckets(draft, "product_pnl", products, bucket)
+    _publish_buckets(draft, "brand_pnl", gold.brand_pnl(_within(products, touched)), bucket)
+
+
+def _within(rows: DataFrame, buckets: set[int]) -> DataFrame:
+    return rows.where(F.col(_BUCKET).isin(sorted(buckets)))
 
-    def change(draft: Draft) -> None:
-        draft.replace("product_pnl", merge_lines(draft, retail_sales, purchases))
 
-    return apply_once(layer, load, change)
+def _buckets_supplied_by(vendors: DataFrame, totals: DataFrame) -> set[int]:
+    supplier = F.explode(F.array("purchase_vendor", "sales_vendor")).alias("vendor_number")
+    supplied = totals.select(_BUCKET, supplier).distinct().join(vendors, "vendor_number", "semi")
+    return {bucket for (bucket,) in supplied.select(_BUCKET).distinct().collect()}
 
 
-def merge_lines(draft: Draft, retail_sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add bronze rows to the draft's totals; returns profit and loss over everything so far."""
-    fresh = {
-        "sales_totals": gold.sales_by_product(silver.valid_sales(retail_sales)),
-        "purchase_totals": gold.purchases_by_product(silver.valid_purchases(purchases)),
-        "vendors": silver.vendors(purchases),
-    }
+def _replace_buckets(draft: Draft, table: str, rows: DataFrame) -> None:
+    balanced = rows.hint("rebalance", _BUCKET)
+    if table in draft.tables:
+        draft.replace_partitions(table, balanced)
+    else:
+        draft.replace(table, balanced, partition_by=_BUCKET)
 
-    def merge(name: str) -> DataFrame:
-        if name not in draft.tables:
-            return draft.replace(name, fresh[name])
-        if name == "vendors":
-            return draft.replace(name, stack(draft.read(name), fresh[name]).distinct())
-        return draft.replace(name, merge_totals(draft.read(name), fresh[name], PRODUCT, _MAXIMA))
 
-    return gold.pnl_from_totals(*side_by_side(draft.layer.spark, merge, fresh))
+def _publish_buckets(draft: Draft, name: str, rows: DataFrame, bucket: Column) -> DataFrame:
+    """Replace some buckets of a result, which is read as the view ``name``. Returns all buckets."""
+    table = f"{name}_buckets"
+    _replace_buckets(draft, table, rows.withColumn(_BUCKET, bucket))
+    draft.define_view(name, table, f"SELECT * EXCEPT ({_BUCKET}) FROM {{source}}")
+    return draft.read(table)

@@ -6,17 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskledger.functions.dates import THIRD_QUARTER_CLOSE
+from caskledger.functions.dates import THIRD_QUARTER_CLOSE, Period
 from caskledger.incremental import master_data, monthly
+from caskledger.incremental.warehouse import Warehouse
 from caskledger.plans.inputs import read_sales
 from caskledger.plans.queries import fact_sales
 from caskledger.plans.silver import vendors
 from caskledger.schemas import VENDOR_COLUMNS
 from caskledger.sources.tables import read_table
 from caskledger.storage.layer import Layer
+from caskledger.storage.scratch import scratch_dir
 
 # Purchases found the dimension, and offer their vendors again with every later refresh.
 VENDOR_SOURCES = (*VENDOR_COLUMNS, "purchases")
+OCTOBER = Period(date(2016, 10, 1), date(2016, 10, 31))
 
 
 def partitioned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +58,12 @@ def vendor_insert_ignore(
         offered = vendors(read_table(spark, data_dir, source), VENDOR_COLUMNS[source])
         master_data.insert_new_vendors(layer, offered, source)
     return layer.read(master_data.VENDORS)
+
+
+def withdraw_loads(spark: SparkSession, data_dir: str, days: Period = OCTOBER) -> DataFrame:
+    """Product profit and loss of a warehouse after the loads of some days are backed out of it."""
+    warehouse = Warehouse.at(spark, scratch_dir(spark, "warehouse"))
+    trade = {feed: read_table(spark, data_dir, feed) for feed in ("retail_sales", "purchases")}
+    warehouse.apply_load("everything so far", trade)
+    warehouse.withdraw(days)
+    return warehouse.gold.read("product_pnl")

@@ -7,18 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskledger.errors import SourceError
 from caskledger.functions.dates import TRADING_YEAR, Period
 from caskledger.functions.money import money_total
+from caskledger.incremental.warehouse import Warehouse
 from caskledger.operators.joins import stack
 from caskledger.plans import bronze, reports
 from caskledger.plans.gold import publish_gold
+from caskledger.plans.reports import USUAL, Thresholds
 from caskledger.plans.silver import publish_silver
 from caskledger.schemas import FEEDS
-from caskledger.sources import csv_folder
-from caskledger.sources.tables import LOADED_AT, read_table
-from caskledger.storage.files import Folder
+from caskledger.sources.tables import LOADED_AT
 from caskledger.storage.layer import Layer, Snapshot
+from caskledger.storage.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,9 @@ def transform(
     silver: Layer,
     gold: Layer,
     period: Period = TRADING_YEAR,
-    thresholds: reports.Thresholds = reports.USUAL,
+    thresholds: Thresholds = USUAL,
     load: str | None = None,
+    by_month: bool = False,
 ) -> None:
     """Publish silver, then gold. If gold fails, the new silver and the old gold both stay.
 
@@ -43,7 +44,7 @@ def transform(
     if load and stored.marks.get("built_from") == load and gold_lags:
         log.info("silver already holds this load; going on with gold")
     else:
-        publish_silver(feeds, silver, period, load=load)
+        publish_silver(feeds, silver, period, load=load, by_month=by_month)
     publish_gold(silver.snapshot(), gold, thresholds)
 
 
@@ -66,22 +67,25 @@ def revenue_by_table(silver: Snapshot, gold: Snapshot) -> DataFrame:
 
 @dataclass(frozen=True)
 class Refresh:
-    """A full refresh from the CSV in ``data_dir``, through a warehouse folder, to the reports."""
+    """A full refresh from the CSV in ``data_dir``, through a warehouse folder, to the reports.
+
+    Without ``thresholds``, transform applies the usual ones and report those that gold has.
+    """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: str | None
     warehouse_dir: str
     reports_dir: str
     period: Period = TRADING_YEAR
-    thresholds: reports.Thresholds = reports.USUAL
+    thresholds: Thresholds | None = None
     report_format: str = "parquet"
+    by_month: bool = False
 
-    def layer(self, name: str) -> Layer:
-        """``bronze``, ``silver`` or ``gold``."""
-        return Layer(self.spark, f"{self.warehouse_dir}/{name}")
+    def warehouse(self) -> Warehouse:
+        return Warehouse.at(self.spark, self.warehouse_dir, self.period, self.thresholds or USUAL)
 
-    def reports(self) -> Layer:
-        return Layer(self.spark, self.reports_dir)
+    def reports(self) -> OutputFolder:
+        return OutputFolder(self.spark, self.reports_dir)
 
     def run(self, step: str = "all") -> None:
         """Run one step or all three; a failure raises and so stops the later ones."""
@@ -94,29 +98,22 @@ class Refresh:
                 log.info("step %s finished", name)
 
     def ingest(self) -> None:
-        """Load bronze from whatever the data folder holds.
-
-        That is the stores' deliveries, as a ``csv_lines`` table or as numbered subfolders, of
-        which the faulty ones are refused; or else one set of files, which must all be sound.
-        """
-        folder, layer = Folder(self.spark, self.data_dir), self.layer("bronze")
-        if not folder.exists():
-            raise SourceError(f"data folder does not exist: {folder.path}")
-        if folder.exists("csv_lines.parquet"):
-            lines = read_table(self.spark, self.data_dir, "csv_lines")
-            bronze.ingest_deliveries(lines, layer, complete_only=True)
-        elif csv_folder.holds_deliveries(folder):
-            lines = csv_folder.read_deliveries(self.spark, self.data_dir)
-            bronze.ingest_deliveries(lines, layer, complete_only=True)
-        else:
-            bronze.ingest_folder(self.data_dir, layer)
+        bronze.ingest(self.data_dir, self.warehouse().bronze)
 
     def transform(self) -> None:
-        stored = self.layer("bronze").snapshot()
+        """Rebuild silver and gold; where bronze is built from named loads, have them catch up."""
+        layers = self.warehouse()
+        if layers.journal():
+            layers.catch_up()
+            return
+        stored = layers.bronze.snapshot()
         feeds = {feed: stored.read(feed) for feed in FEEDS}
-        silver, gold = self.layer("silver"), self.layer("gold")
-        load = f"bronze of {stored.marks.get(LOADED_AT)}, version {stored.version}, {self.period}"
-        transform(feeds, silver, gold, self.period, self.thresholds, load)
+        state = f"bronze of {stored.marks.get(LOADED_AT)}, version {stored.version}"
+        load = f"{state}, {self.period}, by month: {self.by_month}"
+        transform(
+            feeds, layers.silver, layers.gold, self.period, layers.thresholds, load, self.by_month
+        )
 
     def report(self) -> None:
-        reports.export(self.layer("gold").snapshot(), self.reports(), self.report_format)
+        gold = self.warehouse().gold.snapshot()
+        reports.export(gold, self.reports(), self.report_format, self.thresholds)
