@@ -1,13 +1,14 @@
 """Checks on single lines as they arrive: invoices against receipts, sales against cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caskledger.analytics.purchasing import list_costs
+from caskledger.functions.dates import month_of
 from caskledger.functions.money import EXACT
-from caskledger.operators.joins import stack
-from caskledger.plans.silver import valid_purchases, valid_sales
+from caskledger.operators.joins import join_many, stack
+from caskledger.plans.silver import append_by_month, valid_purchases, valid_sales
 from caskledger.schemas import ORDER, PRODUCT
 from caskledger.session import side_by_side
 from caskledger.storage.layer import Draft, Layer
@@ -18,6 +19,9 @@ from caskledger.streaming.runtime import start_publishing
 INVOICE_DAYS_EARLY = 10
 INVOICE_DAYS_LATE = 30
 
+_DAYS = {"receipts": "receiving_date", "invoices": "invoice_date"}
+_MONTH = "month"
+
 
 def match_receipts_to_invoices(
     purchases: DataFrame, invoice_purchases: DataFrame, layer: Layer, every: str | None = None
@@ -26,7 +30,8 @@ def match_receipts_to_invoices(
 
     Either side may be any amount late. A stream-stream join would hold both in its state for
     good, with a large order in one task. Here they are kept as the tables ``receipts`` and
-    ``invoices``, and a batch meets just the dates within its reach, in a join that Spark can split.
+    ``invoices``, by month. A batch reads just the months within reach of its dates, and an order
+    with very many invoices is cut into slices.
     """
     lines = (
         valid_purchases(purchases)
@@ -44,11 +49,15 @@ def match_receipts_to_invoices(
             "invoices": batch.where("invoice_date IS NOT NULL").select(bills.columns),
         }
         new_lines, new_bills = side_by_side(
-            layer.spark, lambda name: draft.create_or_append(name, arrived[name]), arrived
+            layer.spark,
+            lambda name: append_by_month(draft, name, arrived[name], _DAYS[name], _MONTH),
+            arrived,
         )
-        pairs = _pairs(new_lines, _invoices_for(new_lines, draft.read("invoices")))
+        due = _months_near(new_lines, "receiving_date", INVOICE_DAYS_EARLY, INVOICE_DAYS_LATE)
+        pairs = _pairs(new_lines, draft.read("invoices").where(due))
         if earlier_lines is not None:
-            pairs = stack(pairs, _pairs(_receipts_for(new_bills, earlier_lines), new_bills))
+            billed = _months_near(new_bills, "invoice_date", INVOICE_DAYS_LATE, INVOICE_DAYS_EARLY)
+            pairs = stack(pairs, _pairs(earlier_lines.where(billed), new_bills))
         draft.create_or_append("matches", pairs)
 
     return start_publishing(stack(lines, bills), layer, match, every)
@@ -85,21 +94,13 @@ def alert_below_cost(
 def _pairs(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
     delay = F.datediff("invoice_date", "receiving_date")
     in_time = delay.between(-INVOICE_DAYS_EARLY, INVOICE_DAYS_LATE)
-    return receipts.join(invoices, ORDER).where(in_time)
-
-
-def _invoices_for(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
-    days = receipts.select("receiving_date")
-    return _dated_near(invoices, "invoice_date", days, INVOICE_DAYS_EARLY, INVOICE_DAYS_LATE)
-
-
-def _receipts_for(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
-    days = invoices.select("invoice_date")
-    return _dated_near(receipts, "receiving_date", days, INVOICE_DAYS_LATE, INVOICE_DAYS_EARLY)
+    return join_many(receipts.drop(_MONTH), invoices.drop(_MONTH), ORDER, "inner").where(in_time)
 
 
-def _dated_near(rows: DataFrame, day: str, days: DataFrame, before: int, after: int) -> DataFrame:
-    """Narrow ``rows`` to a range around ``days``; the scan skips the row groups outside it."""
-    (other,) = days.columns
-    first, last = F.date_sub(F.min(other), before), F.date_add(F.max(other), after)
-    return rows.where(F.col(day).between(days.agg(first).scalar(), days.agg(last).scalar()))
+def _months_near(rows: DataFrame, day: str, before: int, after: int) -> Column:
+    """A filter for the monthly partitions that reach within some days of a ``day`` in ``rows``."""
+    near = F.sequence(F.date_sub(day, before), F.date_add(day, after))
+    days = rows.select(day).distinct().select(F.explode(near).alias(day))
+    # One row per calendar month; as text, since Python's dates do not cover all of Spark's.
+    months = days.select(month_of(day).cast("string")).distinct().collect()
+    return F.col(_MONTH).cast("string").isin([month for (month,) in months])

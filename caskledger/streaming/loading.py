@@ -1,34 +1,37 @@
 """Loading feeds as they arrive instead of refreshing them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caskledger.operators.counting import serial_blocks
-from caskledger.plans import bronze, silver
+from caskledger.plans import silver
 from caskledger.schemas import FEEDS
-from caskledger.sources.deliveries import FILE
 from caskledger.storage.layer import Draft, Layer
-from caskledger.storage.scratch import materialize
+from caskledger.streaming.admission import admit
 from caskledger.streaming.runtime import start_publishing
 
 
 def ingest_deliveries(
     csv_lines: DataFrame, layer: Layer, every: str | None = None
 ) -> StreamingQuery:
-    """Validate arriving deliveries and append their sound files to the six bronze tables.
+    """Validate arriving files and append the sound ones to the six bronze tables.
 
-    A delivery must land whole, within one batch. One whose outcome is on record is ignored when it
-    is sent again, so a repaired file has to come under a new delivery number.
+    A delivery's files may come in different batches. A file whose outcome is on record does not
+    load again, so a repaired one has to come under a new delivery number.
     """
+    return start_publishing(csv_lines, layer, partial(admit, complete_only=False), every)
 
-    def load(draft: Draft, batch: DataFrame) -> None:
-        # The text is only shuffled if a delivery has landed twice within this very batch.
-        if not serial_blocks(batch, FILE, "line_no").where("rows > numbers").isEmpty():
-            batch = materialize(batch.dropDuplicates([*FILE, "line_no"]))
-        bronze.append_deliveries(batch, draft)
 
-    return start_publishing(csv_lines, layer, load, every)
+def ingest_complete_deliveries(
+    csv_lines: DataFrame, layer: Layer, every: str | None = None
+) -> StreamingQuery:
+    """Append a delivery to bronze once all its six files have arrived and none has failed.
+
+    Profit is then never computed from a store's sales without its purchases.
+    """
+    return start_publishing(csv_lines, layer, partial(admit, complete_only=True), every)
 
 
 def load_sales(retail_sales: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:

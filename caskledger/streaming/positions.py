@@ -9,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caskledger.analytics.stock import movements, opening_stock
 from caskledger.functions.money import money_total, tax_total, total
-from caskledger.incremental.pnl import merge_lines
+from caskledger.incremental.pnl import bronze_lines, merge_lines
 from caskledger.operators.joins import stack
-from caskledger.plans.gold import brand_pnl
 from caskledger.plans.reports import DROP_BRANDS
 from caskledger.plans.silver import valid_purchases, valid_sales
-from caskledger.schemas import PRODUCT
 from caskledger.storage.layer import Draft, Layer
 from caskledger.streaming.runtime import start_publishing, upsert
 
@@ -83,17 +81,11 @@ def keep_drop_brands(
 ) -> StreamingQuery:
     """Keep ``drop_brands`` equal to the report over all rows so far; brands enter and leave it.
 
-    Each batch is merged into stored totals per product, so earlier lines are not read again.
+    Each batch is read once and merged into stored totals, of which it rewrites only its buckets.
     """
-    sold = ["sales_quantity", "sales_dollars", "sales_price", "excise_tax", "vendor_no"]
-    bought = ["quantity", "dollars", "purchase_price", "receiving_date"]
-    lines = stack(
-        retail_sales.select(*PRODUCT, *sold, F.lit(True).alias("is_sale")),
-        purchases.select(*PRODUCT, *bought, "vendor_number", "vendor_name"),
-    )
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        products = merge_lines(draft, batch.where("is_sale"), batch.where("is_sale IS NULL"))
-        draft.replace(DROP_BRANDS.name, DROP_BRANDS.run(brand_pnl(products)))
+        merge_lines(draft, batch)
+        draft.replace(DROP_BRANDS.name, DROP_BRANDS.run(draft.read("brand_pnl")))
 
-    return start_publishing(lines, layer, update, every)
+    return start_publishing(bronze_lines(retail_sales, purchases), layer, update, every)

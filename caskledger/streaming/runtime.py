@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caskledger.schemas import table_schema
 from caskledger.storage.layer import Draft, Layer
+from caskledger.storage.scratch import passing_scratch
 
 # Rows may be any amount late, so state is never evicted and has to live off the heap. These
 # settings apply unless the session has its own.
@@ -32,9 +33,17 @@ COMPACT_AFTER = 16
 _LAST_BATCH = "last_batch"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """A source table as a stream of the Parquet files that land in a folder."""
-    return spark.readStream.schema(table_schema(table)).parquet(landing_dir)
+def read_landing(
+    spark: SparkSession, landing_dir: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """A source table as a stream of the Parquet files that land in a folder.
+
+    With ``batch_bytes`` a backlog is worked off in batches of about that size instead of in one.
+    """
+    reader = spark.readStream.schema(table_schema(table))
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(landing_dir)
 
 
 def start_publishing(
@@ -53,7 +62,7 @@ def start_publishing(
             # The batch still has to be computed for Spark to save the state that it leads to.
             batch.write.format("noop").mode("append").save()
             return
-        with layer.publish() as draft:
+        with passing_scratch(layer.spark), layer.publish() as draft:
             change(draft, batch)
             draft.marks[_LAST_BATCH] = number
 
