@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskledger.analytics import costing, delisting, profit, purchasing, revenue, stock, summaries
-from caskledger.functions.dates import THIRD_QUARTER_CLOSE
+from caskledger.functions.dates import THIRD_QUARTER_CLOSE, TRADING_YEAR, Period
 from caskledger.plans import gold
 from caskledger.plans.inputs import read_purchases, read_sales
 from caskledger.plans.queries import brand_pnl, drop_products
@@ -99,25 +99,29 @@ def landed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return costing.landed_cost(read_purchases(spark, data_dir), invoices)
 
 
-def inventory_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_shrinkage(
+    spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR
+) -> DataFrame:
     """Stock that the books have and the closing count does not."""
-    return stock.inventory_shrinkage(*_trade(spark, data_dir), *_counts(spark, data_dir))
+    return stock.inventory_shrinkage(*_trade(spark, data_dir), *_counts(spark, data_dir), period)
 
 
-def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_turnover(
+    spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR
+) -> DataFrame:
     """Turnover and days of supply per store and brand."""
-    return stock.inventory_turnover(read_sales(spark, data_dir), *_counts(spark, data_dir))
+    return stock.inventory_turnover(read_sales(spark, data_dir), *_counts(spark, data_dir), period)
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR) -> DataFrame:
     """The runs of days without book stock."""
     opening = read_table(spark, data_dir, "beg_inventory")
-    return stock.stockout_spells(*_trade(spark, data_dir), opening)
+    return stock.stockout_spells(*_trade(spark, data_dir), opening, period)
 
 
-def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_points(spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR) -> DataFrame:
     """Safety stock and reorder point per inventory id."""
-    return stock.reorder_points(*_trade(spark, data_dir))
+    return stock.reorder_points(*_trade(spark, data_dir), period)
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +136,9 @@ def vendor_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.vendor_lead_times(read_purchases(spark, data_dir))
 
 
-def open_payables(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_payables(spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR) -> DataFrame:
     """Aged debts to vendors at each month end."""
-    return purchasing.open_payables(read_table(spark, data_dir, "invoice_purchases"))
+    return purchasing.open_payables(read_table(spark, data_dir, "invoice_purchases"), period)
 
 
 def list_cost_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,20 +157,22 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_bridge(read_sales(spark, data_dir))
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR) -> DataFrame:
     """Sales by city, quarter and classification with all subtotals."""
     opening = read_table(spark, data_dir, "beg_inventory")
-    return revenue.sales_cube(read_sales(spark, data_dir), opening)
+    return revenue.sales_cube(read_sales(spark, data_dir), opening, period)
 
 
-def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_calendar(spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR) -> DataFrame:
     """The date dimension with each day's sales."""
-    return revenue.sales_calendar(read_sales(spark, data_dir))
+    return revenue.sales_calendar(read_sales(spark, data_dir), period)
 
 
-def store_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_daily_trend(
+    spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR
+) -> DataFrame:
     """A gapless daily revenue series per store."""
-    return revenue.store_daily_trend(read_sales(spark, data_dir))
+    return revenue.store_daily_trend(read_sales(spark, data_dir), period)
 
 
 def excise_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,13 +28,16 @@ class Stream:
     job: Callable[..., StreamingQuery]
     arriving: tuple[str, ...]
     fixed: tuple[str, ...] = ()
+    fills_bronze: bool = False
 
-    def start(self, landing_dir: str, layer: Layer, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, landing_dir: str, layer: Layer, every: str | None, batch_bytes: int | None
+    ) -> StreamingQuery:
         """Start or resume the job on a folder of source tables into which new files land."""
         spark = layer.spark
         tables = {name: read_table(spark, landing_dir, name) for name in self.fixed}
         for name in self.arriving:
-            tables[name] = read_landing(spark, f"{landing_dir}/{name}.parquet", name)
+            tables[name] = read_landing(spark, f"{landing_dir}/{name}.parquet", name, batch_bytes)
         return self.job(**tables, layer=layer, every=every)
 
 
@@ -54,9 +57,11 @@ def _queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 QUERIES = _queries_in(plans, incremental, quality, analytics, models)
 
+_LINES = ("csv_lines",)
 _TRADE = ("retail_sales", "purchases")
 STREAMS = {
-    "delivery_ingest": Stream(loading.ingest_deliveries, ("csv_lines",)),
+    "delivery_ingest": Stream(loading.ingest_deliveries, _LINES, fills_bronze=True),
+    "complete_deliveries": Stream(loading.ingest_complete_deliveries, _LINES, fills_bronze=True),
     "sales_load": Stream(loading.load_sales, ("retail_sales",)),
     "dedup_purchases": Stream(loading.load_distinct_purchases, ("purchases",)),
     "daily_store_sales": Stream(positions.keep_daily_store_sales, ("retail_sales",)),

@@ -1,19 +1,24 @@
-"""The command line: the refresh by default, and ``query``, ``stream`` and ``list``."""
+"""The command line: the refresh by default, and commands for loads, queries and streams."""
 
 import argparse
+import inspect
 import logging
 import os
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from caskledger.catalog import QUERIES, STREAMS, purpose
+from caskledger.errors import LedgerError
 from caskledger.functions.dates import TRADING_YEAR, Period
-from caskledger.plans.reports import Thresholds
+from caskledger.plans.reports import USUAL, Thresholds
 from caskledger.plans.steps import STEPS, Refresh
 from caskledger.session import build_session
+from caskledger.sources.tables import read_load
 from caskledger.storage.layer import FORMATS, Layer
+from caskledger.storage.outputs import OutputFolder
 from caskledger.storage.scratch import release_scratch
 
 log = logging.getLogger(__name__)
@@ -25,6 +30,12 @@ _FOLDERS = {
     "reports": "written reports",
     "landing": "source tables into which new Parquet files land",
 }
+# Each threshold of the reports with its option and meaning.
+_THRESHOLDS = {
+    "top": ("--top", "length of the top lists"),
+    "product_units": ("--min-product-units", "units sold to be reported as a product"),
+    "brand_units": ("--min-brand-units", "units sold to be reported as a brand"),
+}
 
 
 def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
@@ -46,28 +57,32 @@ def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
                 help=f"folder of the {_FOLDERS[folder]}; also set by ${variable}",
             )
         if "reports" in folders:
-            options.add_argument(
-                "--report-format", choices=FORMATS, default="parquet", help="file format to write"
-            )
+            _add_report_options(options)
         return options
 
     refresh = command("refresh", "from CSV to reports (default)", "data", "warehouse", "reports")
     refresh.add_argument("--step", choices=[*STEPS, "all"], default="all", help="what to run")
-    for option, default, meaning in (
-        ("--year", TRADING_YEAR.first.year, "year of the date dimension"),
-        ("--top", Thresholds.top, "length of the top lists"),
-        ("--min-product-units", Thresholds.product_units, "units sold to be reported as a product"),
-        ("--min-brand-units", Thresholds.brand_units, "units sold to be reported as a brand"),
-    ):
-        refresh.add_argument(option, type=int, default=default, metavar="N", help=meaning)
+    refresh.add_argument("--by-month", action="store_true", help="partition the facts by month")
+
+    load = command("load", "apply one named load and write the reports", "warehouse", "reports")
+    load.add_argument("name", help="a load is applied once per name")
+    load.add_argument("--tables-dir", required=True, help="the source tables that the load brings")
+
+    withdraw = command("withdraw", "back loads out and write the reports", "warehouse", "reports")
+    for end in ("first", "last"):
+        withdraw.add_argument(end, type=date.fromisoformat, help=f"the {end} load_date to go")
 
     query = command("query", "write the results of queries", "warehouse", "reports")
     query.add_argument("names", nargs="+", choices=QUERIES, metavar="NAME", help="see `list`")
     query.add_argument("--tables-dir", help="source tables to read instead of the bronze layer")
+    query.add_argument(
+        "--cut-off", type=date.fromisoformat, help="the day that parts earlier from later rows"
+    )
 
     stream = command("stream", "start or resume a streaming job", "landing", "warehouse")
     stream.add_argument("name", choices=STREAMS, metavar="NAME", help="see `list`")
     stream.add_argument("--every", help="keep running, with a batch per interval like '5 minutes'")
+    stream.add_argument("--batch-bytes", type=int, metavar="N", help="input per table and batch")
 
     command("list", "name every query and streaming job")
 
@@ -77,9 +92,9 @@ def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command in a given session and return the exit status."""
-    action = {"refresh": _refresh, "query": _query, "stream": _stream}[options.command]
+    actions = dict(refresh=_refresh, load=_load, withdraw=_withdraw, query=_query, stream=_stream)
     try:
-        action(spark, options)
+        actions[options.command](spark, options)
     except Exception:
         log.exception("the %s failed", options.command)
         return 1
@@ -100,30 +115,77 @@ def main(argv: Sequence[str] | None = None) -> int:
             release_scratch()
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    refresh = Refresh(
+def _add_report_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--report-format", choices=FORMATS, default="parquet", help="file format to write"
+    )
+    number = {"type": int, "metavar": "N", "default": argparse.SUPPRESS}
+    options.add_argument("--year", help=f"trading year, else {TRADING_YEAR.first.year}", **number)
+    for field, (option, meaning) in _THRESHOLDS.items():
+        usual = getattr(USUAL, field)
+        options.add_argument(option, dest=field, help=f"{meaning}, else {usual}", **number)
+
+
+def _given_settings(options: argparse.Namespace) -> dict[type, object]:
+    """The period, thresholds and cut-off day that were asked for, by their type."""
+    given, settings = vars(options), {}
+    if "year" in given:
+        settings[Period] = Period.year(options.year)
+    if thresholds := {field: given[field] for field in _THRESHOLDS if field in given}:
+        settings[Thresholds] = Thresholds(**thresholds)
+    if given.get("cut_off"):
+        settings[date] = options.cut_off
+    return settings
+
+
+def _steps(spark: SparkSession, options: argparse.Namespace) -> Refresh:
+    settings = _given_settings(options)
+    return Refresh(
         spark,
-        options.data_dir,
+        vars(options).get("data_dir"),
         options.warehouse_dir,
         options.reports_dir,
-        Period.year(options.year),
-        Thresholds(options.min_product_units, options.min_brand_units, options.top),
+        settings.get(Period, TRADING_YEAR),
+        settings.get(Thresholds),
         options.report_format,
+        vars(options).get("by_month", False),
     )
-    refresh.run(options.step)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    _steps(spark, options).run(options.step)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    steps = _steps(spark, options)
+    steps.warehouse().apply_load(options.name, read_load(spark, options.tables_dir))
+    steps.report()
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    steps = _steps(spark, options)
+    steps.warehouse().withdraw(Period(options.first, options.last))
+    steps.report()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     tables_dir = options.tables_dir or f"{options.warehouse_dir}/bronze"
-    for name in options.names:
-        with Layer(spark, options.reports_dir).publish() as draft:
-            draft.replace(name, QUERIES[name](spark, tables_dir), file_format=options.report_format)
-        log.info("%s: %s", name, *draft.paths(name))
+    settings, folder = _given_settings(options), OutputFolder(spark, options.reports_dir)
+    taken = {name: inspect.get_annotations(QUERIES[name]) for name in options.names}
+    for kind, value in settings.items():
+        if not any(kind in parameters.values() for parameters in taken.values()):
+            raise LedgerError(f"none of these queries has any use for {value!r}")
+    for name, parameters in taken.items():
+        arguments = {key: settings[kind] for key, kind in parameters.items() if kind in settings}
+        folder.write(name, QUERIES[name](spark, tables_dir, **arguments), options.report_format)
+        log.info("%s: %s", name, folder.folder / name)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    layer = Layer(spark, f"{options.warehouse_dir}/streams/{options.name}")
-    STREAMS[options.name].start(options.landing_dir, layer, options.every).awaitTermination()
+    stream = STREAMS[options.name]
+    place = "bronze" if stream.fills_bronze else f"streams/{options.name}"
+    layer = Layer(spark, f"{options.warehouse_dir}/{place}")
+    stream.start(options.landing_dir, layer, options.every, options.batch_bytes).awaitTermination()
     log.info("%s is up to date in %s", options.name, layer.folder.path)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskledger.functions.dates import TRADING_YEAR, Period
 from caskledger.plans.inputs import read_purchases, read_sales
 from caskledger.quality import identity, reconciliation
 from caskledger.sources.tables import read_feeds, read_table
@@ -29,9 +30,9 @@ def pnl_distortions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_keys(spark: SparkSession, data_dir: str, period: Period = TRADING_YEAR) -> DataFrame:
     """Fact values that no dimension row carries."""
-    return reconciliation.orphan_keys(read_feeds(spark, data_dir))
+    return reconciliation.orphan_keys(read_feeds(spark, data_dir), period)
 
 
 def resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:

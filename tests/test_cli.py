@@ -13,8 +13,10 @@ import pytest
 from caskledger import cli
 from caskledger.catalog import QUERIES, STREAMS
 from caskledger.plans.reports import exported_rows
+from caskledger.schemas import FEEDS
 from caskledger.storage.layer import Layer
-from tests.support import arrow_table, values
+from caskledger.storage.outputs import OutputFolder
+from tests.support import arrow_table, file_lines, values, write_tables
 from tests.test_csv_folder import write_export
 
 SALES = """Brand,Description,Size,SalesQuantity,SalesDollars,ExciseTax,SalesDate
@@ -41,8 +43,16 @@ def run(spark, tmp_path):
     return run_step
 
 
+@pytest.fixture
+def command(spark, tmp_path, monkeypatch):
+    """Run a command line with every folder set by the environment."""
+    for name in ("data", "warehouse", "reports", "landing"):
+        monkeypatch.setenv(f"{name.upper()}_DIR", str(tmp_path / name))
+    return lambda *words: cli.run(spark, cli.parse_arguments(words))
+
+
 def reported(spark, tmp_path) -> list[tuple]:
-    rows = exported_rows(Layer(spark, str(tmp_path / "reports")).snapshot())
+    rows = exported_rows(OutputFolder(spark, str(tmp_path / "reports")))
     return values(rows, "report", "brand", "vendor_name", "gross_profit")
 
 
@@ -67,12 +77,14 @@ def test_steps_run_alone_equal_a_full_rerun_in_another_style(spark, tmp_path, ru
 
 
 def test_a_faulty_delivery_is_refused_whole(spark, tmp_path, run, caplog):
-    write_export(tmp_path / "data" / "11", retail_sales=SALES, purchases=PURCHASES)
+    old_style = PURCHASES.replace("\n", "\r")
+    write_export(tmp_path / "data" / "11", retail_sales=SALES, purchases=old_style)
     write_export(tmp_path / "data" / "12", retail_sales=SALES, purchases=PURCHASES + "x\n")
     write_export(tmp_path / "data" / "archive" / "13", retail_sales=SALES)
     assert run("all") == 0
     assert reported(spark, tmp_path) == EXPECTED
     assert "delivery 12 is refused: file purchases is failed" in caplog.text
+    assert "archive/13/SalesFINAL12312016.csv is named like no feed" in caplog.text
 
 
 def test_thresholds_reach_the_reports_and_queries_read_the_loaded_files(spark, tmp_path, run):
@@ -83,7 +95,7 @@ def test_thresholds_reach_the_reports_and_queries_read_the_loaded_files(spark, t
     assert cli.run(spark, cli.parse_arguments(query)) == 0
 
     assert reported(spark, tmp_path) == [row for row in EXPECTED if "Products" in row[0]]
-    written = Layer(spark, str(tmp_path / "reports"))
+    written = OutputFolder(spark, str(tmp_path / "reports"))
     assert values(written.read("vendor_pnl"), "vendor_name", "net_profit") == [
         ("Acme", -550),
         ("UNKNOWN", 1090),
@@ -94,6 +106,49 @@ def test_thresholds_reach_the_reports_and_queries_read_the_loaded_files(spark, t
     ]
 
 
+def test_the_report_step_applies_its_own_thresholds_to_monthly_facts(spark, tmp_path, run):
+    write_export(tmp_path / "data", retail_sales=SALES, purchases=PURCHASES)
+    assert run("all", "--by-month") == run("report", "--min-product-units=1000000") == 0
+    assert reported(spark, tmp_path) == [row for row in EXPECTED if "Brands" in row[0]]
+    silver = Layer(spark, str(tmp_path / "warehouse" / "silver")).snapshot()
+    assert [Path(path).name for path in silver.paths("fact_sales")] == ["sales_month=2016-03-01"]
+
+
+def test_a_query_takes_the_year_and_refuses_what_it_cannot_use(tmp_path, command):
+    tables = write_tables(tmp_path / "tables", retail_sales=[{"sales_date": "2017-05-01"}])
+    assert command("query", "store_daily_trend", "--tables-dir", tables, "--year=2017") == 0
+    assert pq.read_table(tmp_path / "reports" / "store_daily_trend").num_rows == 365
+    assert command("query", "store_pnl", "--tables-dir", tables, "--cut-off=2017-01-01") == 1
+
+
+def test_named_loads_build_a_lasting_warehouse(tmp_path, command):
+    def revenue() -> list[Decimal]:
+        report = pq.read_table(tmp_path / "reports" / "top_brands_profit")
+        return report["total_revenue"].to_pylist()
+
+    for day in ("2016-03-08", "2016-04-08", "2016-04-08"):
+        sale = {"load_date": day, "sales_quantity": 200}
+        tables = write_tables(tmp_path / day, retail_sales=[sale])
+        assert command("load", day, "--tables-dir", tables) == 0
+    assert command("--step=transform") == command("--step=report") == 0
+    assert revenue() == [20]
+    assert command("withdraw", "2016-03-01", "2016-03-31") == 0
+    assert revenue() == [10]
+
+
+def test_streamed_deliveries_reach_the_reports(spark, tmp_path, command):
+    landing = tmp_path / "landing" / "csv_lines.parquet"
+    landing.mkdir(parents=True)
+    texts = dict.fromkeys(FEEDS, "Brand") | {"retail_sales": SALES, "purchases": PURCHASES}
+    files = [file_lines(1, feed, *text.splitlines()) for feed, text in texts.items()]
+    for half in range(2):
+        pq.write_table(arrow_table("csv_lines", sum(files[half::2], [])), landing / f"{half}")
+    assert command("stream", "complete_deliveries", "--batch-bytes=1") == 0
+    assert Layer(spark, str(tmp_path / "warehouse" / "bronze")).version() == 2
+    assert command("--step=transform") == command("--step=report") == 0
+    assert reported(spark, tmp_path) == EXPECTED
+
+
 def test_a_stream_resumes_with_the_files_that_landed_since(spark, tmp_path):
     landing = tmp_path / "landing" / "retail_sales.parquet"
     landing.mkdir(parents=True)
