@@ -1,39 +1,60 @@
 """Repeatable stratified sampling without replacement."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caskledger.operators.running import leaders
-
-_MANTISSA_BITS = 53
+from caskledger.operators.joins import lookup_join
+from caskledger.storage.scratch import materialize
 
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows from each group, or all if it has fewer, each equally likely.
 
-    Every row waits an exponential time that is derived from its content, and the first to arrive
-    are drawn, so neither the order of the input nor a retried task changes the sample. Equal rows
-    are separate candidates. They are counted rather than shuffled, and only the ``size`` earliest
-    of their arrivals are generated: with n still waiting, the next comes n times as fast.
+    A group's rows are ordered by a hash bucket of their content and then by that content, and
+    ``size`` ranks are drawn from the seed. Counts per bucket tell which buckets hold these ranks,
+    and only their rows are shuffled. So neither the order of the input nor a retried task changes
+    the sample. Equal rows are separate candidates, but are counted rather than shuffled.
     """
-    # The hash skips nulls, so it has to be told in which columns they stand.
-    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    copies = F.col("_copies")
-
-    def wait_for(arrival: Column) -> Column:
-        draw = F.xxhash64("_content", arrival.cast("long"))
-        bits = F.shiftrightunsigned(draw, 64 - _MANTISSA_BITS)
-        return -F.log((bits + 1) / 2**_MANTISSA_BITS) / (copies - arrival + 1)
-
-    def earliest(candidates: DataFrame, time: Column) -> DataFrame:
-        return leaders(candidates.withColumn("_time", time), keys, ["_time", "_content"], size)
-
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    # Only rows whose first copy is among the earliest can have any copy drawn.
-    in_reach = earliest(counted.withColumn("_content", content), wait_for(F.lit(1)))
-    arrival = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size))))
-    so_far = F.sequence(F.lit(1), "_arrival")
-    arrived = F.aggregate(so_far, F.lit(0.0), lambda elapsed, number: elapsed + wait_for(number))
-    return earliest(in_reach.withColumn("_arrival", arrival), arrived).select(rows.columns)
+    total, groups = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
+    # With this many, about as many counters are shuffled as rows.
+    buckets = max(1, math.isqrt(size * total // max(groups, 1)))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)))
+    cell = [*keys, "_bucket"]
+
+    group_rows = F.sum("count").over(Window.partitionBy(*keys))
+    counts = bucketed.groupBy(cell).count().withColumn("_rows", group_rows)
+    in_order = Window.partitionBy(*keys).orderBy("_bucket")
+    ranks = _distinct_ranks(F.xxhash64(F.lit(seed), *keys), F.col("_rows"), size)
+    once_per_group = F.when(F.row_number().over(in_order) == 1, ranks)
+    drawn = counts.withColumn("_ranks", once_per_group)
+    drawn = drawn.withColumn("_ranks", F.first("_ranks").over(in_order))
+    wanted = materialize(_holding_ranks(drawn, in_order).select(*cell, "_ranks"))
+
+    candidates = lookup_join(bucketed, wanted, cell, "inner", nulls_match=True)
+    copies = candidates.groupBy(*rows.columns, "_bucket", "_ranks").count()
+    hit = _holding_ranks(copies, Window.partitionBy(cell).orderBy(rows.columns))
+    return hit.withColumn("_rank", F.explode("_ranks")).select(rows.columns)
+
+
+def _distinct_ranks(seed: Column, population: Column, size: int) -> Column:
+    """``size`` different numbers below ``population``, or all of them, by Floyd's algorithm."""
+
+    def draw(chosen: Column, highest: Column) -> Column:
+        rank = F.pmod(F.xxhash64(seed, highest), highest + 1)
+        taken = F.array_contains(chosen, rank)
+        return F.array_append(chosen, F.when(taken, highest).otherwise(rank))
+
+    highest = F.sequence(F.greatest(population - size, F.lit(0)), population - 1)
+    return F.aggregate(highest, F.array().cast("array<long>"), draw)
+
+
+def _holding_ranks(counted: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The rows whose ``count`` covers some of the ``_ranks``, now counted from the row's first."""
+    before = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    shifted = F.transform("_ranks", lambda rank: rank - F.col("_before"))
+    own = F.filter(shifted, lambda rank: rank.between(0, F.col("count") - 1))
+    placed = counted.withColumn("_before", F.zeroifnull(before))
+    return placed.withColumn("_ranks", own).where("size(_ranks) > 0")

@@ -9,10 +9,11 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from caskledger.operators import sampling
 from caskledger.operators.as_of import as_of_join
 from caskledger.operators.components import component_roots
 from caskledger.operators.counting import serial_blocks
-from caskledger.operators.joins import left_join_many, lookup_join
+from caskledger.operators.joins import join_many, lookup_join
 from caskledger.operators.keys import number_sorted, number_stored
 from caskledger.operators.running import group_sums, leaders, running_sums
 from caskledger.operators.sampling import sample_per_group
@@ -51,7 +52,7 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
     key = "CASE WHEN id < -5 THEN 0 ELSE nullif(id, 9) END AS key"
     left = spark.range(-8, 400, numPartitions=1).selectExpr(key, "id AS left_id")
-    pairs = values(left_join_many(left, skewed, ["key"]).withColumn("task", F.spark_partition_id()))
+    pairs = values(join_many(left, skewed, ["key"]).withColumn("task", F.spark_partition_id()))
     assert [pair[:-1] for pair in pairs] == values(left.join(skewed, "key", "left"))
     assert max(Counter(pair[-1] for pair in pairs).values()) < len(pairs) / 3
 
@@ -181,3 +182,16 @@ def test_every_row_and_every_copy_is_equally_likely_to_be_drawn(spark):
     assert values(sample_per_group(rows.orderBy(F.rand(4)), ["stratum"], 3, seed=1)) == drawn
     assert values(sample_per_group(rows, ["stratum"], 3, seed=2)) != drawn
     assert values(sample_per_group(rows, ["stratum"], 25, seed=1)) == values(rows)
+
+
+def test_a_sample_shuffles_only_a_small_part_of_the_rows(spark, monkeypatch):
+    shuffled, holding_ranks = [], sampling._holding_ranks
+
+    def counted(rows, order):
+        shuffled.append(rows.count())
+        return holding_ranks(rows, order)
+
+    monkeypatch.setattr(sampling, "_holding_ranks", counted)
+    rows = spark.range(200_000).selectExpr("id % 4 AS stratum", "id")
+    assert sample_per_group(rows, ["stratum"], 25, seed=1).distinct().count() == 100
+    assert sum(shuffled) < 10_000
