@@ -18,12 +18,12 @@ def stranded_stock(
 
     Gold charges that stock to the year in which it was bought. ``profit_with_stock`` credits it
     back at its average cost; where that is positive, the product was overbought, not unprofitable.
-    Of several counts of one id the greatest stands, and ``purchases`` are valid lines.
+    Of several counts of one id in one store the greatest stands, and ``purchases`` are valid lines.
     """
     shelves = (
         with_trimmed_description(end_inventory)
         .where("on_hand > 0")
-        .groupBy(*PRODUCT, "inventory_id")
+        .groupBy(*PRODUCT, "store", "inventory_id")
         .agg(F.max("on_hand").alias("on_hand"), F.max("price").alias("price"))
     )
     stock = shelves.groupBy(PRODUCT).agg(

@@ -15,7 +15,7 @@ FROM (
     FROM (SELECT DISTINCT brand, description, size, gross_profit FROM drop_products)
     LEFT JOIN product_purchase_totals USING (brand, description, size)
     LEFT JOIN (
-        SELECT brand, trim(description, ' ') AS description, size, inventory_id,
+        SELECT brand, trim(description, ' ') AS description, size, store, inventory_id,
             max(on_hand) AS on_hand, max(price) AS price
         FROM end_inventory
         WHERE on_hand > 0
