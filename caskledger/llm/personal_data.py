@@ -55,11 +55,12 @@ class Policy:
     The two occur together where they are at most ``context_terms`` terms apart. They must do so in
     ``min_documents`` documents, and the term must disclose over ``max_disclosure`` of the entity's
     information. In those documents every occurrence of the term goes, near the entity or not.
+    One document suffices by default, as a rare name beside an address identifies its owner.
     """
 
     max_disclosure: float = 0.9
     context_terms: int = 8
-    min_documents: int = 3
+    min_documents: int = 1
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -59,7 +59,14 @@ def test_revealing_terms_are_generalised_or_removed_and_nothing_else(spark, as_i
     rows = clinic() + odd_rows()
     safe = "The note on zor* and [REDACTED] went to [EMAIL] on day"
     expected = [(number, f"{safe} {prose(number, 30)} zor* again.") for number in range(3)]
-    assert_same_rows(sanitise(documents(spark, rows)).collect(), expected + rows[3:])
+    sanitised = sanitise(documents(spark, rows), Policy(min_documents=3))
+    assert_same_rows(sanitised.collect(), expected + rows[3:])
+
+
+def test_by_default_a_name_that_stands_nowhere_else_goes_with_its_address(spark):
+    usual = [(number, "Ask the desk at example or call") for number in range(1, 20)]
+    docs = documents(spark, [(0, "Ask Quuxley at q@shop.example or call"), *usual])
+    assert values(sanitise(docs)) == [(0, "Ask [REDACTED] at [EMAIL] or call"), *usual]
 
 
 def test_the_threshold_applies_to_the_share_of_information_disclosed(spark):
@@ -72,12 +79,12 @@ def test_the_threshold_applies_to_the_share_of_information_disclosed(spark):
 
 def test_offsets_are_code_points_and_overlapping_spans_are_replaced_as_one(spark):
     text = "🙂 x@10.0.0.1, 4111-1111-1111-1111 or +1 (555) 010-0199, not 4111111111111112"
-    docs = documents(spark, [(None, text), (None, text), (None, "clean")])
+    docs = documents(spark, [(None, text), (None, text), (None, "or not 4111111111111112")])
     spans = [(2, 12, "email"), (4, 12, "ip"), (14, 33, "card"), (37, 54, "phone")]
     found = [[span[:3] for span in row.spans] for row in find_personal_data(docs).collect()]
     assert sorted(found) == [[], spans, spans]
     replaced = "🙂 [EMAIL], [CARD] or [PHONE], not 4111111111111112"
-    assert values(sanitise(docs), "text") == [("clean",), (replaced,), (replaced,)]
+    assert values(sanitise(docs), "text") == [("or not 4111111111111112",), *[(replaced,)] * 2]
 
 
 def test_an_entity_in_every_document_has_nothing_to_disclose(spark):

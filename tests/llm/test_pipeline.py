@@ -10,6 +10,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LANGUAGES = ("en", "en", "en", "de", "fr", "es")
 ITEM = prose(5000, 40)
 JUNK, COPY, LEAK, PRIVATE = range(300, 330), 400, 401, 402
+LETTER = f"{prose(PRIVATE, 90)} Th er on an re he in ed."
 
 
 def write_corpus(spark, folder, texts: list[tuple]) -> str:
@@ -31,8 +32,8 @@ def stages(spark, tmp_path_factory) -> list:
     texts = [(seed, prose(seed, 40 + seed, LANGUAGES[seed % 6])) for seed in range(240)]
     texts += [(seed, junk(seed, 80)) for seed in JUNK] + odd_rows()
     texts += [(COPY, texts[4][1]), (LEAK, f"{prose(LEAK, 50)} {ITEM}")]
-    # The address is made up for the test.
-    texts.append((PRIVATE, f"{prose(PRIVATE, 90)} kim@mail.example"))
+    # The name and address are made up for the test.
+    texts.append((PRIVATE, f"{LETTER} Quuxley kim@mail.example"))
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts)
     clashing = "key row count score fingerprint words leaks spans new member rate copy a.b".split()
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -49,7 +50,7 @@ def test_each_filter_drops_what_it_is_for_and_no_clean_document(stages):
 
 
 def test_only_the_text_with_personal_data_changes(stages):
-    safe = f"{prose(PRIVATE, 90)} [EMAIL]"
+    safe = f"{LETTER} [REDACTED] [EMAIL]"
     changed = stages[4].exceptAll(stages[0])
     assert values(changed, "doc_id", "text", "n_chars") == [(PRIVATE, safe, len(safe))]
 
