@@ -15,7 +15,7 @@ from caskledger.llm.simhash import group_near_duplicates
 from caskledger.llm.stupid_backoff import score_documents
 from caskledger.llm.url_filter import ALLOW, BLOCK, judge_urls
 from caskledger.llm.voronoi_search import quantised, top_inner_products
-from caskledger.llm.warc_reader import read_archives
+from caskledger.llm.warc_reader import list_archives, read_archives
 from caskledger.llm.warc_writer import RECORD_ID_PREFIX, write_archives
 from caskledger.storage.scratch import scratch_dir
 
@@ -47,14 +47,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         number = F.regexp_extract(F.col("fields")[field], rf"^{RECORD_ID_PREFIX}(-?\d+)>", 1)
         return number.try_cast("long")
 
-    pages = read_corpus_table(spark, data_dir, "pages")
-    archives = write_archives(pages, scratch_dir(spark, "warc"))
+    folder = scratch_dir(spark, "warc")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     record_type = F.col("fields")["warc-type"]
     # A revisit has no payload of its own, and states the size and digest of the one it stands for.
     stated_bytes = F.regexp_extract("http_header", r"Content-Length: (\d+)", 1).cast("long")
     stated_digest = F.substring_index(F.col("fields")["warc-payload-digest"], ":", -1)
     revisit = record_type == "revisit"
-    return read_archives(archives).select(
+    return read_archives(list_archives(spark, folder)).select(
         page_in("warc-record-id").alias("page_id"),
         F.when(revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),

@@ -25,8 +25,12 @@ from caskledger.errors import LedgerError
 from caskledger.llm.rows import expand_rows
 from caskledger.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, read_record, successor
 from caskledger.operators.skew import shuffle_tasks
+from caskledger.storage.files import Folder
 from caskledger.storage.scratch import materialize
 
+MANIFEST = "manifest.parquet"
+MANIFEST_COLUMNS = "name string, length long"
+
 _CANDIDATE = {"path": pa.string(), **dict.fromkeys(("offset", "successor", "exit"), pa.int64())}
 _RECORD = {
     "path": pa.string(),
@@ -41,7 +45,14 @@ class BrokenArchive(LedgerError):
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``length`` of each ``.warc`` or ``.warc.gz`` file under a folder."""
+    """The ``path`` and ``length`` of a folder's archives.
+
+    These are the files in its manifest, or without one all ``.warc`` and ``.warc.gz`` files in it.
+    """
+    root = Folder(spark, folder)
+    if root.exists(MANIFEST):
+        listed = spark.read.schema(MANIFEST_COLUMNS).parquet(root / MANIFEST)
+        return listed.select(F.concat(F.lit(root / ""), "name").alias("path"), "length")
     files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     return files.format("binaryFile").load(folder).select("path", "length")
 

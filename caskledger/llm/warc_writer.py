@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caskledger.llm.rows import join_findings, row_key, unicode, utf8
 from caskledger.llm.warc_format import record_bytes
-from caskledger.llm.warc_reader import locate
+from caskledger.llm.warc_reader import MANIFEST, MANIFEST_COLUMNS, locate
 from caskledger.operators.joins import lookup_join
 from caskledger.storage.files import Folder
 from caskledger.storage.scratch import materialize
@@ -36,28 +36,29 @@ def write_archives(
     compressed: bool = True,
     min_revisit_bytes: int = 100,
     archive_bytes: int = 1 << 30,
-) -> DataFrame:
-    """Write a record per row of ``page_id``, ``url`` and ``html``; return the archives' ``path``s.
+) -> None:
+    """Add a record per row of ``page_id``, ``url`` and ``html`` to the archives in a folder.
 
     Of equal payloads of at least ``min_revisit_bytes``, the smallest id's is a response, and the
     others are revisits that refer to it. A null html is an empty payload and a null url is left
     out. Repeated rows give repeated records, and a page without an id is always a response.
 
     Each task writes files of its own, of about ``archive_bytes`` at most, under fresh names. Only
-    those of tasks that succeeded are returned, so read them by that list and not by the folder.
+    those of successful tasks enter the folder's manifest, and only once the whole job has ended.
     """
     docs = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"), "url")
     records = join_findings(docs, _revisits(docs, min_revisit_bytes)).select(
         "key.doc_id", unicode("row.url").alias("url"), utf8("row.text").alias("html"), "original"
     )
+    root = Folder(pages.sparkSession, folder)
     write = partial(
         _write_files,
-        folder=Folder(pages.sparkSession, folder).path,
+        folder=root.path,
         date=datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         compressed=compressed,
         archive_bytes=archive_bytes,
     )
-    return materialize(records.mapInArrow(write, "path string, length long"))
+    records.mapInArrow(write, MANIFEST_COLUMNS).write.parquet(root / MANIFEST, mode="append")
 
 
 def _revisits(docs: DataFrame, min_bytes: int) -> DataFrame:
@@ -84,7 +85,7 @@ def _write_files(
                 length += archive.write(gzip.compress(record, 1, mtime=0) if compressed else record)
                 if length >= archive_bytes:
                     break
-        yield pa.record_batch({"path": [f"{folder}/{name}"], "length": [length]})
+        yield pa.record_batch({"name": [name], "length": [length]})
 
 
 def _record(page_id: int | None, url: str, html: bytes, original: int | None, date: str) -> bytes:

@@ -106,11 +106,14 @@ def test_files_of_a_lost_task_are_not_listed(spark, tmp_path, configure):
 
     pages = spark.range(300, numPartitions=1).toDF("page_id")
     pages = pages.withColumns({"url": url_after_one_failure("page_id"), "html": F.hex("page_id")})
-    archives = write_archives(pages, str(tmp_path), compressed=False, archive_bytes=20_000)
+    write_archives(pages, str(tmp_path), compressed=False, archive_bytes=20_000)
+    # What a task that was lost midway would leave behind.
+    (tmp_path / "orphan.warc").write_bytes(DECOYS[:-9])
+    archives = list_archives(spark, str(tmp_path))
     assert archives.count() > 3
     assert payloads_in(archives, 8000) == sorted(b"%X" % page_id for page_id in range(300))
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
-    archives = write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
-    assert values(read_archives(archives)) == []
+    write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
+    assert values(read_archives(list_archives(spark, str(tmp_path)))) == []
