@@ -188,14 +188,14 @@ def _suspect_tiles(docs: DataFrame, index: _Index, min_similarity: float) -> Dat
 
     texts = join_findings(docs, suspects, "inner")
     texts = texts.select("key", "offsets", _words("row.text").alias("words"))
-    offset = F.col("offset")
-    positions = F.sequence(offset, F.least(offset + 2 * stride - 1, F.size("words") - width))
-    return texts.withColumn("offset", F.explode("offsets")).select(
-        F.monotonically_increasing_id().alias("tile"),
-        "key",
-        "offset",
-        F.transform(positions, lambda at: _shingle(at, width)).alias("shingles"),
-    )
+
+    def tile(offset: Column) -> Column:
+        positions = F.sequence(offset, F.least(offset + 2 * stride - 1, F.size("words") - width))
+        hashes = F.transform(positions, lambda at: _shingle(at, width))
+        return F.struct(offset.alias("offset"), hashes.alias("shingles"))
+
+    tiles = texts.select("key", F.inline(F.transform("offsets", tile)))
+    return tiles.withColumn("tile", F.monotonically_increasing_id())
 
 
 def _windows(tiles: DataFrame, index: _Index, min_similarity: float) -> DataFrame:
