@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before kept, and the fol
 return the columns that they were given, and each turns no documents into no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from caskledger.llm.personal_data import sanitise
 from caskledger.llm.quality import ACCEPT_FROM, fit_quality
 from caskledger.llm.queries import language_mixture, read_corpus_table
 from caskledger.llm.simhash import drop_near_duplicates
+from caskledger.session import build_session
 from caskledger.storage.scratch import materialize
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("corpus_dir", help="new folder for the resulting Parquet files")
+    options = parser.parse_args()
+    with build_session() as spark:
+        run(spark, options.tables_dir).write.parquet(options.corpus_dir)
+
+
+if __name__ == "__main__":
+    main()
