@@ -51,19 +51,18 @@ def admit(draft: Draft, batch: DataFrame, complete_only: bool) -> None:
     lines = _once_each(stack(batch, draft.read(WAITING)) if WAITING in draft.tables else batch)
     content = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("content")
     headers = deliveries.file_headers(lines, content)
-    settled = draft.read(OUTCOMES).where("settled") if OUTCOMES in draft.tables else None
-    if settled is not None:
-        _report_late_lines(draft, lines, headers.table, settled)
-        headers = headers.changed(lambda files: materialize(files.join(settled, FILE, "anti")))
+    if OUTCOMES in draft.tables:
+        _report_late_lines(draft, lines, headers.table)
+        headers = headers.changed(lambda files: materialize(_unsettled(files, draft)))
 
     bad = materialize(deliveries.bad_records(lines, headers))
-    judged = _outcomes(headers.table, bad, complete_only)
-    judged = materialize(judged if settled is None else judged.join(settled, FILE, "anti"))
+    judged = materialize(_unsettled(_outcomes(headers.table, bad, complete_only), draft))
     files = replace(headers, table=judged)
 
     def store(table: str) -> None:
         if table == OUTCOMES:
-            draft.replace(table, judged if settled is None else stack(settled, judged))
+            others = [draft.read(table).join(judged, FILE, "anti")] if table in draft.tables else []
+            draft.replace(table, stack(judged, *others))
             log_outcomes(judged.where("settled") if complete_only else judged, complete_only)
         elif table == QUARANTINE:
             new = bad.join(draft.read(table), _LINE, "anti") if table in draft.tables else bad
@@ -81,6 +80,12 @@ def admit(draft: Draft, batch: DataFrame, complete_only: bool) -> None:
     side_by_side(draft.layer.spark, store, tables)
 
 
+def _unsettled(files: DataFrame, draft: Draft) -> DataFrame:
+    if OUTCOMES not in draft.tables:
+        return files
+    return files.join(draft.read(OUTCOMES).where("settled"), FILE, "anti")
+
+
 def _once_each(lines: DataFrame) -> DataFrame:
     """Lines stored by feed. They are only shuffled if some of them have landed twice."""
     stored = deliveries.store_by_feed(lines, (*FEEDS,))
@@ -99,10 +104,8 @@ def _outcomes(headers: DataFrame, bad: DataFrame, complete_only: bool) -> DataFr
     return judged.withColumn("settled", arrived).join(contents, FILE, "left")
 
 
-def _report_late_lines(
-    draft: Draft, lines: DataFrame, headers: DataFrame, settled: DataFrame
-) -> None:
-    before = settled.select(*FILE, F.col("content").alias("before"))
+def _report_late_lines(draft: Draft, lines: DataFrame, headers: DataFrame) -> None:
+    before = draft.read(OUTCOMES).where("settled").select(*FILE, F.col("content").alias("before"))
     differing = headers.join(before, FILE).where("content != before").select(FILE)
     differing, seen = materialize_measured(differing, files=F.count("*"))
     if seen["files"]:
