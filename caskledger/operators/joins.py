@@ -12,6 +12,7 @@ from caskledger.storage.scratch import materialize
 
 # About how many right rows a left row meets within one task.
 _SLICE_ROWS = 250
+_SAMPLED_PER_SLICE = 8
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS_SETTING = "spark.caskledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -63,11 +64,13 @@ def join_many(
 
     Spark splits only the left side of an outer join, and only by the bytes that go in, not by the
     pairs that come out. So a key's right rows are cut into slices if they are many, and each left
-    row is sent to every slice of its key.
+    row is sent to every slice of its key. A sample tells which keys those are; it changes the plan,
+    never the result.
     """
     right = right.dropna(subset=list(keys))
-    slices = F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices")
-    crowded = right.groupBy(*keys).agg(slices).where("_slices > 1")
+    share = min(1.0, _SAMPLED_PER_SLICE / _SLICE_ROWS)
+    slices = F.ceil(F.count("*") / (share * _SLICE_ROWS)).alias("_slices")
+    crowded = right.sample(share, seed=0).groupBy(*keys).agg(slices).where("_slices > 1")
     if crowded.isEmpty():
         return left.join(right, list(keys), how)
 
