@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskledger.llm.rows import join_findings, row_key, unicode, with_fields
+from caskledger.llm.rows import join_findings, row_key, store_findings, unicode, with_fields
 from caskledger.llm.simhash import hamming_ball
 from caskledger.operators.joins import broadcast_if_few, lookup_join
 from caskledger.operators.skew import shuffle_tasks
@@ -71,7 +71,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
     leak = F.struct("similarity", "item_id", "first_word", words)
     best = F.max_by(leak, F.struct("similarity", -F.col("first_word"))).alias("leak")
     leaks = F.sort_array(F.collect_list("leak"), asc=False).alias("leaks")
-    return materialize(matches.groupBy("key", "item").agg(best).groupBy("key").agg(leaks))
+    per_document = matches.groupBy("key", "item").agg(best).groupBy("key").agg(leaks)
+    return store_findings(per_document, F.size("leaks"))
 
 
 @dataclass(frozen=True)
@@ -184,9 +185,9 @@ def _suspect_tiles(docs: DataFrame, index: _Index, min_similarity: float) -> Dat
     fewest = math.floor(min_similarity * index.sizes[0])
     dense = touched.where("offset >= 0").groupBy("key", "offset").count()
     dense = dense.where(F.col("count") >= fewest)
-    suspects = materialize(dense.groupBy("key").agg(F.collect_list("offset").alias("offsets")))
+    suspects = dense.groupBy("key").agg(F.collect_list("offset").alias("offsets"))
 
-    texts = join_findings(docs, suspects, "inner")
+    texts = join_findings(docs, store_findings(suspects, F.size("offsets")), "inner")
     texts = texts.select("key", "offsets", _words("row.text").alias("words"))
 
     def tile(offset: Column) -> Column:

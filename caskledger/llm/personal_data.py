@@ -26,6 +26,7 @@ from caskledger.llm.rows import (
     join_findings,
     per_row,
     row_key,
+    store_findings,
     unicode,
     with_fields,
 )
@@ -100,7 +101,7 @@ def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
     direct = direct.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     spans = F.array_sort(F.collect_set(F.struct("start", "end", "kind", "replacement")))
     both = direct.unionByName(_term_spans(mentions, revealing))
-    return materialize(both.groupBy("key").agg(spans.alias("spans")))
+    return store_findings(both.groupBy("key").agg(spans.alias("spans")), F.size("spans"))
 
 
 def _mentions(key: dict, text: str, reach: int) -> Iterator[tuple]:
@@ -132,7 +133,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, min_documents: int) -> D
 
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
     forms = texts.select("text").mapInArrow(_count_forms, "form string, documents long")
-    forms = forms.join(together.select("form").distinct(), "form", "semi")
+    forms = forms.join(store_findings(together.select("form").distinct(), F.lit(1)), "form", "semi")
     forms = forms.groupBy("form").agg(F.sum("documents").alias("with_form"))
 
     content = F.log(F.lit(texts.count()) / F.col("with_entity"))

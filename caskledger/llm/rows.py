@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from caskledger.operators.joins import broadcast_if_few
+from caskledger.storage.scratch import materialize_measured
+
 KEY = pa.struct([("doc_id", pa.int64()), ("content", pa.int64())])
 
 _ROWS_PER_BATCH = 1000
+# A key with one finding takes as much room as this many narrow rows.
+_ENTRY_WIDTH = 4
 
 
 def row_key() -> Column:
@@ -20,6 +25,12 @@ def row_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), content.alias("content")).alias("key")
 
 
+def store_findings(findings: DataFrame, entries: Column) -> DataFrame:
+    """Store findings, to be broadcast if their ``entries`` are few, so that texts need not move."""
+    stored, seen = materialize_measured(findings, entries=F.sum(entries))
+    return broadcast_if_few(stored, _ENTRY_WIDTH * (seen["entries"] or 0))
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each document as a struct ``row``, so that no names clash, beside its ``key``'s findings."""
     return docs.select(row_key(), F.struct("*").alias("row")).join(findings, "key", how)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from caskledger.llm.rows import join_findings, per_row, row_key, utf8
+from caskledger.llm.rows import join_findings, per_row, row_key, store_findings, utf8
 from caskledger.operators.components import component_roots
 from caskledger.operators.joins import lookup_join
 from caskledger.operators.skew import shuffle_tasks
@@ -38,10 +38,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep one row of each component, that with the smallest id, even if the row itself repeats."""
-    leaders = _grouped(docs, shingle_words, radius).where("key = leader")
-    kept = join_findings(docs, counted := materialize(leaders.groupBy("key").count()), "inner")
-    if not counted.where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["key"])
+    keys = _grouped(docs, shingle_words, radius).groupBy("key", F.expr("key = leader AS leads"))
+    surplus = store_findings(keys.count().where("NOT leads OR count > 1"), F.lit(1))
+    kept = join_findings(docs, surplus, "anti")
+    if not (repeated := surplus.where("leads")).isEmpty():
+        kept = kept.union(join_findings(docs, repeated, "semi").dropDuplicates(["key"]))
     return kept.select("row.*")
 
 
