@@ -38,6 +38,7 @@ FEATURES = (
 
 # Grid steps per feature. At most 4 ** 8 = 65,536 cells are collected, whatever the corpus.
 _STEPS = 4
+_UNITS = 1 << 20
 _RIDGE = 1e-5
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 _PROSE = (string.ascii_letters + string.digits + string.whitespace + ".,'-").encode()
@@ -112,8 +113,10 @@ def _cells(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray,
     axes = [F.col("features")[axis] for axis in range(len(FEATURES))]
     steps = [F.least(F.floor(value * _STEPS), F.lit(_STEPS - 1)) for value in axes]
     cell = sum(step * _STEPS**axis for axis, step in enumerate(steps))
+    # Whole numbers add up alike in any order, so the model does not depend on the partitioning.
+    means = (F.sum(F.floor(value * _UNITS)) / F.count("*") / _UNITS for value in axes)
     cells = marked.groupBy(cell.alias("cell")).agg(
-        F.array(*map(F.avg, axes)).alias("centre"),
+        F.array(*means).alias("centre"),
         F.count("*").alias("documents"),
         F.count("trusted").alias("trusted"),
     )
