@@ -63,15 +63,23 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_suffixes: int = 40
     """
     if window < _HASHED_BYTES:
         raise ValueError(f"window must be at least {_HASHED_BYTES} bytes")
+    spans = _repeated_spans(docs.select(row_key(), utf8().alias("text")), window, bucket_suffixes)
+    covered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+    found = join_findings(docs, materialize_lean(covered))
+    affected = F.when(F.col("covered").isNotNull(), utf8("row.text"))
+    return with_fields(
+        found.withColumn("cut", per_row(_cut_out, _CUT, affected, F.col("covered"))),
+        removed=F.coalesce("cut.removed", F.array()),
+        kept=F.coalesce("cut.kept", utf8("row.text")),
+    )
+
+
+def _repeated_spans(texts: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+    """Rows of ``key``, ``start`` and ``end`` that together cover just the repeated windows."""
     lead = max(_HASHED_BYTES, window // 6)
-    texts = docs.select(row_key(), utf8().alias("text"))
     choose = partial(_chosen_suffixes, window=window, lead=lead)
     chosen = materialize(expand_rows(texts, choose, {"key": KEY, **_PLACE, "lead": pa.int64()}))
-    common = chosen.groupBy("lead").count().where("count > 1")
-    unsettled = lookup_join(chosen, common, ["lead"], "semi").groupBy("key")
-    places = F.collect_set(F.struct(*_PLACE))
-    is_repeated_row = (F.count("*") > F.size(places)).alias("repeated_row")
-    unsettled = materialize_lean(unsettled.agg(places.alias("places"), is_repeated_row))
+    unsettled = materialize_lean(_with_common_lead(chosen))
 
     count, rows_repeat = unsettled.agg(F.sum(F.size("places")), F.max("repeated_row")).first()
     texts = texts.dropDuplicates(["key"]) if rows_repeat else texts
@@ -81,20 +89,23 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_suffixes: int = 40
     mirrored = forwards.where("ahead IS NOT NULL").select(*_SUFFIX)
     backwards = _sort_and_compare(mirrored, mirrored.count() / bucket_suffixes, window, lead)
 
-    spans = stack(
+    return stack(
         chosen.where("lead IS NULL"),
         unsettled.where("repeated_row").select("key", F.inline("places")),
         forwards.where("start IS NOT NULL"),
         backwards.where("start IS NOT NULL").selectExpr("key", "-end AS start", "-start AS end"),
         _compare_whole(backwards.where("ahead IS NOT NULL").select(*_SUFFIX), window),
     )
-    covered = F.array_sort(F.collect_set(F.struct("start", "end"))).alias("covered")
-    found = join_findings(docs, materialize_lean(spans.groupBy("key").agg(covered)))
-    affected = F.when(F.col("covered").isNotNull(), utf8("row.text"))
-    return with_fields(
-        found.withColumn("cut", per_row(_cut_out, _CUT, affected, F.col("covered"))),
-        removed=F.coalesce("cut.removed", F.array()),
-        kept=F.coalesce("cut.kept", utf8("row.text")),
+
+
+def _with_common_lead(chosen: DataFrame) -> DataFrame:
+    """Per text: the ``places`` of its suffixes that begin like another, and if its row repeats."""
+    common = chosen.groupBy("lead").count().where("count > 1")
+    places = F.collect_set(F.struct(*_PLACE))
+    return (
+        lookup_join(chosen, common, ["lead"], "semi")
+        .groupBy("key")
+        .agg(places.alias("places"), (F.count("*") > F.size(places)).alias("repeated_row"))
     )
 
 

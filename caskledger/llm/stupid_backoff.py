@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,8 +147,8 @@ def _look_up(exploded: DataFrame, table: DataFrame) -> DataFrame:
         at = np.searchsorted(known, asked)
         counts = np.append(unpack_counts(shard["counts"]), 0)[at]
         counts[np.append(known, np.uint64(0))[at] != asked] = 0
-        sizes = [len(run) // asked.itemsize for run in runs["hashes"].to_numpy()]
-        found = pack_counts(counts, np.cumsum([0, *sizes]))
+        sizes = pc.binary_length(runs["hashes"]).to_numpy() // asked.itemsize
+        found = pack_counts(counts, np.append(0, np.cumsum(sizes)))
         return runs.select(["block", "shard"]).append_column("counts", found)
 
     paired = exploded.groupBy("shard").cogroup(table.groupBy("shard"))

@@ -8,7 +8,6 @@ return the columns that they were given, and each turns no documents into no doc
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caskledger.llm.decontamination import drop_leaks
 from caskledger.llm.personal_data import sanitise

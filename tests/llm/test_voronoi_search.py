@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from caskledger.llm import voronoi_search
 from caskledger.llm.voronoi_search import Layout, quantised, top_inner_products
