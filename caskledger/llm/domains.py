@@ -1,11 +1,11 @@
 """A classifier that gives each text a share in every domain, learned from a labelled table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskledger.llm.fitting import descend, softmax
@@ -13,7 +13,6 @@ from caskledger.llm.rows import matrix, per_row, uniform, utf8
 
 _BUCKETS = 512
 _RIDGE = 1e-4
-_MEMBERSHIP = pa.struct([("tokens", pa.int64()), ("posteriors", pa.list_(pa.float64()))])
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,14 +23,10 @@ class DomainClassifier:
     weights: np.ndarray
     bias: np.ndarray
 
-    def membership(self, text: str = "text") -> Column:
-        """A whole text's ``tokens`` (words) and its ``posteriors`` in the order of ``domains``."""
-        weights, bias = self.weights, self.bias
-
-        def classify(content: bytes) -> tuple:
-            return len(content.split()), softmax(_profile(content) @ weights + bias)
-
-        return per_row(classify, _MEMBERSHIP, utf8(text))
+    def posteriors(self, texts: Sequence[bytes]) -> np.ndarray:
+        """A row per whole UTF-8 text with its share in each of the ``domains``."""
+        margins = [_profile(text) @ self.weights + self.bias for text in texts]
+        return softmax(np.reshape(margins, (-1, len(self.domains))))
 
 
 def fit_domains(

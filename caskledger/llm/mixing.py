@@ -15,11 +15,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskledger.llm.domains import DomainClassifier
-from caskledger.llm.rows import matrix, uniform, with_fields
+from caskledger.llm.rows import matrix, uniform, utf8, with_fields
 from caskledger.storage.scratch import materialize
 
 
@@ -60,23 +60,16 @@ class Mixture:
         ``copies`` is the rate rounded up or down by a hash of the id, the text and the seed, so
         repeated rows get equally many. A null or blank text has no tokens and rate 0.
         """
-        descent, domains = self.descent, list(self.classifier.domains)
-
-        @F.arrow_udf("double")
-        def fitted(posteriors: pa.Array) -> pa.Array:
-            return pa.array(descent.rates(matrix(posteriors, len(domains))))
-
-        rows = docs.select(F.struct("*").alias("row"), self.classifier.membership().alias("member"))
-        tokens, posteriors = F.col("member.tokens"), F.col("member.posteriors")
-        rated = rows.withColumn("rate", F.when(tokens > 0, fitted(posteriors)).otherwise(0.0))
+        rated = _rated(self.classifier, self.descent).alias("rated")
+        rate, posteriors = F.col("rated.rate"), F.col("rated.posteriors")
         likeliest = F.array_position(posteriors, F.array_max(posteriors)).cast("int")
         return with_fields(
-            rated,
-            tokens=tokens,
+            docs.select(F.struct("*").alias("row"), rated),
+            tokens=F.col("rated.tokens"),
             posteriors=posteriors,
-            domain=F.element_at(F.lit(domains), likeliest),
-            rate=F.col("rate"),
-            copies=F.floor(F.col("rate") + uniform(F.lit(seed), "row.doc_id", "row.text")),
+            domain=F.element_at(F.lit(list(self.classifier.domains)), likeliest),
+            rate=rate,
+            copies=F.floor(rate + uniform(F.lit(seed), "row.doc_id", "row.text")),
         )
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -103,8 +96,9 @@ def fit_mixture(
     wanted = np.array([weights.get(domain, 0.0) for domain in classifier.domains], float)
     if (wanted < 0).any() or not wanted.any() or weights.keys() - set(classifier.domains):
         raise ValueError("weights must name known domains and be non-negative, not all zero")
-    members = materialize(docs.select(classifier.membership().alias("member")).select("member.*"))
-    available = _expected_tokens(members, Descent(np.ones(len(wanted)), 1.0, 1.0))
+    each_once = Descent(np.ones(len(wanted)), first_rate=1.0, max_rate=1.0)
+    members = materialize(docs.select(_rated(classifier, each_once).alias("of")).select("of.*"))
+    available = _expected_tokens(members, each_once)
 
     total = available.sum() if total_tokens is None else total_tokens
     wanted *= available > 0
@@ -121,6 +115,20 @@ def fit_mixture(
     return Mixture(classifier, descent, *by_domain)
 
 
+def _rated(classifier: DomainClassifier, descent: Descent) -> Column:
+    """The ``tokens``, which are its words, the ``posteriors`` and the ``rate`` of ``text``."""
+
+    @F.arrow_udf("struct<tokens: long, posteriors: array<double>, rate: double>")
+    def rate(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        tokens = np.array([len(text.split()) for text in texts], np.int64)
+        posteriors = classifier.posteriors(texts)
+        fields = tokens, list(posteriors), descent.rates(posteriors) * (tokens > 0)
+        return pa.StructArray.from_arrays(fields, ["tokens", "posteriors", "rate"])
+
+    return rate(utf8())
+
+
 def _expected_tokens(members: DataFrame, descent: Descent) -> np.ndarray:
     """The tokens per domain that the current rates give, summed over all documents."""
     domains = len(descent.available)

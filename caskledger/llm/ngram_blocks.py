@@ -60,8 +60,9 @@ def encode(docs: DataFrame, block_bytes: int) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // block_bytes
-            _, firsts, sizes = np.unique(filled, return_index=True, return_counts=True)
+            lengths = pc.binary_length(batch["text"]).to_numpy()
+            starts_in = (np.cumsum(lengths) - lengths) // block_bytes
+            _, firsts, sizes = np.unique(starts_in, return_index=True, return_counts=True)
             yield from (_encoded(batch.slice(*rows)) for rows in zip(firsts, sizes))
 
     texts = docs.select(F.col("doc_id").cast("long"), unicode().alias("text"))

@@ -29,8 +29,15 @@ URL_RULES = [
 # The share of all tokens that each language should have in the mixed corpus.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.175, "fr": 0.175, "es": 0.15}
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table, and give the session small Arrow batches unless it has a size of its own.
+
+    Whole texts fill Spark's 64 MB, of which an executor holds several copies outside its heap.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "4m"))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -29,10 +29,9 @@ def domain_tokens(rows, times: str) -> np.ndarray:
     return sum(row[times] * row.tokens * np.array(row.posteriors) for row in rows)
 
 
-def test_unseen_texts_are_classified_and_mixed_ones_shared(spark, classifier):
+def test_unseen_texts_are_classified_and_mixed_ones_shared(classifier):
     texts = [prose(99, 40, name) for name in DOMAINS] + [f"{prose(98, 60)} {prose(97, 40, 'de')}"]
-    members = documents(spark, enumerate(texts)).select(classifier.membership()).collect()
-    *pure, mixed = (member.posteriors for (member,) in members)
+    *pure, mixed = classifier.posteriors([text.encode() for text in texts])
     assert np.diag(pure).min() > 0.95
     assert min(mixed[:2]) > 0.1 > mixed[2]
 
