@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 
 _JOURNAL = "journal"
 _FOLLOWED = "changes_followed"
+_SETTINGS = "settings"
 # The number in the journal of the load that brought a bronze row.
 _LOAD_NO = "load_no"
 
@@ -93,26 +94,36 @@ class Warehouse:
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Have silver, then gold, follow the changes to bronze that they have not yet."""
+        """Have silver, then gold, follow bronze's further changes and this run's settings."""
         bronze = self.bronze.snapshot()
         journal = bronze.marks.get(_JOURNAL, [])
-        if (followed := self.silver.snapshot().marks.get(_FOLLOWED, 0)) < len(journal):
-            with self.silver.publish() as draft:
-                for number, change in enumerate(journal[followed:], followed + 1):
-                    if "load" in change:
-                        _extend_silver(draft, bronze, number, change["rows"], self.period)
-                    else:
-                        days = Period(*map(date.fromisoformat, change["withdrawn"]))
-                        _withdraw_from_silver(draft, bronze, days)
-                draft.marks[_FOLLOWED] = len(journal)
-        if (followed := self.gold.snapshot().marks.get(_FOLLOWED, 0)) < len(journal):
-            with self.gold.publish() as draft:
-                if any("withdrawn" in change for change in journal[followed:]):
-                    # Maxima cannot be taken back, so the totals are summed from silver anew.
-                    draft.clear()
+
+        def update_silver(draft: Draft, followed: int) -> None:
+            for number, change in enumerate(journal[followed:], followed + 1):
+                if "load" in change:
+                    _extend_silver(draft, bronze, number, change["rows"])
+                else:
+                    _withdraw_from_silver(draft, bronze, change["withdrawn"])
+            if draft.marks.get(_SETTINGS) != str(self.period):
+                draft.replace("dim_date", silver.dim_date(draft.layer.spark, self.period))
+
+        def update_gold(draft: Draft, followed: int) -> None:
+            if any("withdrawn" in change for change in journal[followed:]):
+                # Maxima cannot be taken back, so the totals are summed from silver anew.
+                draft.clear()
+            if journal[followed:]:
                 _extend_gold(draft, self.silver.snapshot())
-                gold.define_reports(draft, self.thresholds)
-                draft.marks[_FOLLOWED] = len(journal)
+            gold.define_reports(draft, self.thresholds)
+
+        for layer, update, settings in (
+            (self.silver, update_silver, self.period),
+            (self.gold, update_gold, self.thresholds),
+        ):
+            current = {_FOLLOWED: len(journal), _SETTINGS: str(settings)}
+            if journal and not current.items() <= layer.snapshot().marks.items():
+                with layer.publish() as draft:
+                    update(draft, draft.marks.get(_FOLLOWED, 0))
+                    draft.marks |= current
 
     def contents(self, reports: OutputFolder) -> DataFrame:
         """Rows, amount and monthly partitions of every table and report, to sign a load off."""
@@ -160,11 +171,8 @@ def _append_load(draft: Draft, feeds: Mapping[str, DataFrame]) -> dict[str, int]
     return dict(zip(written, side_by_side(spark, append, written)))
 
 
-def _extend_silver(
-    draft: Draft, bronze: Snapshot, load_no: int, brought: Mapping[str, int], period: Period
-) -> None:
+def _extend_silver(draft: Draft, bronze: Snapshot, load_no: int, brought: dict[str, int]) -> None:
     """Add one load to the tables of the feeds that it ``brought`` rows for."""
-    spark = draft.layer.spark
 
     def arrived(feed: str) -> DataFrame:
         return bronze.read(feed).where(F.col(_LOAD_NO) == load_no)
@@ -179,15 +187,13 @@ def _extend_silver(
         elif table in _DIMENSIONS:
             key, feed, members = _DIMENSIONS[table]
             draft.create_or_append(table, new_members(draft, table, key, members(arrived(feed))))
-        elif table == "fact_inventory":
-            draft.replace(table, silver.fact_inventory(*map(bronze.read, _COUNTS)))
         else:
-            draft.replace(table, silver.dim_date(spark, period))
+            draft.replace(table, silver.fact_inventory(*map(bronze.read, _COUNTS)))
 
     sources = {table: [feed] for table, (_, feed, _) in (_FACTS | _DIMENSIONS).items()}
-    sources |= {"fact_inventory": _COUNTS, "dim_date": []}
+    sources["fact_inventory"] = _COUNTS
     changed = [t for t in sources if t not in draft.tables or any(map(brought.get, sources[t]))]
-    side_by_side(spark, extend, changed)
+    side_by_side(draft.layer.spark, extend, changed)
 
 
 def _delete_loaded(draft: Draft, tables: tuple[str, ...], days: Period) -> dict[str, int]:
@@ -199,13 +205,12 @@ def _delete_loaded(draft: Draft, tables: tuple[str, ...], days: Period) -> dict[
     return dict(zip(tables, side_by_side(draft.layer.spark, delete, tables)))
 
 
-def _withdraw_from_silver(draft: Draft, bronze: Snapshot, days: Period) -> None:
-    rows = _delete_loaded(draft, (*_FACTS,), days)
+def _withdraw_from_silver(draft: Draft, bronze: Snapshot, dates: list[str]) -> None:
+    rows = _delete_loaded(draft, (*_FACTS,), Period(*map(date.fromisoformat, dates)))
     last_key(draft, "dim_vendor", "vendor_key")
     known, named = draft.read("dim_vendor"), silver.vendors(bronze.read("purchases"))
     left = lookup_join(known, named, named.columns, "semi", nulls_match=True)
     rows["dim_vendor"] = known.count() - draft.replace("dim_vendor", left).count()
-    dates = [days.first.isoformat(), days.last.isoformat()]
     draft.marks.setdefault("withdrawals", []).append({"withdrawn": dates, "rows": rows})
 
 

@@ -132,6 +132,8 @@ def test_named_loads_build_a_lasting_warehouse(tmp_path, command):
         assert command("load", day, "--tables-dir", tables) == 0
     assert command("--step=transform") == command("--step=report") == 0
     assert revenue() == [20]
+    assert command("--step=transform", "--min-brand-units=401") == command("--step=report") == 0
+    assert revenue() == []
     assert command("withdraw", "2016-03-01", "2016-03-31") == 0
     assert revenue() == [10]
 
