@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskledger.errors import TableError
 from caskledger.operators.counting import serial_blocks
 from caskledger.operators.joins import stack
 from caskledger.plans.bronze import OUTCOMES, QUARANTINE, log_outcomes
@@ -29,6 +30,7 @@ LATE = "late_lines"
 WAITING = "waiting_lines"
 STATES = "delivery_states"
 
+_RULE = "admits_complete_only"
 _LINE = [*FILE, "line_no"]
 _STATES_SQL = """
     SELECT delivery_id,
@@ -46,8 +48,10 @@ def admit(draft: Draft, batch: DataFrame, complete_only: bool) -> None:
     With ``complete_only`` the lines of a delivery wait until it has all six files. It is then
     refused if one failed, and otherwise enters whole; ``delivery_states`` tells which.
     """
+    if draft.tables and draft.marks.get(_RULE) != complete_only:
+        raise TableError(f"layer '{draft.layer.name}' was filled by another kind of job")
     now = datetime.now(UTC)
-    draft.marks[LOADED_AT] = now.isoformat()
+    draft.marks |= {LOADED_AT: now.isoformat(), _RULE: complete_only}
     lines = _once_each(stack(batch, draft.read(WAITING)) if WAITING in draft.tables else batch)
     content = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("content")
     headers = deliveries.file_headers(lines, content)
