@@ -1,8 +1,8 @@
 """Dense surrogate keys without a global window."""
 
+import json
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +35,11 @@ def _placed(rows: DataFrame) -> DataFrame:
 
 
 def _numbered(placed: DataFrame, key: str, first: int) -> DataFrame:
-    # One row per task of the scan, which bounds both the collect and the broadcast.
-    counts = sorted(placed.groupBy("_partition").count().collect())
-    sizes = [size for _, size in counts]
-    ranges = pa.table(
-        {
-            "_partition": pa.array([partition for partition, _ in counts], pa.int32()),
-            "_size": pa.array(sizes, pa.int64()),
-            "_first": pa.array(list(accumulate(sizes, initial=first))[:-1], pa.int64()),
-        }
-    )
-    number = F.when(F.col("_position") < F.col("_size"), F.col("_first") + F.col("_position"))
+    # One row per task of the scan, which bounds both the collect and the list in the plan.
+    sizes = dict(placed.groupBy("_partition").count().collect())
+    in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1))
+    firsts = F.from_json(F.lit(json.dumps([*accumulate(in_order, initial=first)])), "array<long>")
+    number = F.get(firsts, "_partition") + F.col("_position")
+    within = number < F.get(firsts, F.col("_partition") + 1)
     moved = F.raise_error(F.lit(f"rows changed partitions while {key} was being assigned"))
-    known = F.broadcast(placed.sparkSession.createDataFrame(ranges))
-    return placed.join(known, "_partition", "left").select(
-        number.otherwise(moved).alias(key), *placed.columns[:-2]
-    )
+    return placed.select(F.when(within, number).otherwise(moved).alias(key), *placed.columns[:-2])
