@@ -40,6 +40,8 @@ _TERM = re.compile(r"\w+")
 _STEM_LENGTH = 3
 # A task passes its term counts on whenever it holds this many.
 _COUNTED_TERMS = 500_000
+# A longer term counts as several entries against the limit on broadcasts.
+_BYTES_PER_ENTRY = 64
 _PLACE = [("start", pa.int32()), ("end", pa.int32())]
 _MENTIONS = {
     "key": KEY,
@@ -133,7 +135,9 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, min_documents: int) -> D
 
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
     forms = texts.select("text").mapInArrow(_count_forms, "form string, documents long")
-    forms = forms.join(store_findings(together.select("form").distinct(), F.lit(1)), "form", "semi")
+    entries = F.ceil(F.octet_length("form") / _BYTES_PER_ENTRY)
+    wanted = store_findings(together.select("form").distinct(), entries)
+    forms = forms.join(wanted, "form", "semi")
     forms = forms.groupBy("form").agg(F.sum("documents").alias("with_form"))
 
     content = F.log(F.lit(texts.count()) / F.col("with_entity"))

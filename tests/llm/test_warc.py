@@ -99,7 +99,7 @@ def test_files_of_a_lost_task_are_not_listed(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
 
     @F.udf("string")
-    def url_after_one_failure(page_id: int) -> str:
+    def url_after_one_failure(page_id):
         if page_id == 250 and not TaskContext.get().attemptNumber():
             raise OSError("executor lost")
         return f"http://a.example/{page_id}"
