@@ -69,7 +69,7 @@ def read_archives(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
     splits = archives.select("path", "length", F.explode(starts).alias("start")).select(
         "path", "start", F.least(F.col("start") + split_bytes, "length").alias("end")
     )
-    candidates = materialize(expand_rows(_dealt_out(splits), _candidates, _CANDIDATE))
+    candidates = expand_rows(_dealt_out(splits), _candidates, _CANDIDATE)
     runs = _verified_runs(archives, candidates)
     return expand_rows(_dealt_out(runs), _records, _RECORD)
 
@@ -110,12 +110,22 @@ def _candidates(path: str, start: int, end: int) -> Iterator[tuple]:
         yield path, *link
 
 
+def _entries(candidates: DataFrame) -> DataFrame:
+    """The candidates at which a chain can enter a split: offset 0, and the exits of others."""
+    ends = candidates.select("*", F.explode(F.array("offset", "exit")).alias("at"))
+    is_own = F.col("at") == F.col("offset")
+    nodes = ends.groupBy("path", "at").agg(
+        F.max(F.when(is_own, F.col("exit"))).alias("exit"), F.max(~is_own).alias("entered")
+    )
+    entered = nodes.where("exit IS NOT NULL AND (entered OR at = 0)")
+    return entered.selectExpr("path", "at AS offset", "exit")
+
+
 def _verified_runs(archives: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per split the stretch from ``offset`` to ``exit`` that its true records fill."""
     node = ["path", "offset"]
     starts = archives.select("path", F.lit(0).cast("long").alias("offset"))
-    entries = candidates.select("path", "exit").toDF(*node).union(starts).distinct()
-    hops = materialize(candidates.join(entries, node, "semi").select(*node, "exit"))
+    hops = materialize(_entries(candidates))
 
     # After n passes, the first 2 ** n hops from offset 0 are reached, and a jump spans as many.
     state = hops.select(*node, F.col("exit").alias("jump"), F.expr("offset = 0").alias("reached"))
