@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskledger.llm.rows import join_findings, row_key, store_findings, unicode, with_fields
+from caskledger.llm.screening import screen
 from caskledger.llm.simhash import hamming_ball
-from caskledger.operators.joins import broadcast_if_few, lookup_join
+from caskledger.operators.joins import broadcast_if_few, fits_broadcast, lookup_join
 from caskledger.operators.skew import shuffle_tasks
 from caskledger.storage.scratch import materialize
 
@@ -113,10 +114,10 @@ class _Index:
     shingle_words: int
     sizes: list[int]
     counters: _Counters
-    weights: DataFrame
-    contents: DataFrame
+    stored: DataFrame
     prints: DataFrame
     items: int
+    shingles: int
 
     @classmethod
     def build(cls, benchmark: DataFrame, shingle_words: int) -> "_Index":
@@ -147,12 +148,30 @@ class _Index:
             shingle_words,
             sizes,
             counters,
-            broadcast_if_few(contents.select("shingle", "weight").distinct(), shingles),
-            broadcast_if_few(contents, shingles),
+            contents,
             materialize(prints),
             sum(by_size.values()),
+            shingles,
         )
 
+    @property
+    def contents(self) -> DataFrame:
+        """Per ``item`` and ``shingle``: how often it is ``in_item``, and its ``weight``."""
+        return broadcast_if_few(self.stored, self.shingles)
+
+    @property
+    def weights(self) -> DataFrame:
+        return broadcast_if_few(self.stored.select("shingle", "weight").distinct(), self.shingles)
+
+    def known(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``shingle`` some item has.
+
+        If that takes a shuffle, a filter of bounded size first drops most others in the scan.
+        """
+        if not fits_broadcast(rows.sparkSession, self.shingles):
+            rows = screen(rows, self.stored, "shingle", self.shingles)
+        return rows.join(self.weights, "shingle", "semi")
+
 
 def _words(text: str) -> Column:
     """The hashes of a text's lower-cased words."""
@@ -179,7 +198,7 @@ def _suspect_tiles(docs: DataFrame, index: _Index, min_similarity: float) -> Dat
     """
     width, stride = index.shingle_words, index.sizes[-1]
     shingles = _shingles(docs.select(row_key(), _words("text").alias("words")), width)
-    hits = shingles.join(index.weights, "shingle", "semi")
+    hits = index.known(shingles)
     latest = F.col("position") - F.col("position") % stride
     touched = hits.select("key", F.explode(F.array(latest, latest - stride)).alias("offset"))
     fewest = math.floor(min_similarity * index.sizes[0])

@@ -4,12 +4,14 @@ from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from caskledger.llm import decontamination
 from caskledger.llm.decontamination import Matching, drop_leaks, find_leaks
+from caskledger.storage.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, steps_above, values
 
 TEMPLATE = "Answer the following question with one of the four letters given below."
 # Benchmark items made up for the tests; six of them start with the same instruction.
@@ -84,7 +86,7 @@ def test_leaks_equal_brute_force(spark, configure, as_if_large, rule, broadcast_
 
 
 def test_odd_rows_stay_and_no_python_runs_on_the_executors(spark, monkeypatch):
-    plans, materialize = [], decontamination.materialize
+    plans = []
 
     def recorded(rows):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
@@ -100,6 +102,14 @@ def test_odd_rows_stay_and_no_python_runs_on_the_executors(spark, monkeypatch):
     assert not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
+def test_shingles_are_screened_before_they_are_shuffled_to_a_large_benchmark(spark, configure):
+    configure({"spark.caskledger.broadcastRows": 0})
+    index = decontamination._Index.build(benchmark(spark, ITEMS), 5)
+    shingles = materialize(spark.range(100).withColumn("shingle", F.xxhash64("id")))
+    steps = [step.split()[0] for step in steps_above(index.known(shingles), "id:bigint,shingle")]
+    assert steps.index("BroadcastHashJoin") > steps.index("Exchange")
+
+
 def test_an_item_too_long_for_narrow_counters(spark):
     item = prose(3, 4200)
     docs = documents(spark, [(1, f"{prose(4, 10)} {item}"), (2, prose(5, 4200))])
