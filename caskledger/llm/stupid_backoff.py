@@ -9,7 +9,9 @@ for each word of context that had to be given up. The model is never in one plac
 3. The exploded n-grams are joined to that table, shard by shard.
 4. The counts found go back to their blocks, where words are scored and summed per document.
 
-An n-gram leaves a block once however often it occurs there, so frequent ones cause no skew.
+An n-gram leaves a block once however often it occurs there. Where the blocks are so many that even
+this would crowd a frequent n-gram's shard, they are dealt into stripes. Each stripe is summed and
+joined on its own, and only the stripes' sums meet in the shard.
 N-grams are told apart by 64-bit hashes.
 """
 
@@ -35,6 +37,8 @@ from caskledger.operators.joins import stack
 from caskledger.operators.skew import shuffle_tasks
 from caskledger.storage.scratch import materialize_lean
 
+_BY_SHARD, _BY_STRIPE = ["shard"], ["shard", "stripe"]
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -46,6 +50,7 @@ class Sharding:
     block_bytes: int = 4 << 20
     ngrams_per_shard: int = 1 << 20
     waves: int = 3
+    blocks_per_stripe: int = 1 << 17
 
 
 def score_documents(
@@ -64,7 +69,8 @@ def score_documents(
     """
     blocks, own_model = encode(docs, sharding.block_bytes), model_docs is None
     model = blocks if own_model else encode(model_docs, sharding.block_bytes)
-    tokens, model_tokens = (side.agg(F.sum("tokens")).first()[0] or 0 for side in (blocks, model))
+    (tokens, n_blocks), (model_tokens, model_blocks) = _extent(blocks), _extent(model)
+    stripes = math.ceil(max(n_blocks, model_blocks) / sharding.blocks_per_stripe)
     ngrams = order * max(tokens, model_tokens)
     per_wave = math.ceil(ngrams / sharding.ngrams_per_shard / sharding.waves)
     per_wave = max(per_wave, shuffle_tasks(docs))
@@ -74,12 +80,10 @@ def score_documents(
     for first in range(0, shards, per_wave):
         wave = range(first, first + per_wave)
         asked = _exploded(blocks, order, wave, shards)
-        if own_model:
-            # What occurs once occurs in no other document, so it need not be in the table.
-            table = _count_table(asked, least_count=2)
-        else:
-            table = _count_table(_exploded(model, order, wave, shards), least_count=1)
-        answers.append(materialize_lean(_look_up(asked, table)))
+        counted = asked if own_model else _exploded(model, order, wave, shards)
+        # What occurs once in the documents themselves occurs in no other one of them.
+        least_count = 2 if own_model else 1
+        answers.append(materialize_lean(_answers(asked, counted, least_count, stripes)))
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         counts = unpack_counts(found.sort_by("shard")["counts"])
@@ -92,6 +96,11 @@ def score_documents(
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_tokens")))
 
 
+def _extent(blocks: DataFrame) -> tuple[int, int]:
+    """How many words there are, and in how many blocks."""
+    return blocks.agg(F.zeroifnull(F.sum("tokens")), F.count("*")).first()
+
+
 def _exploded(blocks: DataFrame, order: int, wave: range, shards: int) -> DataFrame:
     """Per block and shard of a wave: the distinct n-grams' sorted ``hashes`` and ``counts``."""
 
@@ -120,8 +129,23 @@ def _exploded(blocks: DataFrame, order: int, wave: range, shards: int) -> DataFr
     return blocks.mapInArrow(runs, "shard long, block long, hashes binary, counts binary")
 
 
-def _count_table(exploded: DataFrame, least_count: int) -> DataFrame:
-    """Per shard: its n-grams' sorted ``hashes``, and their ``counts`` over all blocks."""
+def _answers(asked: DataFrame, counted: DataFrame, least_count: int, stripes: int) -> DataFrame:
+    """Per block and shard: the ``counts`` that the n-grams ``asked`` have in all ``counted``."""
+    if stripes <= 1:
+        table = _count_table(counted, _BY_SHARD, least_count)
+        return _look_up(asked, table, _BY_SHARD, keep=["block", "shard"])
+
+    stripe = F.pmod(F.xxhash64("block"), F.lit(stripes))
+    asked, counted = asked.withColumn("stripe", stripe), counted.withColumn("stripe", stripe)
+    table = _count_table(_count_table(counted, _BY_STRIPE), _BY_SHARD, least_count)
+    # A stripe gets the totals of its own n-grams only, so the table is not copied for each.
+    wanted = _count_table(asked, _BY_STRIPE)
+    excerpts = _look_up(wanted, table, _BY_SHARD, keep=[*_BY_STRIPE, "hashes"])
+    return _look_up(asked, excerpts, _BY_STRIPE, keep=["block", "shard"])
+
+
+def _count_table(exploded: DataFrame, keys: list[str], least_count: int = 1) -> DataFrame:
+    """Per value of ``keys``: its n-grams' sorted ``hashes``, and their summed ``counts``."""
 
     def total(runs: pa.Table) -> pa.Table:
         hashes, which = np.unique(unpack_hashes(runs["hashes"]), return_inverse=True)
@@ -130,16 +154,17 @@ def _count_table(exploded: DataFrame, least_count: int) -> DataFrame:
         whole = np.array([0, listed.sum()])
         return pa.table(
             {
-                "shard": runs["shard"][:1],
+                **{key: runs[key][:1] for key in keys},
                 "hashes": pack_hashes(hashes[listed], whole),
                 "counts": pack_counts(counts[listed], whole),
             }
         )
 
-    return exploded.groupBy("shard").applyInArrow(total, "shard long, hashes binary, counts binary")
+    schema = exploded.select(*keys, "hashes", "counts").schema
+    return exploded.groupBy(*keys).applyInArrow(total, schema)
 
 
-def _look_up(exploded: DataFrame, table: DataFrame) -> DataFrame:
+def _look_up(exploded: DataFrame, table: DataFrame, keys: list[str], keep: list[str]) -> DataFrame:
     """Left-join n-grams to the count table. Counts keep their order, so the hashes can go."""
 
     def join(runs: pa.Table, shard: pa.Table) -> pa.Table:
@@ -149,10 +174,10 @@ def _look_up(exploded: DataFrame, table: DataFrame) -> DataFrame:
         counts[np.append(known, np.uint64(0))[at] != asked] = 0
         sizes = pc.binary_length(runs["hashes"]).to_numpy() // asked.itemsize
         found = pack_counts(counts, np.append(0, np.cumsum(sizes)))
-        return runs.select(["block", "shard"]).append_column("counts", found)
+        return runs.select(keep).append_column("counts", found)
 
-    paired = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
-    return paired.applyInArrow(join, "block long, shard long, counts binary")
+    paired = exploded.groupBy(*keys).cogroup(table.groupBy(*keys))
+    return paired.applyInArrow(join, exploded.select(*keep, "counts").schema)
 
 
 def _score_block(

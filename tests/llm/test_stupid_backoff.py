@@ -75,6 +75,20 @@ def test_a_model_of_another_corpus(spark, model):
     assert_same_rows(values(scored, *SCORE), expected)
 
 
+@pytest.mark.parametrize("model", [None, chatter(6)], ids=["own texts", "other texts"])
+def test_stripes_do_not_change_the_scores(spark, model):
+    rows = chatter(5) + [(100 + copy, "w0 w1 w0 " * 20) for copy in range(30)]
+    counts = ngram_counts((text for _, text in model or rows), 3)
+    expected = [
+        (doc_id, *plain_score(text, counts, ngram_counts([] if model else [text], 3), 3))
+        for doc_id, text in rows
+    ]
+    striped = Sharding(block_bytes=500, waves=1, blocks_per_stripe=4)
+    model_docs = documents(spark, model) if model else None
+    scored = score_documents(documents(spark, rows), model_docs, sharding=striped)
+    assert_same_rows(values(scored, *SCORE), expected)
+
+
 def test_blank_texts_have_no_perplexity_and_no_texts_no_rows(spark):
     assert values(score_documents(documents(spark, [(1, None)]))) == [(1, 0, 0, 0.0, None)]
     assert score_documents(documents(spark, [])).isEmpty()
