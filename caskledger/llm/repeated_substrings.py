@@ -8,6 +8,7 @@ without moving a suffix for every byte:
    one. A suffix whose leading bytes occur nowhere else is settled by a count.
 2. Sampled splitters range-partition the other suffixes by their leading bytes. Equal suffixes are
    split further by position, so a passage in a third of all documents fills many even buckets.
+   If more buckets are needed than a sample can tell apart, each range is cut into several.
 3. Each bucket is sorted by multikey quicksort, and windows are compared byte for byte.
 4. A window can have an equal in another bucket only if its suffix agrees with the bucket's first or
    last one up to the window's end. Those windows are sorted once more, read backwards, which
@@ -19,6 +20,7 @@ Hashes only choose suffixes and rule windows out; they never decide that two are
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -54,16 +56,34 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _CUT = pa.struct([("kept", pa.binary()), ("removed", _SPANS)])
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, bucket_suffixes: int = 40_000) -> DataFrame:
+@dataclass(frozen=True)
+class _Sorting:
+    window: int
+    bucket_suffixes: int
+    most_ranges: int
+
+    @property
+    def lead(self) -> int:
+        """How many leading bytes of a suffix lie in every window that picks it."""
+        return max(_HASHED_BYTES, self.window // 6)
+
+
+def remove_repeats(
+    docs: DataFrame, window: int = 400, bucket_suffixes: int = 40_000, most_ranges: int = 20_000
+) -> DataFrame:
     """Add ``removed``, the maximal byte runs that repeated windows cover, and the bytes ``kept``.
 
     A window is repeated if it also starts anywhere else, overlapping or not, in the same document
     or another; all its occurrences go. The cut may fall inside a character. A text shorter than
     ``window``, null included, is kept whole, and a longer one in a repeated row is removed whole.
+
+    A task holds about ``bucket_suffixes`` at a time. Spark samples at most a million keys for its
+    splitters, which gives ``most_ranges`` even ranges. Neither value changes the result.
     """
     if window < _HASHED_BYTES:
         raise ValueError(f"window must be at least {_HASHED_BYTES} bytes")
-    spans = _repeated_spans(docs.select(row_key(), utf8().alias("text")), window, bucket_suffixes)
+    sorting = _Sorting(window, bucket_suffixes, most_ranges)
+    spans = _repeated_spans(docs.select(row_key(), utf8().alias("text")), sorting)
     covered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
     found = join_findings(docs, materialize_lean(covered))
     affected = F.when(F.col("covered").isNotNull(), utf8("row.text"))
@@ -74,10 +94,9 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_suffixes: int = 40
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, sorting: _Sorting) -> DataFrame:
     """Rows of ``key``, ``start`` and ``end`` that together cover just the repeated windows."""
-    lead = max(_HASHED_BYTES, window // 6)
-    choose = partial(_chosen_suffixes, window=window, lead=lead)
+    choose = partial(_chosen_suffixes, window=sorting.window, lead=sorting.lead)
     chosen = materialize(expand_rows(texts, choose, {"key": KEY, **_PLACE, "lead": pa.int64()}))
     unsettled = materialize_lean(_with_common_lead(chosen))
 
@@ -85,16 +104,16 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_suffixes: int) -> Data
     texts = texts.dropDuplicates(["key"]) if rows_repeat else texts
     located = texts.join(unsettled.select("key", "places"), "key")
     suffixes = expand_rows(located, _cut_suffixes, _SUFFIX)
-    forwards = _sort_and_compare(suffixes, (count or 0) / bucket_suffixes, window, lead)
+    forwards = _sort_and_compare(suffixes, count or 0, sorting)
     mirrored = forwards.where("ahead IS NOT NULL").select(*_SUFFIX)
-    backwards = _sort_and_compare(mirrored, mirrored.count() / bucket_suffixes, window, lead)
+    backwards = _sort_and_compare(mirrored, mirrored.count(), sorting)
 
     return stack(
         chosen.where("lead IS NULL"),
         unsettled.where("repeated_row").select("key", F.inline("places")),
         forwards.where("start IS NOT NULL"),
         backwards.where("start IS NOT NULL").selectExpr("key", "-end AS start", "-start AS end"),
-        _compare_whole(backwards.where("ahead IS NOT NULL").select(*_SUFFIX), window),
+        _compare_whole(backwards.where("ahead IS NOT NULL").select(*_SUFFIX), sorting.window),
     )
 
 
@@ -148,22 +167,40 @@ def _cut_suffixes(key: dict, text: bytes, places: list[dict]) -> Iterator[tuple]
         yield key, at, text[at:end], text[start:at][::-1]
 
 
-def _sort_and_compare(suffixes: DataFrame, buckets: float, window: int, lead: int) -> DataFrame:
+def _sort_and_compare(suffixes: DataFrame, count: int, sorting: _Sorting) -> DataFrame:
     """Per suffix: the ``start`` and ``end`` of what is repeated within its bucket, if anything.
 
     Its windows that reach a boundary, if any, come back as a suffix of the mirrored text, in which
     positions are negated. It starts with the same ``lead`` bytes, read backwards.
     """
+    buckets = math.ceil(count / sorting.bucket_suffixes)
+    tasks = max(min(buckets, sorting.most_ranges), shuffle_tasks(suffixes))
+    ranges, size = suffixes.repartitionByRange(tasks, "ahead", F.xxhash64("key", "at")), math.inf
+    if buckets > tasks:
+        # Spark's sort can spill, and every stretch of a sorted range is a range again.
+        ranges, size = ranges.sortWithinPartitions("ahead"), sorting.bucket_suffixes
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from _outcome(pa.Table.from_batches(batches), window, lead).to_batches()
+        for bucket in _stretches(batches, size):
+            yield from _outcome(bucket, sorting.window, sorting.lead).to_batches()
 
-    tasks = max(math.ceil(buckets), shuffle_tasks(suffixes))
-    ranges = suffixes.repartitionByRange(tasks, "ahead", F.xxhash64("key", "at"))
     return materialize_lean(ranges.mapInArrow(compare, from_arrow_schema(_OUTCOME)))
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], size: float) -> Iterator[pa.Table]:
+    """The rows in their order, ``size`` at a time and then the rest."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        while rows >= size:
+            table = pa.Table.from_batches(held)
+            yield table[:size]
+            held, rows = table[size:].to_batches(), rows - size
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def _outcome(bucket: pa.Table, window: int, lead: int) -> pa.Table:
     first, last, first_open = compare_windows(bucket, window)
     at, unrepeated = bucket["at"].to_numpy(), first < 0

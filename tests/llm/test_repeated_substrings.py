@@ -27,8 +27,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return result
 
 
-def assert_like_brute_force(spark, rows: list[tuple], window: int) -> None:
-    found = remove_repeats(documents(spark, rows), window).collect()
+def assert_like_brute_force(spark, rows: list[tuple], window: int, **sizes: int) -> None:
+    found = remove_repeats(documents(spark, rows), window, **sizes).collect()
     actual = [(row.doc_id, bytes(row.kept), list(map(tuple, row.removed))) for row in found]
     assert_same_rows(actual, brute_force(rows, window))
 
@@ -74,5 +74,14 @@ def test_random_texts_of_two_letters_straddle_every_boundary(spark, configure, w
     assert_like_brute_force(spark, list(enumerate(texts)), window)
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_ranges_that_are_cut_into_several_buckets(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    chance = random.Random(batch_rows)
+    texts = ["".join(chance.choices("\0aé", (6, 1, 1), k=chance.randrange(60))) for _ in range(200)]
+    rows = list(enumerate(texts + [prose(1, 12)] * 100))
+    assert_like_brute_force(spark, rows, 18, bucket_suffixes=20, most_ranges=8)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
