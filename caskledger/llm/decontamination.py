@@ -4,7 +4,7 @@
 2. Windows and items get a weighted 64-bit SimHash. Running sums make that a constant amount of
    work per window, and several of the 64 vote counters share one long.
 3. Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
-   2012) finds every item within the radius: one of four 16-bit blocks must then be within a quarter
+   2012) finds every item within the radius: one of five 13-bit blocks must then be within a fifth
    of it, so items are indexed under all such variants of their blocks.
 4. The exact weighted Jaccard similarity of the shingles decides.
 
@@ -30,7 +30,7 @@ from caskledger.storage.scratch import materialize
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The weight of a shingle that at most one item has. Each doubling of its items takes one off.
 _FULL_WEIGHT = 4
-_BLOCKS, _BLOCK_BITS = 4, 16
+_BLOCKS, _BLOCK_BITS = 5, 13
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,12 @@ class Matching:
     """A window matches an item if it is within ``radius`` bits and reaches ``min_similarity``.
 
     Fingerprints at a similarity of 0.8 are ten bits apart on average; a verbatim copy's are equal.
+    About one such pair in a thousand lies beyond the default radius, and far fewer closer ones.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 15
+    radius: int = 19
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()) -> DataFrame:
@@ -251,7 +252,7 @@ def _within_radius(windows: DataFrame, index: _Index, radius: int) -> DataFrame:
         numbered = []
         for block in range(_BLOCKS):
             table = F.shiftleft(F.col("size").cast("long") * _BLOCKS + block, _BLOCK_BITS)
-            bits = F.shiftright(fingerprint, block * _BLOCK_BITS)
+            bits = F.shiftrightunsigned(fingerprint, block * _BLOCK_BITS)
             numbered.append(table + bits.bitwiseAND((1 << _BLOCK_BITS) - 1))
         return F.explode(F.array(*numbered))
 

@@ -85,6 +85,15 @@ def test_leaks_equal_brute_force(spark, configure, as_if_large, rule, broadcast_
     assert sum(leak[1] < 1 for leak in expected) > 5 < sum(leak[1] == 1 for leak in expected)
 
 
+def test_edited_items_right_at_the_threshold_are_found(spark):
+    # One changed word spoils 5 of 45 shingles, which leaves a similarity of 40 / 50.
+    items = [(number, prose(2000 + number, 49)) for number in range(300)]
+    edited = [(i, " ".join([*text.split()[:24], "other", *text.split()[25:]])) for i, text in items]
+    found = find_leaks(documents(spark, edited), benchmark(spark, items))
+    leaks = values(found.selectExpr("doc_id", "inline(leaks)"), "doc_id", "item_id", "similarity")
+    assert leaks == [(number, number, 0.8) for number, _ in items]
+
+
 def test_odd_rows_stay_and_no_python_runs_on_the_executors(spark, monkeypatch):
     plans = []
 
