@@ -13,7 +13,6 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,13 @@ from pyspark.sql import functions as F
 
 from caskledger.errors import LedgerError
 from caskledger.llm.rows import expand_rows
-from caskledger.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, read_record, successor
+from caskledger.llm.warc_format import (
+    GZIP_MAGIC,
+    PLAIN_MAGIC,
+    MalformedRecord,
+    read_record,
+    successor,
+)
 from caskledger.operators.skew import shuffle_tasks
 from caskledger.storage.files import Folder
 from caskledger.storage.scratch import materialize
@@ -31,6 +36,7 @@ from caskledger.storage.scratch import materialize
 MANIFEST = "manifest.parquet"
 MANIFEST_COLUMNS = "name string, length long"
 
+_READ_BYTES = 1 << 20
 _CANDIDATE = {"path": pa.string(), **dict.fromkeys(("offset", "successor", "exit"), pa.int64())}
 _RECORD = {
     "path": pa.string(),
@@ -41,7 +47,7 @@ _RECORD = {
 
 
 class BrokenArchive(LedgerError):
-    """A chain of records stops before the end of its file."""
+    """A file is not an unbroken chain of whole records."""
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +68,8 @@ def read_archives(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
 
     ``fields`` maps lower-case WARC header names to values. Files named ``.gz`` are gzip members,
     usually one per record. No files or empty files give no records, and a file listed twice is read
-    once. A truncated or damaged file raises ``BrokenArchive`` rather than lose records.
+    once. A truncated or damaged file raises ``BrokenArchive`` rather than lose records: here if its
+    chain breaks, and otherwise in the task that reads the damaged record.
     """
     archives = archives.select("path", "length").where("length > 0").dropna().distinct()
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
@@ -86,9 +93,9 @@ def _dealt_out(ranges: DataFrame) -> DataFrame:
     return ranges.repartition(shuffle_tasks(ranges), *ranges.columns)
 
 
-def _open(uri: str) -> BinaryIO:
+def _open(uri: str) -> io.BufferedReader:
     system, path = locate(uri)
-    return io.BufferedReader(system.open_input_file(path), 1 << 20)
+    return io.BufferedReader(system.open_input_file(path), _READ_BYTES)
 
 
 def _candidates(path: str, start: int, end: int) -> Iterator[tuple]:
@@ -145,10 +152,14 @@ def _verified_runs(archives: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _records(path: str, start: int, end: int) -> Iterator[tuple]:
+    """The records of a run, one at a time, since a file compressed as a whole is a single run."""
     with _open(path) as archive:
-        archive.seek(start)
-        run = io.BytesIO(archive.read(end - start))
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=run) if path.endswith(".gz") else run, 1 << 16)
-    while stream.peek(1):
-        fields, http_header, payload = read_record(stream)
-        yield path, list(fields.items()), http_header.decode("latin-1"), payload
+        run = io.BufferedReader(archive.raw.get_stream(start, end - start), _READ_BYTES)
+        # A small buffer on top, since every peek copies what is buffered.
+        run = io.BufferedReader(gzip.open(run) if path.endswith(".gz") else run, 1 << 16)
+        try:
+            while run.peek(1):
+                fields, http_header, payload = read_record(run)
+                yield path, list(fields.items()), http_header.decode("latin-1"), payload
+        except MalformedRecord as fault:
+            raise BrokenArchive(f"{path}: between bytes {start} and {end}, {fault}") from fault

@@ -1,11 +1,13 @@
 import gzip
 import hashlib
+import tracemalloc
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from caskledger.llm import warc_reader
 from caskledger.llm.queries import warc_round_trip
 from caskledger.llm.warc_format import record_bytes
 from caskledger.llm.warc_reader import BrokenArchive, list_archives, read_archives
@@ -70,6 +72,26 @@ def test_a_damaged_archive_is_an_error(spark, tmp_path, name, damage):
         read_archives(list_archives(spark, str(tmp_path)), 400)
 
 
+def test_a_long_run_is_read_in_little_memory(tmp_path):
+    path = tmp_path / "whole.warc.gz"
+    length = path.write_bytes(gzip.compress(record_bytes({}, b"x" * 100_000) * 300, 0))
+    tracemalloc.start()
+    try:
+        records = sum(1 for _ in warc_reader._records(f"file:{path}", 0, length))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert records == 300 and peak < length / 10
+
+
+def test_damage_that_leaves_the_chain_whole_is_reported_with_its_file(tmp_path):
+    # Made up for the test: a sound gzip member whose last record lacks its closing blank line.
+    path = tmp_path / "sealed.warc.gz"
+    length = path.write_bytes(gzip.compress(DECOYS[:-4]))
+    with pytest.raises(BrokenArchive, match="sealed.warc.gz"):
+        list(warc_reader._records(f"file:{path}", 0, length))
+
+
 def test_equal_payloads_from_100_bytes_revisit_the_smallest_id(spark, tmp_path, as_if_large):
     large, small, long = "é" * 50, "x" * 99, prose(1, 50_000)
     pages = [
