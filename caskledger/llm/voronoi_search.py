@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskledger.llm.rows import uniform
 from caskledger.operators.skew import shuffle_tasks
 from caskledger.storage.scratch import materialize
 
@@ -59,9 +60,10 @@ def top_inner_products(
     data = _complete(data)
     queries = _complete(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    width, longest = data.agg(F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
+    extent = data.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares)))
+    count, width, longest = extent.first()
     sphere = _Sphere(width or 0, longest or 1.0)
-    pivots = _pivots(data, sphere, layout.pivots)
+    pivots = _pivots(_sample(data, count, layout.pivots * _SAMPLE_PER_PIVOT), sphere)
     data = materialize(_in_cells(data, sphere.lift_data, pivots))
     queries = materialize(_in_cells(queries, sphere.lift_queries, pivots))
 
@@ -126,10 +128,18 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _pivots(data: DataFrame, sphere: _Sphere, most: int) -> np.ndarray:
-    """Centres of a few k-means steps on a sample of fixed size."""
-    sample = data.orderBy(F.xxhash64("vec_id")).limit(most * _SAMPLE_PER_PIVOT).toArrow()
-    points = sphere.lift_data(sample["vector"])
+def _sample(data: DataFrame, count: int, size: int) -> DataFrame:
+    """At most ``size`` of the ``count`` rows.
+
+    The scan thins them out first. Otherwise every task would send that many to a single last one.
+    """
+    turn = uniform("vec_id")
+    return data.where(turn * count < 2 * size).orderBy(turn).limit(size)
+
+
+def _pivots(sample: DataFrame, sphere: _Sphere) -> np.ndarray:
+    """Centres of a few k-means steps on a sample."""
+    points = sphere.lift_data(sample.toArrow()["vector"])
     if not len(points):
         return np.zeros((1, sphere.width + 1))
     pivots = points[::_SAMPLE_PER_PIVOT]

@@ -4,7 +4,7 @@ import numpy as np
 
 from caskledger.llm import voronoi_search
 from caskledger.llm.voronoi_search import Layout, quantised, top_inner_products
-from tests.support import values
+from tests.support import final_plan, values
 
 SMALL_TASKS = Layout(pivots=12, queries_per_task=9, vectors_per_task=70)
 
@@ -48,6 +48,14 @@ def test_clustered_data_goes_only_to_the_groups_near_it(spark, monkeypatch):
     assert len(routes) < len(cells) * len(groups) / 2
 
 
+def test_the_sample_for_the_pivots_is_thinned_out_before_it_is_gathered(spark):
+    data = spark.range(50_000, numPartitions=20).selectExpr("id AS vec_id", "array(id) AS vector")
+    sample = voronoi_search._sample(data, 50_000, 100)
+    plan = final_plan(sample)
+    assert plan.index("Filter") > plan.index("TakeOrdered")
+    assert sample.count() == 100
+
+
 def test_ties_copies_and_unequal_lengths(spark):
     chance = np.random.default_rng(2)
     points = chance.integers(-3, 4, (200, 4)) * chance.integers(1, 30, (200, 1))
