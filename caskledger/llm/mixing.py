@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from caskledger.llm.domains import DomainClassifier
 from caskledger.llm.rows import matrix, uniform, utf8, with_fields
+from caskledger.operators.skew import shuffle_tasks
 from caskledger.storage.scratch import materialize
 
 
@@ -53,6 +54,7 @@ class Mixture:
     descent: Descent
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
+    highest_rate: float
 
     def assign(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Add ``tokens``, ``posteriors``, the likeliest ``domain``, ``rate`` and ``copies``.
@@ -72,10 +74,19 @@ class Mixture:
             copies=F.floor(rate + uniform(F.lit(seed), "row.doc_id", "row.text")),
         )
 
-    def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The mixed corpus: each row of ``assign`` as often as it says, numbered as ``copy``."""
-        numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
-        return self.assign(docs, seed).withColumn("copy", F.explode(numbers))
+    def draw(self, docs: DataFrame, seed: int = 0, copies_per_run: int = 64) -> DataFrame:
+        """The mixed corpus: each row of ``assign`` as often as it says, numbered as ``copy``.
+
+        The few documents of a scarce domain may have to fill much of it. So copies are made in
+        runs, and these are spread over all tasks if any document needs several.
+        """
+        copies, first = F.col("copies"), F.col("copy")
+        firsts = F.when(copies > 0, F.sequence(F.lit(1), copies, F.lit(copies_per_run)))
+        runs = self.assign(docs, seed).withColumn("copy", F.explode(firsts))
+        if self.highest_rate > copies_per_run:
+            runs = runs.repartition(shuffle_tasks(docs))
+        numbers = F.sequence(first, F.least(first + copies_per_run - 1, copies))
+        return runs.withColumn("copy", F.explode(numbers))
 
 
 def fit_mixture(
@@ -98,21 +109,21 @@ def fit_mixture(
         raise ValueError("weights must name known domains and be non-negative, not all zero")
     each_once = Descent(np.ones(len(wanted)), first_rate=1.0, max_rate=1.0)
     members = materialize(docs.select(_rated(classifier, each_once).alias("of")).select("of.*"))
-    available = _expected_tokens(members, each_once)
+    available, _ = _outcome(members, each_once)
 
     total = available.sum() if total_tokens is None else total_tokens
     wanted *= available > 0
     targets = total * wanted / (wanted.sum() or 1)
     descent = Descent(available, min(max_rate, total / (available.sum() or 1)), max_rate)
-    expected, moved = available * descent.first_rate, math.inf
+    expected, highest, moved = available * descent.first_rate, descent.first_rate, math.inf
     for _ in range(max_steps):
         if min(np.abs(expected - targets).max(), 10 * moved) <= tolerance * total:
             break
         descent = replace(descent, residuals=(*descent.residuals, expected - targets))
-        before, expected = expected, _expected_tokens(members, descent)
+        before, (expected, highest) = expected, _outcome(members, descent)
         moved = np.abs(expected - before).max()
     by_domain = (dict(zip(classifier.domains, totals.tolist())) for totals in (targets, expected))
-    return Mixture(classifier, descent, *by_domain)
+    return Mixture(classifier, descent, *by_domain, highest)
 
 
 def _rated(classifier: DomainClassifier, descent: Descent) -> Column:
@@ -129,16 +140,18 @@ def _rated(classifier: DomainClassifier, descent: Descent) -> Column:
     return rate(utf8())
 
 
-def _expected_tokens(members: DataFrame, descent: Descent) -> np.ndarray:
-    """The tokens per domain that the current rates give, summed over all documents."""
+def _outcome(members: DataFrame, descent: Descent) -> tuple[np.ndarray, float]:
+    """The tokens per domain that the current rates of all documents give, and the top rate."""
     domains = len(descent.available)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             posteriors = matrix(batch["posteriors"], domains)
-            drawn = descent.rates(posteriors) * batch["tokens"].to_numpy()
-            yield pa.record_batch({"domain": np.arange(domains), "tokens": drawn @ posteriors})
-
-    sums = members.mapInArrow(partial_sums, "domain long, tokens double")
-    totals = dict(sums.groupBy("domain").sum("tokens").collect())
-    return np.array([totals.get(domain, 0.0) for domain in range(domains)])
+            rates = descent.rates(posteriors)
+            drawn = rates * batch["tokens"].to_numpy()
+            yield pa.record_batch({"tokens": [drawn @ posteriors], "rate": [rates.max(initial=0)]})
+
+    sums = members.where("tokens > 0").mapInArrow(partial_sums, "tokens array<double>, rate double")
+    totals = [F.sum(F.col("tokens")[domain]) for domain in range(domains)]
+    *tokens, highest = sums.agg(*map(F.zeroifnull, [*totals, F.max("rate")])).first()
+    return np.array(tokens), highest

@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from caskledger.llm.domains import fit_domains
 from caskledger.llm.mixing import fit_mixture
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import values
+from tests.support import final_plan, values
 
 DOMAINS = ("en", "de", "fr")
 LABELLED = "text string, domain string"
@@ -45,6 +46,19 @@ def test_expected_tokens_meet_the_targets_and_drawn_ones_come_close(corpus, clas
     assert values(mixture.draw(corpus.repartition(5)), "doc_id", "copy") == sorted(drawn)
 
 
+def test_copies_are_shuffled_only_if_a_scarce_domain_needs_very_many(spark, corpus, classifier):
+    rows = [(seed, prose(seed, 50)) for seed in range(400)] + [(400, prose(400, 20, "fr"))]
+    docs = documents(spark, rows)
+    mixture = fit_mixture(docs, classifier, {"en": 1, "fr": 1})
+    [(copies,)] = values(mixture.assign(docs).where("doc_id = 400"), "copies")
+    drawn = mixture.draw(docs).withColumn("task", F.spark_partition_id()).where("doc_id = 400")
+    numbers, tasks = zip(*values(drawn, "copy", "task"))
+    assert copies > 300 and numbers == tuple(range(1, copies + 1))
+    assert len(set(tasks)) > 3
+    balanced = fit_mixture(corpus, classifier, {"en": 1, "de": 1, "fr": 1})
+    assert "Exchange" not in final_plan(balanced.draw(corpus))
+
+
 def test_targets_out_of_reach_give_the_constrained_optimum(corpus, classifier):
     mixture = fit_mixture(corpus, classifier, {"de": 1, "fr": 1}, max_rate=3)
     rows = mixture.assign(corpus).collect()
