@@ -6,8 +6,10 @@ return the columns that they were given, and each turns no documents into no doc
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskledger.llm.decontamination import drop_leaks
 from caskledger.llm.personal_data import sanitise
@@ -15,7 +17,12 @@ from caskledger.llm.quality import ACCEPT_FROM, fit_quality
 from caskledger.llm.queries import language_mixture, read_corpus_table
 from caskledger.llm.simhash import drop_near_duplicates
 from caskledger.session import build_session
-from caskledger.storage.scratch import materialize
+from caskledger.storage.outputs import OutputFolder
+from caskledger.storage.scratch import passing_scratch, scratch_dir
+
+log = logging.getLogger(__name__)
+
+TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,21 +60,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, storing each one's result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, each of which reads the Parquet of the one before.
+
+    Those results lie in the run's scratch space, or else stay in ``stages_dir``. A later run on
+    unchanged tables then goes on after the last stage that was finished there.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    if stages_dir:
+        results = OutputFolder(spark, f"{stages_dir}/{_state_of_tables(spark, sf_dir)}")
+    else:
+        results = OutputFolder(spark, scratch_dir(spark, "stages"))
+    for name, stage in STAGES:
+        if results.folder.exists(name):
+            log.info("%s was finished by an earlier run", name)
+        else:
+            with passing_scratch(spark):
+                results.write(name, stage(spark, docs, sf_dir))
+        docs = results.read(name)
+        log.info("%s leaves %d documents", name, docs.count())
     return docs
 
 
+def _state_of_tables(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes whenever a file of the input does. No file is opened for it."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{sf_dir}/{table}.parquet" for table in TABLES])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.format_string("input-%016x", digest)).first()[0]
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables_dir", help="folder of the documents, labels and benchmark tables")
     parser.add_argument("corpus_dir", help="new folder for the resulting Parquet files")
+    parser.add_argument("--stages-dir", help="keep each stage's result here, to resume a run from")
     options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     with build_session() as spark:
-        run(spark, options.tables_dir).write.parquet(options.corpus_dir)
+        run(spark, options.tables_dir, options.stages_dir).write.parquet(options.corpus_dir)
 
 
 if __name__ == "__main__":
