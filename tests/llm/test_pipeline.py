@@ -64,5 +64,30 @@ def test_the_mix_is_drawn_from_the_sanitised_documents(stages):
     assert not stages[5].where("copy > 1").isEmpty()
 
 
+def test_a_stopped_run_resumes_unless_the_tables_have_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def drop_first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id != 1")
+
+    def stop_once(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where(F.raise_error(F.lit("stopped")).isNull()) if len(started) == 2 else docs
+
+    def kept_ids() -> list[tuple]:
+        return values(corpus_pipeline.run(spark, folder, str(tmp_path / "stages")), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", stop_once)])
+    folder = write_corpus(spark, tmp_path, [(1, "one"), (2, "two")])
+    with pytest.raises(Exception, match="stopped"):
+        kept_ids()
+    assert kept_ids() == [(2,)] and started == ["first", "second", "second"]
+
+    later = spark.createDataFrame([(3, "three", "en", None, 5)], DOCUMENTS)
+    later.write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert kept_ids() == [(2,), (3,)] and started[3:] == ["first", "second"]
+
+
 def test_no_documents_give_no_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
