@@ -1,4 +1,4 @@
-"""Finding personal data, and the terms around it that would still give it away once it is gone.
+"""Finding personal data, and the terms of its documents that would give it away once it is gone.
 
 After Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization"
 (2016). Every direct identifier is a protected entity ``c`` with the information content
@@ -9,10 +9,9 @@ if the stem, measured in the same way, is harmless, and is removed otherwise.
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,23 +45,25 @@ _PLACE = [("start", pa.int32()), ("end", pa.int32())]
 _MENTIONS = {
     "key": KEY,
     "identifiers": pa.list_(pa.struct([*_PLACE, ("kind", pa.string())])),
-    "contexts": pa.list_(pa.struct([("entity", pa.binary()), ("terms", pa.list_(pa.string()))])),
-    "places": pa.list_(pa.struct([*_PLACE, ("term", pa.string())])),
+    "entities": pa.list_(pa.binary()),
+    "forms": pa.list_(pa.string()),
+    "text": pa.string(),
 }
+_TERM_SPANS = {"key": KEY, **dict(_PLACE), "kind": pa.string(), "replacement": pa.string()}
 
 
 @dataclass(frozen=True)
 class Policy:
     """When a term counts as revealing an entity.
 
-    The two occur together where they are at most ``context_terms`` terms apart. They must do so in
+    The two occur together in every document that holds both, however far apart. They must do so in
     ``min_documents`` documents, and the term must disclose over ``max_disclosure`` of the entity's
-    information. In those documents every occurrence of the term goes, near the entity or not.
-    One document suffices by default, as a rare name beside an address identifies its owner.
+    information. In those documents every occurrence of the term goes. One document suffices by
+    default, as a name in a single letter identifies the owner of its address. Counts cannot tell
+    such a name from any other word that only this letter has, so those go too.
     """
 
     max_disclosure: float = 0.9
-    context_terms: int = 8
     min_documents: int = 1
 
 
@@ -94,56 +95,71 @@ def sanitise(
 
 def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
     texts = docs.select(row_key(), unicode().alias("text"))
-    search = partial(_mentions, reach=policy.context_terms)
-    mentions = materialize(expand_rows(texts, search, _MENTIONS))
-    measured = _disclosures(texts, mentions, policy.min_documents)
-    revealing = materialize(measured.where(F.col("disclosure") > policy.max_disclosure))
+    mentions = materialize(expand_rows(texts, _mentions, _MENTIONS))
+    revealing = _revealing(texts, mentions, policy)
+    affected = mentions.select("key", "text", "identifiers").join(revealing, "key")
 
     direct = mentions.select("key", F.inline("identifiers"))
     direct = direct.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     spans = F.array_sort(F.collect_set(F.struct("start", "end", "kind", "replacement")))
-    both = direct.unionByName(_term_spans(mentions, revealing))
+    both = direct.unionByName(expand_rows(affected, _term_spans, _TERM_SPANS))
     return store_findings(both.groupBy("key").agg(spans.alias("spans")), F.size("spans"))
 
 
-def _mentions(key: dict, text: str, reach: int) -> Iterator[tuple]:
-    """A text's identifiers, the terms near each, and all other places where those terms stand."""
-    identifiers = list(find_identifiers(text))
-    if not identifiers:
-        return
-    places = [(*match.span(), match[0].lower()) for match in _TERM.finditer(text)]
-    starts, ends = [place[0] for place in places], [place[1] for place in places]
-    near, inside = defaultdict(set), set()
-    for kind, start, end, value in identifiers:
-        entity = xxh128_digest(f"{kind}:{value}".encode())
-        first, last = bisect_right(ends, start), bisect_left(starts, end)
-        inside.update(range(first, last))
-        near[entity].update(term for _, _, term in places[max(0, first - reach) : last + reach])
-    terms = set().union(*near.values())
-    outside = [place for at, place in enumerate(places) if place[2] in terms and at not in inside]
-    contexts = [(entity, sorted(context)) for entity, context in near.items()]
-    yield key, [(start, end, kind) for kind, start, end, _ in identifiers], contexts, outside
-
-
-def _disclosures(texts: DataFrame, mentions: DataFrame, min_documents: int) -> DataFrame:
-    """The share of an ``entity``'s information that a ``form``, a term or a stem, discloses."""
-    contexts = mentions.select(F.inline("contexts"))
-    terms_and_stems = F.array_union("terms", F.transform("terms", _stem))
-    pairs = contexts.select("entity", F.explode(terms_and_stems).alias("form"))
-    together = pairs.groupBy("entity", "form").agg(F.count("*").alias("with_both"))
-    together = materialize(together.where(F.col("with_both") >= min_documents))
-
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    forms = texts.select("text").mapInArrow(_count_forms, "form string, documents long")
-    entries = F.ceil(F.octet_length("form") / _BYTES_PER_ENTRY)
-    wanted = store_findings(together.select("form").distinct(), entries)
-    forms = forms.join(wanted, "form", "semi")
-    forms = forms.groupBy("form").agg(F.sum("documents").alias("with_form"))
+def _mentions(key: dict, text: str) -> Iterator[tuple]:
+    """A text that has identifiers, with their places, the entities they name, and all its forms."""
+    if found := list(find_identifiers(text)):
+        identifiers = [(start, end, kind) for kind, start, end, _ in found]
+        entities = {xxh128_digest(f"{kind}:{value}".encode()) for kind, _, _, value in found}
+        yield key, identifiers, list(entities), _forms(text), text
 
+
+def _revealing(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``key``, the ``forms`` that disclose too much of one of that document's entities."""
     content = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    mutual = content + F.log(F.col("with_both") / F.col("with_form"))
-    counted = lookup_join(lookup_join(together, entities, ["entity"]), forms, ["form"])
-    return counted.select("entity", "form", F.try_divide(mutual, content).alias("disclosure"))
+
+    def discloses(with_both: Column) -> Column:
+        mutual = content + F.log(with_both / F.col("with_form"))
+        return (F.try_divide(mutual, content) > policy.max_disclosure) & (
+            with_both >= policy.min_documents
+        )
+
+    holders = _holders(mentions)
+    forms = mentions.select("key", F.explode("forms").alias("form"))
+    pairs = lookup_join(forms, _form_counts(texts, forms), ["form"]).join(holders, "key")
+    # Two share at most the documents of the rarer one. A pair harmless even then needs no count.
+    possible = pairs.where(discloses(F.least("with_entity", "with_form")))
+    possible = materialize(possible.distinct())
+
+    together = possible.groupBy("entity", "form", "with_entity", "with_form")
+    together = together.agg(F.sum("copies").alias("with_both"))
+    revealing = together.where(discloses(F.col("with_both"))).select("entity", "form")
+    found = lookup_join(possible, revealing, ["entity", "form"], "semi")
+    per_document = found.groupBy("key").agg(F.collect_set("form").alias("forms"))
+    return store_findings(per_document, F.size("forms") + _entries(F.array_join("forms", "")))
+
+
+def _holders(mentions: DataFrame) -> DataFrame:
+    """Per ``key`` and ``entity``: the ``copies`` of that row, and all documents ``with_entity``.
+
+    Entities that no other row holds have the same counts, so one of them stands for all. A long
+    list of addresses is thus paired with its terms once, not once per address.
+    """
+    held = mentions.select("key", F.explode("entities").alias("entity"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    held = held.groupBy("key", "entity").agg(F.count("*").alias("copies"))
+    shared = F.when(F.col("with_entity") > F.col("copies"), F.col("entity")).alias("shared")
+    alike = lookup_join(held, entities, ["entity"]).groupBy("key", "copies", "with_entity", shared)
+    return store_findings(alike.agg(F.min("entity").alias("entity")).drop("shared"), F.lit(1))
+
+
+def _form_counts(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """For each distinct one of ``forms``, the documents of the whole corpus ``with_form``."""
+    entries = _entries(F.col("form"))
+    wanted = store_findings(forms.select("form").distinct(), entries)
+    counts = texts.select("text").mapInArrow(_count_forms, "form string, documents long")
+    counts = counts.join(wanted, "form", "semi").groupBy("form")
+    return store_findings(counts.agg(F.sum("documents").alias("with_form")), entries)
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,39 +173,35 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text in batch["text"]:
-            terms = set(map(str.lower, _TERM.findall(text.as_py())))
-            counts.update(terms)
-            counts.update([stem + "*" for stem in {term[:_STEM_LENGTH] for term in terms}])
+            counts.update(_forms(text.as_py()))
             if len(counts) > _COUNTED_TERMS:
                 yield drained()
     if counts:
         yield drained()
 
 
-def _stem(term: Column) -> Column:
-    return F.concat(F.substring(term, 1, _STEM_LENGTH), F.lit("*"))
-
-
-def _term_spans(mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Every place of a term that reveals one of its document's entities, with what replaces it."""
-    term, form = F.col("term"), F.col("form")
-    contexts = mentions.select("key", F.inline("contexts"))
-    pairs = contexts.select("key", "entity", F.explode("terms").alias("term"))
-    forms = pairs.withColumn("form", F.explode(F.array(term, _stem(term))))
-    judged = (
-        forms.join(revealing, ["entity", "form"], "semi")
-        .groupBy("key", "term")
-        .agg(F.max(form == term).alias("reveals"), F.max(form != term).alias("stem_reveals"))
-    )
-    can_generalise = ~F.col("stem_reveals") & (F.length(term) > _STEM_LENGTH)
-    places = mentions.select("key", F.inline("places"))
-    return places.join(judged.where("reveals"), ["key", "term"]).select(
-        "key",
-        "start",
-        "end",
-        F.lit(TERM_KIND).alias("kind"),
-        F.when(can_generalise, _stem(term)).otherwise(REMOVED).alias("replacement"),
-    )
+def _entries(text: Column) -> Column:
+    return F.ceil(F.octet_length(text) / _BYTES_PER_ENTRY)
+
+
+def _forms(text: str) -> list[str]:
+    """The distinct terms of a text, and their distinct stems."""
+    terms = set(map(str.lower, _TERM.findall(text)))
+    return [*terms, *[stem + "*" for stem in {term[:_STEM_LENGTH] for term in terms}]]
+
+
+def _term_spans(key: dict, text: str, identifiers: list[dict], forms: list[str]) -> Iterator[tuple]:
+    """Every place of a revealing term outside the identifiers, with what replaces it."""
+    places = list(_TERM.finditer(text))
+    revealing, inside = set(forms), set()
+    for identifier in identifiers:
+        first = bisect_right(places, identifier["start"], key=re.Match.end)
+        inside.update(range(first, bisect_left(places, identifier["end"], key=re.Match.start)))
+    for at, place in enumerate(places):
+        if (term := place[0].lower()) in revealing and at not in inside:
+            stem = term[:_STEM_LENGTH] + "*"
+            can_generalise = stem not in revealing and len(term) > _STEM_LENGTH
+            yield key, *place.span(), TERM_KIND, stem if can_generalise else REMOVED
 
 
 def _replace(text: str | None, spans: list[dict]) -> str | None:

@@ -1,7 +1,11 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import re
+from collections import Counter
+from itertools import product
+from math import log
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -33,6 +37,35 @@ def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
+def plain_sanitised(texts: list[str], policy: Policy = Policy()) -> list[str]:
+    """Every identifier measured against every term and stem of its text, one pair at a time."""
+    terms = [{term.lower() for term in re.findall(r"\w+", text)} for text in texts]
+    forms = [own | {term[:3] + "*" for term in own} for own in terms]
+    entities = [{text[start:end] for _, start, end in plain_identifiers(text)} for text in texts]
+    with_form, with_entity = (Counter(x for own in sets for x in own) for sets in (forms, entities))
+    with_both = Counter(pair for own in zip(entities, forms) for pair in product(*own))
+
+    def reveals(entity: str, form: str) -> bool:
+        content, both = log(len(texts) / with_entity[entity]), with_both[entity, form]
+        mutual = content + log(both / with_form[form])
+        return both >= policy.min_documents and mutual > policy.max_disclosure * content
+
+    def sanitised(text: str, held: set[str], own: set[str]) -> str:
+        revealing = {form for entity, form in product(held, own) if reveals(entity, form)}
+        direct = [(start, end, f"[{kind.upper()}]") for kind, start, end in plain_identifiers(text)]
+        spans = list(direct)
+        for word in re.finditer(r"\w+", text):
+            term, stem = word[0].lower(), word[0].lower()[:3] + "*"
+            if term in revealing and not any(a <= word.start() < b for a, b, _ in direct):
+                harmless = len(term) > 3 and stem not in revealing
+                spans.append((*word.span(), stem if harmless else "[REDACTED]"))
+        for start, end, replacement in sorted(spans, reverse=True):
+            text = text[:start] + replacement + text[end:]
+        return text
+
+    return list(map(sanitised, texts, entities, forms))
+
+
 def clinic() -> list[tuple[int, str]]:
     """Two rare terms always stand by one address. Other words begin like only one of them."""
     about = "The note on Zorblaxia and Quuxville went to kim@clinic.example on day"
@@ -58,7 +91,8 @@ def test_endless_runs_take_linear_time():
 def test_revealing_terms_are_generalised_or_removed_and_nothing_else(spark, as_if_large):
     rows = clinic() + odd_rows()
     safe = "The note on zor* and [REDACTED] went to [EMAIL] on day"
-    expected = [(number, f"{safe} {prose(number, 30)} zor* again.") for number in range(3)]
+    # The closing "again" also stands in these three documents alone, and so does its stem.
+    expected = [(number, f"{safe} {prose(number, 30)} zor* [REDACTED].") for number in range(3)]
     sanitised = sanitise(documents(spark, rows), Policy(min_documents=3))
     assert_same_rows(sanitised.collect(), expected + rows[3:])
 
@@ -69,6 +103,28 @@ def test_by_default_a_name_that_stands_nowhere_else_goes_with_its_address(spark)
     assert values(sanitise(docs)) == [(0, "Ask [REDACTED] at [EMAIL] or call"), *usual]
 
 
+@pytest.mark.parametrize(("far", "near"), [(1, 0), (3, 0), (7, 3)])
+def test_a_name_goes_however_far_it_stands_from_the_address(spark, far, near):
+    body = "thank you for the order " * 40
+    letters = [f"{{}} {body} {{}}"] * far + [f"{body} {{}} {{}}"] * near + [body] * 50
+    rows = list(enumerate(text.format("Quuxley", "q@shop.example") for text in letters))
+    expected = list(enumerate(text.format("[REDACTED]", "[EMAIL]") for text in letters))
+    assert_same_rows(sanitise(documents(spark, rows)).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("policy", "broadcast_rows"), [(Policy(), 10**6), (Policy(0.6, min_documents=2), 0)]
+)
+def test_sanitised_texts_equal_brute_force(spark, configure, as_if_large, policy, broadcast_rows):
+    configure({"spark.caskledger.broadcastRows": broadcast_rows})
+    rows = [(i, f"{prose(i % 6, 20)} {prose(i + 9, 30)} k{i % 9}@mail.example") for i in range(30)]
+    rows += [(i, prose(i, 60)) for i in range(30, 70)]
+    rows += [(70, f"a@b.example {prose(70, 40)} c@d.example or k1@mail.example")] * 2
+    ids, texts = zip(*rows)
+    expected = list(zip(ids, plain_sanitised(texts, policy)))
+    assert_same_rows(sanitise(documents(spark, rows), policy).collect(), expected)
+
+
 def test_the_threshold_applies_to_the_share_of_information_disclosed(spark):
     # The entity is in 3 of 63 documents and the term in 6, so log(63 / 6) / log(63 / 3) = 0.772.
     docs = documents(spark, clinic() + [(60 + number, "Quuxville") for number in range(3)])

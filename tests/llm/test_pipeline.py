@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from caskledger.storage.scratch import materialize
 from tests.llm.corpus import junk, odd_rows, prose
+from tests.llm.test_personal_data import plain_sanitised
 from tests.support import values
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -50,7 +51,9 @@ def test_each_filter_drops_what_it_is_for_and_no_clean_document(stages):
 
 
 def test_only_the_text_with_personal_data_changes(stages):
-    safe = f"{LETTER} [REDACTED] [EMAIL]"
+    ids, texts = zip(*stages[3].select("doc_id", "text").fillna("").collect())
+    safe = plain_sanitised(texts)[ids.index(PRIVATE)]
+    assert safe.endswith(" Th er on an re he in ed. [REDACTED] [EMAIL]")
     changed = stages[4].exceptAll(stages[0])
     assert values(changed, "doc_id", "text", "n_chars") == [(PRIVATE, safe, len(safe))]
 
