@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
 1. A window of a document has as many word shingles as some item. It may start at any word.
+   A document with fewer shingles than that is its own one window.
 2. Windows and items get a weighted 64-bit SimHash. Running sums make that a constant amount of
    work per window, and several of the 64 vote counters share one long.
 3. Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
@@ -199,12 +200,13 @@ def _suspect_tiles(docs: DataFrame, index: _Index, min_similarity: float) -> Dat
     """
     width, stride = index.shingle_words, index.sizes[-1]
     shingles = _shingles(docs.select(row_key(), _words("text").alias("words")), width)
-    hits = index.known(shingles)
+    shortest = F.least(F.size("words") - width + 1, F.lit(index.sizes[0]))
+    hits = index.known(shingles.withColumn("fewest", F.floor(min_similarity * shortest)))
     latest = F.col("position") - F.col("position") % stride
-    touched = hits.select("key", F.explode(F.array(latest, latest - stride)).alias("offset"))
-    fewest = math.floor(min_similarity * index.sizes[0])
-    dense = touched.where("offset >= 0").groupBy("key", "offset").count()
-    dense = dense.where(F.col("count") >= fewest)
+    offsets = F.explode(F.array(latest, latest - stride)).alias("offset")
+    touched = hits.select("key", "fewest", offsets)
+    dense = touched.where("offset >= 0").groupBy("key", "fewest", "offset").count()
+    dense = dense.where(F.col("count") >= F.col("fewest"))
     suspects = dense.groupBy("key").agg(F.collect_list("offset").alias("offsets"))
 
     texts = join_findings(docs, store_findings(suspects, F.size("offsets")), "inner")
@@ -221,25 +223,27 @@ def _suspect_tiles(docs: DataFrame, index: _Index, min_similarity: float) -> Dat
 
 def _windows(tiles: DataFrame, index: _Index, min_similarity: float) -> DataFrame:
     """The ``fingerprint`` and ``total`` weight of each window that could match some item."""
-    spread = tiles.select("tile", "shingles").repartition(shuffle_tasks(tiles), "tile")
-    shingles = spread.select("tile", F.posexplode("shingles").alias("at", "shingle"))
+    spread = tiles.select("tile", "offset", "shingles").repartition(shuffle_tasks(tiles), "tile")
+    shingles = spread.select("tile", "offset", F.posexplode("shingles").alias("at", "shingle"))
     weighed = shingles.join(index.weights, "shingle", "left")
     weight = F.coalesce("weight", F.lit(_FULL_WEIGHT))
     added = {"known": F.col("weight").isNotNull().cast("long")}
     added |= index.counters.votes(F.col("shingle"), weight)
     so_far = Window.partitionBy("tile").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     step = F.struct("at", *(F.sum(added[name]).over(so_far).alias(name) for name in added))
-    steps = weighed.select("tile", step.alias("step"))
-    running = steps.groupBy("tile").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    steps = weighed.select("tile", "offset", step.alias("step")).groupBy("tile", "offset")
+    running = steps.agg(F.sort_array(F.collect_list("step")).alias("steps"))
 
     start, size = F.col("start"), F.col("size")
     starts = F.sequence(F.lit(0), F.least(F.size("steps"), F.lit(index.sizes[-1])) - 1)
     windows = running.withColumn("start", F.explode(starts))
     windows = windows.withColumn("size", F.explode(F.lit(np.array(index.sizes, np.int32))))
-    # Null for a window that runs past the end of its tile.
-    last, before = F.get("steps", start + size - 1), F.get("steps", start - 1)
+    # A first tile that is shorter than an item holds its whole document.
+    length = F.when(F.col("offset") + start == 0, F.least(size, F.size("steps"))).otherwise(size)
+    # Null for any other window that runs past the end of its tile.
+    last, before = F.get("steps", start + length - 1), F.get("steps", start - 1)
     sums = {name: last[name] - F.coalesce(before[name], F.lit(0)) for name in added}
-    possible = windows.where(sums["known"] / size >= min_similarity)
+    possible = windows.where(sums["known"] / length >= min_similarity)
     fingerprint = index.counters.fingerprint(sums).alias("fingerprint")
     return possible.select("tile", "start", "size", sums["total"].alias("total"), fingerprint)
 
@@ -270,6 +274,7 @@ def _compared(candidates: DataFrame, tiles: DataFrame, index: _Index) -> DataFra
     """Each candidate's ``similarity``: the weight it shares with its item, over that of either."""
     pair = ["key", "first_word", "size", "total", "item", "item_total"]
     placed = candidates.join(tiles, "tile").withColumn("first_word", F.expr("offset + start"))
+    placed = placed.withColumn("size", F.least("size", F.size("shingles")))
     window = F.slice("shingles", F.col("start") + 1, F.col("size"))
     shingles = placed.select(*pair, F.explode(window).alias("shingle"))
     counted = shingles.groupBy(*pair, "shingle").agg(F.count("*").alias("in_window"))

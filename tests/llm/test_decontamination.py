@@ -32,7 +32,7 @@ def shingles_of(text: str | None) -> list[int]:
 
 
 def brute_force(text: str, rule: Matching) -> list[tuple]:
-    """Every window of every item's size, fingerprinted and compared on its own."""
+    """Every window of every item's size, or all of a shorter text, compared on its own."""
     items = {item_id: shingles_of(item) for item_id, item in ITEMS}
     spread = Counter(shingle for item in items.values() for shingle in set(item))
 
@@ -45,14 +45,14 @@ def brute_force(text: str, rule: Matching) -> list[tuple]:
 
     shingles, leaks = shingles_of(text), []
     for item_id, item in items.items():
-        matches, theirs = [], Counter(item)
-        for start in range(len(shingles) - len(item) + 1):
-            ours = Counter(shingles[start : start + len(item)])
+        matches, theirs, size = [], Counter(item), min(len(item), len(shingles))
+        for start in range(len(shingles) - size + 1):
+            ours = Counter(shingles[start : start + size])
             similarity = mass(ours & theirs).sum() / mass(ours | theirs).sum()
             if similarity >= rule.min_similarity:
                 if (simhash(ours) != simhash(theirs)).sum() <= rule.radius:
                     matches.append((-similarity, start))
-        leaks += [(-best, item_id, start, len(item) + 4) for best, start in sorted(matches)[:1]]
+        leaks += [(-best, item_id, start, size + 4) for best, start in sorted(matches)[:1]]
     return sorted(leaks, reverse=True)
 
 
@@ -79,6 +79,8 @@ def leaky_documents() -> list[tuple[int, str]]:
 def test_leaks_equal_brute_force(spark, configure, as_if_large, rule, broadcast_rows):
     configure({"spark.caskledger.broadcastRows": broadcast_rows})
     rows = leaky_documents()
+    cuts = (slice(-1), slice(2, None), slice(8, None), slice(20))
+    rows += enumerate((" ".join(item.split()[cut]) for _, item in ITEMS for cut in cuts), 1000)
     expected = [(doc_id, *leak) for doc_id, text in rows for leak in brute_force(text, rule)]
     found = find_leaks(documents(spark, rows), benchmark(spark, ITEMS), rule)
     assert_same_rows(found.selectExpr("doc_id", "inline(leaks)").collect(), expected)
@@ -94,6 +96,22 @@ def test_edited_items_right_at_the_threshold_are_found(spark):
     assert leaks == [(number, number, 0.8) for number, _ in items]
 
 
+def test_a_document_shorter_than_the_item_is_compared_as_a_whole(spark):
+    words = prose(6, 38).split()
+    docs = documents(spark, [(kept, " ".join(words[:kept])) for kept in (37, 32, 31, 5, 4)])
+    found = find_leaks(docs, benchmark(spark, [(7, " ".join(words))]))
+    expected = [(32, 28 / 34, 7, 0, 32), (37, 33 / 34, 7, 0, 37)]
+    assert_same_rows(found.selectExpr("doc_id", "inline(leaks)").collect(), expected)
+
+
+def test_a_question_without_its_light_template_is_found(spark):
+    # It has only 22 of 33 shingles, but the 8 that all items share weigh 1 instead of 4.
+    items = [(i, f"{TEMPLATE} q{i} {prose(i, 24)}") for i in range(8)]
+    docs = documents(spark, [(1, " ".join(items[0][1].split()[11:]))])
+    found = find_leaks(docs, benchmark(spark, items)).selectExpr("doc_id", "inline(leaks)")
+    assert_same_rows(found.collect(), [(1, 88 / 108, 0, 0, 26)])
+
+
 def test_odd_rows_stay_and_no_python_runs_on_the_executors(spark, monkeypatch):
     plans = []
 
