@@ -4,23 +4,25 @@ It minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning
 Risk Estimator" (2017). The share of good text, which that risk needs, is the best-bin estimate of
 Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
-Nothing is sampled. One aggregation sums all documents into the cells of a fixed grid over their
-features, and prior and risk are computed from the cells' counts and centres.
+Nothing is sampled or averaged. Every document's features are stored once, and Spark sums each loss
+and its derivatives over that table. Newton steps keep those passes few.
 """
 
 import math
 import string
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskledger.llm.fitting import descend, sigmoid
+from caskledger.llm.fitting import sigmoid
 from caskledger.llm.rows import matrix, per_row, utf8
 from caskledger.operators.joins import lookup_join
+from caskledger.storage.scratch import materialize, materialize_measured
 
 ACCEPT_FROM = 0.3
 
@@ -36,10 +38,13 @@ FEATURES = (
     "overlong_words",
 )
 
-# Grid steps per feature. At most 4 ** 8 = 65,536 cells are collected, whatever the corpus.
-_STEPS = 4
-_UNITS = 1 << 20
+# Sums are taken in whole units, which add up alike in any order and so for any partitioning.
+_UNITS = 1 << 36
+_WHOLE = "decimal(38, 0)"
+_SUMMED_ROWS = 2048
 _RIDGE = 1e-5
+# A fit ends when its next step promises to lower the loss by less than this.
+_TOLERANCE = 1e-7
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 _PROSE = (string.ascii_letters + string.digits + string.whitespace + ".,'-").encode()
 # Bytes beyond ASCII count as letters, so that no script is at a disadvantage.
@@ -76,15 +81,18 @@ def fit_quality(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     Each row counts, repeated or not, and a null id is never trusted. With no trusted document
     nothing can be learned, and every text scores 0.5.
     """
-    centres, unlabelled, positive = _cells(docs, trusted)
-    if not positive.sum():
+    corpus = _Corpus.store(docs, trusted)
+    if not corpus.trusted:
         return QualityModel((0.0,) * len(FEATURES), 0.0, 0.5)
-    middle = positive @ centres / positive.sum()
-    points = np.column_stack([centres - middle, np.ones(len(centres))])
-    direction = _tell_trusted_from_all(points, positive, unlabelled)
-    prior = _best_bin_prior(points @ direction, positive, unlabelled)
-    *weights, bias = _minimise_risk(points, positive, unlabelled, prior, direction).tolist()
-    return QualityModel(tuple(weights), bias - float(middle @ weights), prior)
+    halves = (replace(corpus, rows=corpus.rows.where(F.col("half") == half)) for half in (0, 1))
+    rankers = np.array([_tell_trusted_from_all(half) for half in halves])
+    prior, cut = _best_bin_prior(corpus, rankers)
+    # The risk is not convex, so the search starts from a border that parts the top bin off.
+    start = rankers.mean(axis=0)
+    start[-1] -= cut
+    start *= 2 / max(start[-1], 0.02)
+    *weights, bias = _minimise_risk(corpus, prior, start).tolist()
+    return QualityModel(tuple(weights), bias - float(corpus.middle @ weights), prior)
 
 
 def text_features(text: bytes) -> list[float]:
@@ -105,69 +113,161 @@ def text_features(text: bytes) -> list[float]:
     ]
 
 
-def _cells(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per occupied cell: its centre, its documents, and the trusted ones among them."""
-    features = per_row(text_features, pa.list_(pa.float64()), utf8())
-    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    marked = lookup_join(docs.select("doc_id", features.alias("features")), marks, ["doc_id"])
-    axes = [F.col("features")[axis] for axis in range(len(FEATURES))]
-    steps = [F.least(F.floor(value * _STEPS), F.lit(_STEPS - 1)) for value in axes]
-    cell = sum(step * _STEPS**axis for axis, step in enumerate(steps))
-    # Whole numbers add up alike in any order, so the model does not depend on the partitioning.
-    means = (F.sum(F.floor(value * _UNITS)) / F.count("*") / _UNITS for value in axes)
-    cells = marked.groupBy(cell.alias("cell")).agg(
-        F.array(*means).alias("centre"),
-        F.count("*").alias("documents"),
-        F.count("trusted").alias("trusted"),
-    )
-    table = cells.toArrow().sort_by("cell")
-    centres = matrix(table["centre"], len(FEATURES))
-    return centres, table["documents"].to_numpy(), table["trusted"].to_numpy()
-
-
-def _tell_trusted_from_all(
-    points: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray
-) -> np.ndarray:
+@dataclass(frozen=True)
+class _Corpus:
+    """A stored row per document, their counts, and the mean features of the trusted ones."""
+
+    rows: DataFrame
+    documents: int
+    trusted: int
+    middle: np.ndarray
+
+    @classmethod
+    def store(cls, docs: DataFrame, trusted: DataFrame) -> "_Corpus":
+        features = per_row(text_features, pa.list_(pa.float64()), utf8())
+        marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+        marked = lookup_join(docs.select("doc_id", features.alias("features")), marks, ["doc_id"])
+        axes = (F.floor(F.col("features")[axis] * _UNITS) for axis in range(len(FEATURES)))
+        sums = (F.sum(F.when(F.col("trusted"), axis.cast(_WHOLE))).cast("double") for axis in axes)
+        half = F.pmod(F.xxhash64("doc_id"), 2).alias("half")
+        marked = marked.select("features", F.isnotnull("trusted").alias("trusted"), half)
+        rows, seen = materialize_measured(
+            marked.hint("rebalance"),
+            documents=F.count("*"),
+            trusted=F.count_if("trusted"),
+            **dict(zip(FEATURES, sums)),
+        )
+        middle = np.array([seen[name] or 0 for name in FEATURES]) / _UNITS / max(seen["trusted"], 1)
+        return cls(rows, seen["documents"], seen["trusted"], middle)
+
+    def means(self, curve: Callable, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean ``_terms`` of the trusted documents taken as good, and of all taken as bad."""
+        middle = self.middle
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _SUMMED_ROWS):
+                    rows = batch.slice(start, _SUMMED_ROWS)
+                    centred = matrix(rows["features"], len(middle)) - middle
+                    points = np.column_stack([centred, np.ones(len(rows))])
+                    trusted = points[rows["trusted"].to_numpy(zero_copy_only=False)]
+                    both = _terms(curve, -trusted, weights), _terms(curve, points, weights)
+                    sums = np.ravel([np.rint(t * _UNITS).astype(np.int64).sum(0) for t in both])
+                    yield pa.record_batch({"term": np.arange(len(sums)), "units": sums})
+
+        parts = self.rows.mapInArrow(summed, "term long, units long")
+        totals = parts.groupBy("term").agg(F.sum(F.col("units").cast(_WHOLE)))
+        sums = np.zeros((2, 1 + len(weights) + len(weights) ** 2))
+        for term, units in totals.collect():
+            sums.flat[term] = int(units) / _UNITS
+        return sums[0] / self.trusted, sums[1] / self.documents
+
+
+def _terms(curve: Callable, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per point one row: the loss at its margin, its gradient, and its second derivatives."""
+    loss, slope, bend = curve((points * weights).sum(axis=1, keepdims=True))
+    second = (bend * points)[:, :, None] * points[:, None, :]
+    return np.hstack([loss, slope * points, second.reshape(len(points), len(weights) ** 2)])
+
+
+def _ridge(strength: float, weights: np.ndarray) -> np.ndarray:
+    """The penalty on large weights, laid out like a row of ``_terms``."""
+    return strength * np.hstack([weights @ weights / 2, weights, np.eye(len(weights)).ravel()])
+
+
+def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, ...]:
+    scores = sigmoid(margins)
+    return np.logaddexp(0, margins), scores, scores * (1 - scores)
+
+
+def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, ...]:
+    scores = sigmoid(margins)
+    return scores, scores * (1 - scores), scores * (1 - scores) * (1 - 2 * scores)
+
+
+def _tell_trusted_from_all(half: _Corpus) -> np.ndarray:
     """Logistic regression of trusted against all documents, which ranks good text above bad."""
-    positive, unlabelled = positive / positive.sum(), unlabelled / unlabelled.sum()
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        errors = sigmoid(points @ weights) * (positive + unlabelled) - positive
-        return errors @ points + 100 * _RIDGE * weights
+    def losses(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # A half's sums are divided by the counts of the whole corpus.
+        loss = 2 * sum(half.means(_logistic_loss, weights)) + _ridge(100 * _RIDGE, weights)
+        return loss, np.zeros_like(loss)
 
-    return descend(gradient, np.zeros(points.shape[1]), steps=500, rate=0.2)
+    return _minimise(losses, np.zeros(len(FEATURES) + 1))
 
 
-def _best_bin_prior(ranking: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def _best_bin_prior(corpus: _Corpus, rankers: np.ndarray) -> tuple[float, float]:
     """The share of good documents: how much rarer top ranks are among all than among the trusted.
 
-    The top is cut where the upper confidence bound of that ratio is lowest.
+    The top is cut where the upper confidence bound of that ratio is lowest. Every document's rank
+    is tried, range by range, and the best one is returned too. Each half is ranked by the other's
+    fit, since its own would favour its trusted documents and make the share too small.
     """
-    order = np.argsort(-ranking, kind="stable")
-    of_positive = np.cumsum(positive[order]) / positive.sum()
-    of_all = np.cumsum(unlabelled[order]) / unlabelled.sum()
-    doubt = sum(math.sqrt(math.log(40) / (2 * counts.sum())) for counts in (positive, unlabelled))
-    cut = np.argmax(of_positive / (of_all + doubt))
-    return min(1.0, float(of_all[cut] / of_positive[cut]))
-
-
-def _minimise_risk(
-    points: np.ndarray,
-    positive: np.ndarray,
-    unlabelled: np.ndarray,
-    prior: float,
-    start: np.ndarray,
-) -> np.ndarray:
+
+    def margin(ranker: np.ndarray) -> Column:
+        *weights, bias = ranker.tolist()
+        centred = (F.col("features")[axis] - at for axis, at in enumerate(corpus.middle.tolist()))
+        return sum(value * weight for value, weight in zip(centred, weights)) + bias
+
+    rank = F.when(F.col("half") == 0, margin(rankers[1])).otherwise(margin(rankers[0]))
+    ranks = corpus.rows.groupBy(rank.alias("rank")).agg(
+        F.count_if("trusted").alias("trusted"), F.count("*").alias("documents")
+    )
+    ranks = ranks.repartitionByRange("rank")
+    ranks = materialize(ranks.withColumn("range", F.spark_partition_id()))
+    # One row per partition.
+    ranges = sorted(ranks.groupBy("range").sum("trusted", "documents").collect(), reverse=True)
+    numbers, *counts = np.array(ranges).T
+    so_far = Window.partitionBy("range").orderBy(F.desc("rank"))
+
+    def share(name: str, per_range: np.ndarray) -> Column:
+        above = np.zeros(numbers[0] + 1, np.int64)
+        above[numbers] = np.cumsum(per_range) - per_range
+        return (F.get(F.lit(above), "range") + F.sum(name).over(so_far)) / int(per_range.sum())
+
+    of_trusted, of_all = map(share, ("trusted", "documents"), counts)
+    doubt = sum(math.sqrt(math.log(40) / (2 * n)) for n in (corpus.trusted, corpus.documents))
+    cuts = ranks.select("rank", of_trusted.alias("of_trusted"), of_all.alias("of_all"))
+    merit = F.col("of_trusted") / (F.col("of_all") + doubt)
+    best = cuts.agg(F.max(F.struct(merit, "rank", "of_trusted", "of_all"))).first()[0]
+    return min(1.0, best["of_all"] / best["of_trusted"]), best["rank"]
+
+
+def _minimise_risk(corpus: _Corpus, prior: float, start: np.ndarray) -> np.ndarray:
     """Minimise the sigmoid loss on good documents plus that on bad ones, kept from going negative.
 
     Nobody marked the bad ones: their loss is that of all documents less the good ones' part in it.
     """
-    good = prior * positive / positive.sum()
-    bad = unlabelled / unlabelled.sum() - good
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        scores = sigmoid(points @ weights)
-        pull = bad - good if bad @ scores >= 0 else -good
-        return (pull * scores * (1 - scores)) @ points + _RIDGE * weights
 
-    return descend(gradient, start, steps=1500, rate=0.2)
+    def losses(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rejected, accepted = corpus.means(_sigmoid_loss, weights)
+        bad = accepted + prior * rejected
+        bad[0] -= prior
+        return prior * rejected + _ridge(_RIDGE, weights), bad
+
+    return _minimise(losses, start)
+
+
+def _minimise(losses: Callable, weights: np.ndarray) -> np.ndarray:
+    """Damped Newton steps on the sum of two losses, of which the second counts only above zero."""
+    size = len(weights)
+    first, second = slice(1, size + 1), slice(size + 1, None)
+    plain, clipped = losses(weights)
+    damping, pull = _RIDGE, float(clipped[0] > 0)
+    while True:
+        bends, axes = np.linalg.eigh((plain + pull * clipped)[second].reshape(size, size))
+        inverse = axes / (abs(bends) + damping) @ axes.T
+        free, push = -inverse @ plain[first], -inverse @ clipped[first]
+        # The second loss pulls only as far as it takes to bring it down to zero.
+        excess, reach = clipped[0] + clipped[first] @ free, -clipped[first] @ push
+        pull = np.clip(excess, 0, reach) / reach if reach else 0.0
+        step = free + pull * push
+        now = plain[0] + max(0, clipped[0])
+        promised = plain[0] + plain[first] @ step + max(0, clipped[0] + clipped[first] @ step)
+        if not now - promised > _TOLERANCE:
+            return weights
+        new_plain, new_clipped = losses(weights + step)
+        if new_plain[0] + max(0, new_clipped[0]) < now - (now - promised) / 10:
+            weights, plain, clipped, damping = weights + step, new_plain, new_clipped, damping / 3
+        else:
+            damping = max(4 * damping, _RIDGE)

@@ -29,6 +29,20 @@ def test_quality_is_whatever_the_trusted_documents_look_like(spark):
     assert [score >= ACCEPT_FROM for score in scores(spark, model, rows)] == [False, True] * 100
 
 
+def test_junk_that_differs_only_a_little_from_good_text_is_learned(spark):
+    def text(seed: int) -> str:
+        # Made up for the test: every fourth text has a sixth of its words in capitals.
+        words = prose(seed, 120).split()
+        return " ".join(w.upper() if seed % 4 == at % 6 == 0 else w for at, w in enumerate(words))
+
+    rows = [(seed, text(seed)) for seed in range(400)]
+    assert max(max(text_features(text.encode())) for _, text in rows) < 0.25
+    model = fit_quality(documents(spark, rows), trusted(spark, range(1, 400, 2)))
+    assert model.prior == pytest.approx(0.75, abs=0.03)
+    accepted = [score >= ACCEPT_FROM for score in scores(spark, model, rows)]
+    assert accepted == [False, True, True, True] * 100
+
+
 def test_odd_rows_get_a_score_and_null_that_of_the_empty_text(spark):
     model = fit_quality(documents(spark, odd_rows()), trusted(spark, [9005, 9005, 9006, None, 1]))
     found = scores(spark, model, odd_rows())
