@@ -197,8 +197,19 @@ def _extend_silver(draft: Draft, bronze: Snapshot, load_no: int, brought: dict[s
 
 
 def _delete_loaded(draft: Draft, tables: tuple[str, ...], days: Period) -> dict[str, int]:
+    """Write the months that hold rows loaded within ``days`` anew without them."""
+    loaded_then = days.holds("load_date")
+
     def delete(table: str) -> int:
-        removed = draft.delete(table, days.holds("load_date"))
+        rows, month = draft.read(table), draft.tables[table]["partition_by"]
+        label = F.col(month).cast("string")
+        # One row per month.
+        hit = dict(rows.where(loaded_then).groupBy(label).count().collect())
+        if hit:
+            affected = label.isin([*hit]) | (label.isNull() & F.lit(None in hit))
+            rest = rows.where(affected & ~loaded_then.eqNullSafe(True))
+            draft.replace_partitions(table, rest.hint("rebalance", month), also=hit)
+        removed = sum(hit.values())
         log.info("%s: withdrawing %d rows", table, removed)
         return removed
 

@@ -7,11 +7,12 @@ nothing, nobody sees old and new tables mixed, and a retry needs no clean-up.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from posixpath import basename
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,8 @@ FORMATS = {
 # Keeps a table that a stream appends to from falling into ever more small files.
 MERGE_AFTER_APPENDS = 64
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def file_reader(spark: SparkSession, schema: StructType, file_format: str) -> DataFrameReader:
     """A reader for files that were written in one of the ``FORMATS``."""
@@ -199,28 +202,21 @@ class Draft(Snapshot):
             return self.append(name, rows)
         return self.replace(name, rows, partition_by)
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into; the others keep their files."""
-        if not self._table(name)["partition_by"]:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, also: Iterable[str | None] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` fall into; the others keep their files.
+
+        Those whose values ``also`` gives as text are replaced even if no row falls into them.
+        """
+        if not (column := self._table(name)["partition_by"]):
             raise TableError(f"table '{name}' is not partitioned")
         fresh = self._write_into(name, rows)["folders"]
-        replaced = {basename(folder) for folder in fresh}
-        kept = [f for f in self.tables[name]["folders"] if basename(f) not in replaced]
+        replaced = {unquote(basename(folder)) for folder in fresh}
+        replaced |= {f"{column}={value or _NULL_PARTITION}" for value in also}
+        kept = [f for f in self.tables[name]["folders"] if unquote(basename(f)) not in replaced]
         self.tables[name]["folders"] = kept + fresh
 
-    def delete(self, name: str, unwanted: Column) -> int:
-        """Leave some rows out, rewriting only the folders that hold any. Returns their number."""
-        table = self._table(name)
-        holder = F.regexp_extract(F.input_file_name(), rf".*/({name}/written=.*)/", 1)
-        holders = self.read(name).where(unwanted).select(F.url_decode(holder).alias("folder"))
-        # One row per folder, of which the manifest already has a list.
-        hit = dict(holders.groupBy("folder").count().collect())
-        if hit:
-            rest = self._scan(name, table | {"folders": [*hit]}).where(~unwanted.eqNullSafe(True))
-            untouched = [folder for folder in table["folders"] if folder not in hit]
-            table["folders"] = untouched + self._write_into(name, rest)["folders"]
-        return sum(hit.values())
-
     def define_view(self, name: str, source: str, sql: str) -> None:
         """Create or replace a view; ``sql`` calls the table ``source`` by ``{source}``."""
         self.views[name] = {"source": source, "sql": sql}
@@ -229,10 +225,6 @@ class Draft(Snapshot):
         """Leave a table out of this version, if it is there. Earlier versions keep it."""
         self.tables.pop(name, None)
 
-    def drop_column(self, name: str, column: str) -> None:
-        """Leave a column out of a table. Its files stay as they are."""
-        self.tables[name]["schema"] = self.read(name).drop(column).schema.jsonValue()
-
     def clear(self) -> None:
         """Start this version from nothing, as a full refresh does."""
         self.tables, self.views, self.marks = {}, {}, {}

@@ -72,6 +72,18 @@ def test_loads_and_withdrawals_leave_other_months_and_all_keys_alone(warehouse):
     assert profits() == [(1, "Acme", 14), (1, "Acme Ltd", 14)]
 
 
+def test_a_withdrawal_rewrites_each_affected_month_whole_and_keeps_its_other_rows(warehouse):
+    days = [{"sales_date": day} for day in ("2016-02-02", "2016-03-02", None)]
+    load(warehouse, "march", retail_sales=days)
+    before = set(warehouse.silver.snapshot().paths("fact_sales"))
+    load(warehouse, "april", retail_sales=[IN_APRIL | day for day in days[1:]])
+
+    warehouse.withdraw(APRIL)
+    assert values(warehouse.silver.read("fact_sales"), "sale_id") == [(1,), (2,), (3,)]
+    untouched = before.intersection(warehouse.silver.snapshot().paths("fact_sales"))
+    assert [path.rpartition("=")[2] for path in untouched] == ["2016-02-01"]
+
+
 @pytest.mark.parametrize("broken", ["bronze", "silver", "gold"])
 def test_a_load_that_failed_in_any_layer_can_be_offered_again(warehouse, monkeypatch, broken):
     def full_disk(*_) -> None:
