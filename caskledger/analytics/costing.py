@@ -125,14 +125,12 @@ def moving_average_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
         purchases.selectExpr("inventory_id", "receiving_date AS day", "quantity", "dollars"),
         sales.selectExpr("inventory_id", "sales_date AS day", "sales_quantity"),
     )
-    days = (
-        colocate(lines.dropna(subset=["inventory_id", "day"]), ["inventory_id"])
-        .groupBy("inventory_id", "day")
-        .agg(
-            total("quantity").alias("received"),
-            total("dollars").cast("double").alias("paid"),
-            total("sales_quantity").alias("sold"),
-        )
+    days = colocate(lines.dropna(subset=["inventory_id", "day"]), ["inventory_id"], ["day"]).select(
+        "inventory_id",
+        "day",
+        F.zeroifnull("quantity").alias("received"),
+        F.zeroifnull("dollars").cast("double").alias("paid"),
+        F.zeroifnull("sales_quantity").alias("sold"),
     )
 
     def books(stock: Column, cost: Column, charged: Column, uncovered: Column) -> Column:

@@ -110,13 +110,11 @@ def stockout_spells(
         opening_stock(beg_inventory).withColumn("day", F.lit(period.first)),
         movements(sales, purchases).where(period.holds("day")),
     )
-    change = F.coalesce("opening", "received", -F.col("sold"))
+    change = F.coalesce("opening", "received", -F.col("sold")).alias("change")
     history = Window.partitionBy("inventory_id").orderBy("day")
     held_until = F.coalesce(F.date_sub(F.lead("day").over(history), 1), F.lit(period.last))
     return (
-        colocate(changes, ["inventory_id"])
-        .groupBy("inventory_id", "day")
-        .agg(F.sum(change).alias("change"))
+        colocate(changes.select("inventory_id", "day", change), ["inventory_id"], ["day"])
         .withColumns({"balance": F.sum("change").over(history), "held_until": held_until})
         # The days of one spell have the same number of days in stock before them.
         .withColumn("spell", F.count_if(F.col("balance") > 0).over(history))

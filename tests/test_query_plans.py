@@ -1,11 +1,13 @@
 """The shape of the main plans, which decides how they behave on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from caskledger.catalog import QUERIES
-from tests.support import final_plan
+from tests.support import final_plan, values
 
 
 def plan_of(spark, folders, name: str) -> str:
@@ -45,3 +47,15 @@ def test_facts_are_built_without_a_shuffle_or_a_sort(spark, folders, as_if_large
 )
 def test_large_tables_are_neither_broadcast_nor_gathered(spark, folders, as_if_large, name):
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(spark, folders, name))
+
+
+@pytest.mark.parametrize("name", ["stockout_spells", "moving_average_cost"])
+@pytest.mark.parametrize("hot_lines", [0, 400])
+def test_more_stock_histories_make_more_tasks_not_larger_ones(worked, configure, name, hot_lines):
+    sales = [{"inventory_id": str(number)} for number in range(400)] + [{}] * hot_lines
+    expected = values(worked(QUERIES[name], retail_sales=sales, purchases=[{}]))
+    configure({"spark.caskledger.taskRows": "20", "spark.caskledger.hotGroupRows": "0"})
+    found = worked(QUERIES[name], retail_sales=sales, purchases=[{}])
+    placed = values(found.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in placed] == expected
+    assert max(Counter(row[-1] for row in placed).values()) <= 40
