@@ -208,7 +208,7 @@ def _delete_loaded(draft: Draft, tables: tuple[str, ...], days: Period) -> dict[
         if hit:
             affected = label.isin([*hit]) | (label.isNull() & F.lit(None in hit))
             rest = rows.where(affected & ~loaded_then.eqNullSafe(True))
-            draft.replace_partitions(table, rest.hint("rebalance", month), also=hit)
+            draft.replace_partitions(table, rest, also=hit)
         removed = sum(hit.values())
         log.info("%s: withdrawing %d rows", table, removed)
         return removed

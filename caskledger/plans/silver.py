@@ -161,10 +161,10 @@ def fact_inventory(beg_inventory: DataFrame, end_inventory: DataFrame) -> DataFr
 def append_by_month(draft: Draft, name: str, rows: DataFrame, day: str, month: str) -> DataFrame:
     """Add rows to a table with a partition per ``month`` of ``day``, and one for undated rows.
 
-    Rebalancing gathers a small month in one file and spreads a large one over many tasks.
+    Rows are written by the task that reads them, into one file per month that it meets. Gathering
+    the months first would shuffle several times the bytes that are stored.
     """
-    dated = rows.withColumn(month, month_of(day)).hint("rebalance", month)
-    return draft.create_or_append(name, dated, partition_by=month)
+    return draft.create_or_append(name, rows.withColumn(month, month_of(day)), partition_by=month)
 
 
 def publish_silver(

@@ -1,5 +1,6 @@
 """The warehouse that is kept load by load."""
 
+import re
 from datetime import date
 
 import pytest
@@ -11,7 +12,8 @@ from caskledger.incremental.warehouse import Warehouse
 from caskledger.plans import steps
 from caskledger.schemas import DAILY_FEEDS
 from caskledger.sources.tables import read_feeds
-from tests.support import table, values
+from caskledger.storage.layer import Layer
+from tests.support import final_plan, table, values
 
 APRIL = Period(date(2016, 4, 1), date(2016, 4, 30))
 IN_APRIL = {"load_date": "2016-04-30"}
@@ -22,6 +24,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.at(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def monthly_writes(monkeypatch) -> dict[str, str]:
+    """The plan of the latest write to each table that is stored by month."""
+    plans, write_files = {}, Layer.write_files
+
+    def recorded(layer, name, rows, path, file_format, partition_by) -> None:
+        if partition_by and partition_by.endswith("month"):
+            plans[name] = final_plan(rows)
+        write_files(layer, name, rows, path, file_format, partition_by)
+
+    monkeypatch.setattr(Layer, "write_files", recorded)
+    return plans
+
+
 def load(warehouse: Warehouse, name: str, **rows: list[dict]) -> None:
     spark = warehouse.bronze.spark
     warehouse.apply_load(name, {feed: table(spark, feed, *rows[feed]) for feed in rows})
@@ -103,3 +119,13 @@ def test_loads_are_not_mixed_into_a_refreshed_bronze(spark, warehouse):
         draft.replace("retail_sales", table(spark, "retail_sales", {}))
     with pytest.raises(TableError, match="not built from named loads"):
         load(warehouse, "monday", retail_sales=[{}])
+
+
+def test_a_withdrawal_rewrites_its_months_without_a_shuffle(warehouse, monthly_writes):
+    lines = [{"load_date": "2016-04-01"}, IN_APRIL]
+    load(warehouse, "april", retail_sales=lines, purchases=lines)
+    monthly_writes.clear()
+    warehouse.withdraw(Period(APRIL.last, APRIL.last))
+    assert monthly_writes.keys() == {"retail_sales", "purchases", "fact_sales", "fact_purchases"}
+    assert not re.search("Exchange|Sort", "".join(monthly_writes.values()))
+    assert values(warehouse.gold.read("product_pnl"), "gross_profit") == [(4,)]
