@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from caskledger.llm import personal_data
 from caskledger.llm.identifiers import find_identifiers
 from caskledger.llm.personal_data import Policy, find_personal_data, sanitise
 from tests.llm.corpus import documents, odd_rows, prose
@@ -150,3 +151,24 @@ def test_an_entity_in_every_document_has_nothing_to_disclose(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize(("common_forms", "most_looked_up"), [(1000, 200), (150, 2400)])
+def test_common_harmless_terms_are_settled_before_the_shuffle(
+    spark, configure, monkeypatch, common_forms, most_looked_up
+):
+    looked_up, lookup_join = [], personal_data.lookup_join
+
+    def counted(rows, lookup, keys, *how):
+        if keys == ["form"]:
+            looked_up.append(rows.count())
+        return lookup_join(rows, lookup, keys, *how)
+
+    monkeypatch.setattr(personal_data, "lookup_join", counted)
+    monkeypatch.setattr(personal_data, "_COMMON_FORMS", common_forms, raising=False)
+    configure({"spark.caskledger.broadcastRows": 0})
+    usual = " ".join(f"word{number}" for number in range(200))
+    texts = [f"Name{i} {usual} k{i}@mail.example" for i in range(40)] + [usual] * 20
+    sanitised = sanitise(documents(spark, list(enumerate(texts))))
+    assert_same_rows(sanitised.collect(), enumerate(plain_sanitised(texts)))
+    assert 0 < sum(looked_up) <= most_looked_up
