@@ -121,6 +121,12 @@ def test_loads_are_not_mixed_into_a_refreshed_bronze(spark, warehouse):
         load(warehouse, "monday", retail_sales=[{}])
 
 
+def test_a_load_is_stored_by_month_without_a_shuffle(warehouse, monthly_writes):
+    load(warehouse, "spring", retail_sales=[{}, IN_APRIL], purchases=[{}, IN_APRIL])
+    assert monthly_writes.keys() == {*DAILY_FEEDS, "fact_sales", "fact_purchases"}
+    assert not re.search("Exchange|Sort", "".join(monthly_writes.values()))
+
+
 def test_a_withdrawal_rewrites_its_months_without_a_shuffle(warehouse, monthly_writes):
     lines = [{"load_date": "2016-04-01"}, IN_APRIL]
     load(warehouse, "april", retail_sales=lines, purchases=lines)
