@@ -34,9 +34,17 @@ def apply_once(layer: Layer, load: str, change: Callable[[Draft], object]) -> bo
 
 
 def merge_totals(
-    stored: DataFrame, fresh: DataFrame, keys: Sequence[str], maxima: Collection[str] = ()
+    stored: DataFrame,
+    fresh: DataFrame,
+    keys: Sequence[str],
+    maxima: Collection[str] = (),
+    in_ranges: bool = False,
 ) -> DataFrame:
-    """Combine two tables of totals: the columns in ``maxima`` by the greater, all others by sum."""
+    """Combine two tables of totals: the columns in ``maxima`` by the greater, all others by sum.
+
+    With ``in_ranges`` each task combines an even range of the ``keys``, so the result can be
+    stored by the first of them in few files without a second shuffle.
+    """
     merged = [
         (F.max if column.name in maxima else F.sum)(column.name)
         .cast(column.dataType)
@@ -44,4 +52,7 @@ def merge_totals(
         for column in stored.schema
         if column.name not in keys
     ]
-    return stack(stored, fresh).groupBy(*keys).agg(*merged)
+    both = stack(stored, fresh)
+    if in_ranges:
+        both = both.repartitionByRange(*keys)
+    return both.groupBy(*keys).agg(*merged)

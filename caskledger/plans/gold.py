@@ -6,6 +6,8 @@ the two aggregates meet in the same partitions without a further shuffle.
 """
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,17 +62,22 @@ def purchases_by_product(purchases: DataFrame) -> DataFrame:
     return totals_by(purchases, PRODUCT, purchase_totals())
 
 
-def match_purchases(sold: DataFrame, bought: DataFrame) -> DataFrame:
+def match_purchases(sold: DataFrame, bought: DataFrame | None) -> DataFrame:
     """Every sold product with its purchase totals and its vendor.
 
     A product with a null brand, description or size matches no purchases. The vendor is the one
-    it was bought from, else the one on its sales lines.
+    it was bought from, else the one on its sales lines. ``bought`` is None where the rows of
+    ``sold`` hold the totals of both sides already, which spares the join.
     """
-    vendor = F.coalesce("purchase_vendor", "sales_vendor")
-    return sold.join(bought, PRODUCT, "left").withColumn("vendor_number", vendor)
+    if bought is None:
+        named = reduce(and_, [F.col(key).isNotNull() for key in PRODUCT])
+        matched = sold.withColumns({name: F.when(named, F.col(name)) for name in purchase_totals()})
+    else:
+        matched = sold.join(bought, PRODUCT, "left")
+    return matched.withColumn("vendor_number", F.coalesce("purchase_vendor", "sales_vendor"))
 
 
-def pnl_from_totals(sold: DataFrame, bought: DataFrame, vendors: DataFrame) -> DataFrame:
+def pnl_from_totals(sold: DataFrame, bought: DataFrame | None, vendors: DataFrame) -> DataFrame:
     """Profit and loss from per-product totals, one row per product and name of its vendor.
 
     Missing purchases count as no cost, but missing tax leaves profit and margin unknown.

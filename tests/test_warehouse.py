@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +136,27 @@ def test_a_withdrawal_rewrites_its_months_without_a_shuffle(warehouse, monthly_w
     assert monthly_writes.keys() == {"retail_sales", "purchases", "fact_sales", "fact_purchases"}
     assert not re.search("Exchange|Sort", "".join(monthly_writes.values()))
     assert values(warehouse.gold.read("product_pnl"), "gross_profit") == [(4,)]
+
+
+def test_a_load_shuffles_the_stored_product_totals_only_once(warehouse, monkeypatch):
+    plans, write_files = {}, warehouse.gold.write_files
+
+    def recorded(name, rows, *details) -> None:
+        plans[name] = final_plan(rows)
+        write_files(name, rows, *details)
+
+    lines = [{}, {"size": None}]
+    load(warehouse, "monday", retail_sales=lines, purchases=lines)
+    monkeypatch.setattr(warehouse.gold, "write_files", recorded)
+    load(warehouse, "tuesday", retail_sales=lines, purchases=lines)
+
+    per_product = plans["product_totals"] + plans["product_pnl_buckets"]
+    assert len(re.findall(r"\bExchange", per_product)) == 1
+    assert re.findall(r"Join \[(\w+)", per_product) == ["vendor_number"]
+    assert values(warehouse.gold.read("product_pnl"), "gross_profit") == [(8,), (20,)]
+
+
+def test_a_load_is_stored_with_zstandard_in_every_layer(warehouse, tmp_path):
+    load(warehouse, "monday", retail_sales=[{}], purchases=[{}])
+    files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
