@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from caskledger.llm import plain_sql, queries
+from tests.llm.corpus import documents, prose
 from tests.llm.test_personal_data import plain_identifiers
 from tests.llm.test_repeated_substrings import brute_force
 from tests.llm.test_simhash import plain_fingerprint
@@ -84,13 +85,25 @@ def test_fingerprints_are_sixteen_hex_digits(spark, texts):
 
 
 def test_repeated_substrings_equal_brute_force(spark, texts):
+    sizes = [len(text.encode()) for _, text in texts]
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept))
-        for (doc_id, text), (_, kept, runs) in zip(texts, brute_force(texts, 400))
+        (doc_id, size, size - len(kept), len(runs), sha256(kept), bool(runs))
+        for size, (doc_id, kept, runs) in zip(sizes, brute_force(texts, 400))
     ]
     assert_same_rows(queries.repeated_substrings(spark, data_dir("sf0.001")).collect(), expected)
 
 
+def test_documents_with_repeats_are_marked_whatever_their_length(spark, tmp_path):
+    # All texts are made up for the test.
+    shared, too_short, twice = prose(1, 100)[:400], prose(2, 100)[:399], prose(3, 100)
+    marked = [f"<{shared}>", f"{prose(4, 2000)}[{shared}]", f"{twice} and again: {twice}"]
+    clean = [f"<{too_short}>", f"[{too_short}]", prose(5, 3000), "", None]
+    documents(spark, enumerate(marked + clean)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_substrings(spark, str(tmp_path))
+    expected = [True] * len(marked) + [False] * len(clean)
+    assert values(found, "doc_id", "has_repeats") == list(enumerate(expected))
+
+
 def test_language_model_scores_equal_brute_force(spark, texts):
     counts = ngram_counts((text for _, text in texts), 3)
     expected = [(i, *plain_score(text, counts, ngram_counts([text], 3), 3)) for i, text in texts]
