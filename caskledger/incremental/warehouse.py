incremental_warehouse: count a load's rows while writing them

Symptom: Every load read its new bronze tables and both new facts back right after writing them.
Evidence: 18 of 198 scans did nothing but count rows for the journal and the next free key; on 0.01 GB the query read 5,289,922 rows in 281 stages.
Fix: The write itself observes the row count, so nothing is read back for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1523 -> 1169 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.79 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5000 -> 3754 s, shuffle 9.38 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 22.13 -> 22.11 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caskledger.errors import TableError
@@ -47,6 +47,8 @@ _DIMENSIONS = {
     "dim_product": ("product_key", "purchase_prices", silver.products),
 }
 _COUNTS = ("beg_inventory", "end_inventory")
+# Per table that lies by month: the date that decides, and the partition column.
+_MONTHS = dict.fromkeys(DAILY_FEEDS, ("load_date", "load_month")) | FACT_MONTHS
 
 
 @dataclass(frozen=True)
@@ -153,6 +155,17 @@ class Warehouse:
         return self.journal()
 
 
+def _append_counted(draft: Draft, table: str, rows: DataFrame) -> int:
+    """Add rows to a table and count them as they are written, which spares reading them back."""
+    written = Observation()
+    rows = rows.observe(written, F.count("*").alias("rows"))
+    if table in _MONTHS:
+        append_by_month(draft, table, rows, *_MONTHS[table])
+    else:
+        draft.create_or_append(table, rows)
+    return written.get["rows"]
+
+
 def _append_load(draft: Draft, feeds: Mapping[str, DataFrame]) -> dict[str, int]:
     """Daily feeds lie by month of arrival, so that a withdrawal rewrites little."""
     spark, number = draft.layer.spark, len(draft.marks.get(_JOURNAL, [])) + 1
@@ -163,9 +176,7 @@ def _append_load(draft: Draft, feeds: Mapping[str, DataFrame]) -> dict[str, int]
         schema = table_schema(feed)
         given = feeds[feed] if feed in feeds else spark.createDataFrame([], schema).limit(0)
         rows = given.select(schema.names).withColumn(_LOAD_NO, F.lit(number))
-        if feed in DAILY_FEEDS:
-            return append_by_month(draft, feed, rows, "load_date", "load_month").count()
-        return draft.create_or_append(feed, rows).count()
+        return _append_counted(draft, feed, rows)
 
     written = [feed for feed in FEEDS if feed in feeds or feed not in draft.tables]
     return dict(zip(written, side_by_side(spark, append, written)))
@@ -182,8 +193,7 @@ def _extend_silver(draft: Draft, bronze: Snapshot, load_no: int, brought: dict[s
             key, feed, build = _FACTS[table]
             last = draft.marks.get(f"last_{key}", 0)
             lines = build(arrived(feed), last + 1, also=["load_date"])
-            added = append_by_month(draft, table, lines, *FACT_MONTHS[table])
-            draft.marks[f"last_{key}"] = last + added.count()
+            draft.marks[f"last_{key}"] = last + _append_counted(draft, table, lines)
         elif table in _DIMENSIONS:
             key, feed, members = _DIMENSIONS[table]
             draft.create_or_append(table, new_members(draft, table, key, members(arrived(feed))))

@@ -60,6 +60,24 @@ def as_if_large(configure) -> None:
     )
 
 
+@pytest.fixture
+def probes(spark, monkeypatch) -> list[list[str]]:
+    """The files behind each action that reads stored rows only to answer a question about them."""
+    scanned, frame = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def recorded(rows: DataFrame):
+            if files := rows.inputFiles():
+                scanned.append(files)
+            return action(rows)
+
+        return recorded
+
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return scanned
+
+
 @pytest.fixture
 def layer(spark, tmp_path) -> Layer:
     return Layer(spark, str(tmp_path / "layer"))

@@ -11,7 +11,7 @@ from caskledger.errors import PublishError, TableError
 from caskledger.functions.dates import Period
 from caskledger.incremental.warehouse import Warehouse
 from caskledger.plans import steps
-from caskledger.schemas import DAILY_FEEDS
+from caskledger.schemas import DAILY_FEEDS, FEEDS
 from caskledger.sources.tables import read_feeds
 from caskledger.storage.layer import Layer
 from tests.support import final_plan, table, values
@@ -44,6 +44,10 @@ def load(warehouse: Warehouse, name: str, **rows: list[dict]) -> None:
     warehouse.apply_load(name, {feed: table(spark, feed, *rows[feed]) for feed in rows})
 
 
+def probed_tables(probes: list[list[str]]) -> list[str]:
+    return sorted(name for files in probes for name in re.findall(r"(\w+)/written=", files[0]))
+
+
 def test_after_two_loads_every_table_equals_a_full_refresh(spark, folders, warehouse, tmp_path):
     feeds, early = read_feeds(spark, folders["awkward"]), F.dayofyear("load_date") % 2 == 0
     warehouse.apply_load("first", feeds | {name: feeds[name].where(early) for name in DAILY_FEEDS})
@@ -122,6 +126,25 @@ def test_loads_are_not_mixed_into_a_refreshed_bronze(spark, warehouse):
         load(warehouse, "monday", retail_sales=[{}])
 
 
+def test_a_load_probes_stored_rows_only_for_hot_ids_and_fact_keys(warehouse, probes):
+    load(warehouse, "monday", **dict.fromkeys(FEEDS, [{}, {}]))
+    assert probed_tables(probes) == ["end_inventory", "purchases", "retail_sales"]
+    assert warehouse.journal() == [{"load": "monday", "rows": dict.fromkeys(FEEDS, 2)}]
+
+
+def test_null_repeated_and_absent_rows_are_counted_and_leave_no_gap_in_the_keys(warehouse):
+    blank, undated = dict.fromkeys(FEEDS["retail_sales"].names), {"sales_date": None}
+    loads = [[{}, {}, blank, undated | {"load_date": None}], [], [blank], [undated]]
+    for number, sales in enumerate(loads):
+        load(warehouse, str(number), retail_sales=sales)
+
+    first, *later = (change["rows"] for change in warehouse.journal())
+    assert first == dict.fromkeys(FEEDS, 0) | {"retail_sales": 4}
+    assert later == [{"retail_sales": rows} for rows in (0, 1, 1)]
+    assert values(warehouse.silver.read("fact_sales"), "sale_id") == [(1,), (2,), (3,), (4,)]
+    assert values(warehouse.gold.read("product_pnl"), "total_revenue") == [(40,)]
+
+
 def test_a_load_is_stored_by_month_without_a_shuffle(warehouse, monthly_writes):
     load(warehouse, "spring", retail_sales=[{}, IN_APRIL], purchases=[{}, IN_APRIL])
     assert monthly_writes.keys() == {*DAILY_FEEDS, "fact_sales", "fact_purchases"}
