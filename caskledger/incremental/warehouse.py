@@ -84,13 +84,15 @@ class Warehouse:
 
     def withdraw(self, days: Period) -> None:
         """Take the rows with a ``load_date`` within ``days`` out of all layers."""
-        stored, loaded_then = self.bronze.snapshot(), days.holds("load_date")
-        feeds = DAILY_FEEDS if self._own_journal() else ()
-        if all(stored.read(feed).where(loaded_then).isEmpty() for feed in feeds):
+        stored = self.bronze.snapshot()
+        found = _find_loaded(stored, DAILY_FEEDS if self._own_journal() else (), days)
+        if not any(found.values()):
             log.info("bronze has no rows loaded from %s to %s", days.first, days.last)
         else:
             with self.bronze.publish() as draft:
-                rows = _delete_loaded(draft, feeds, days)
+                if draft.version != stored.version:
+                    raise TableError("another job changed it while the loads were being looked up")
+                rows = _delete_loaded(draft, found, days)
                 dates = [days.first.isoformat(), days.last.isoformat()]
                 draft.marks[_JOURNAL].append({"withdrawn": dates, "rows": rows})
         self.catch_up()
@@ -206,32 +208,47 @@ def _extend_silver(draft: Draft, bronze: Snapshot, load_no: int, brought: dict[s
     side_by_side(draft.layer.spark, extend, changed)
 
 
-def _delete_loaded(draft: Draft, tables: tuple[str, ...], days: Period) -> dict[str, int]:
-    """Write the months that hold rows loaded within ``days`` anew without them."""
-    loaded_then = days.holds("load_date")
+def _find_loaded(stored: Snapshot, tables: tuple[str, ...], days: Period) -> dict[str, dict]:
+    """Per table and month, given as text, the number of rows that were loaded within ``days``."""
 
-    def delete(table: str) -> int:
-        rows, month = draft.read(table), draft.tables[table]["partition_by"]
-        label = F.col(month).cast("string")
+    def find(table: str) -> dict[str | None, int]:
+        day, month = _MONTHS[table]
+        rows = stored.read(table).where(days.holds("load_date"))
+        if day == "load_date":
+            rows = rows.where(Period(days.first.replace(day=1), days.last).holds(month))
         # One row per month.
-        hit = dict(rows.where(loaded_then).groupBy(label).count().collect())
-        if hit:
+        return dict(rows.groupBy(F.col(month).cast("string")).count().collect())
+
+    return dict(zip(tables, side_by_side(stored.layer.spark, find, tables)))
+
+
+def _delete_loaded(draft: Draft, found: dict[str, dict], days: Period) -> dict[str, int]:
+    """Write the months ``found`` to hold rows loaded within ``days`` anew without them."""
+    # Unlike a null-safe comparison, this lets Parquet skip what holds only withdrawn rows.
+    stays = ~days.holds("load_date") | F.col("load_date").isNull()
+
+    def delete(table: str) -> int:
+        if hit := found[table]:
+            label = F.col(draft.tables[table]["partition_by"]).cast("string")
             affected = label.isin([*hit]) | (label.isNull() & F.lit(None in hit))
-            rest = rows.where(affected & ~loaded_then.eqNullSafe(True))
-            draft.replace_partitions(table, rest, also=hit)
+            draft.replace_partitions(table, draft.read(table).where(affected & stays), also=hit)
         removed = sum(hit.values())
         log.info("%s: withdrawing %d rows", table, removed)
         return removed
 
-    return dict(zip(tables, side_by_side(draft.layer.spark, delete, tables)))
+    return dict(zip(found, side_by_side(draft.layer.spark, delete, found)))
 
 
 def _withdraw_from_silver(draft: Draft, bronze: Snapshot, dates: list[str]) -> None:
-    rows = _delete_loaded(draft, (*_FACTS,), Period(*map(date.fromisoformat, dates)))
+    days = Period(*map(date.fromisoformat, dates))
+    rows = _delete_loaded(draft, _find_loaded(draft, (*_FACTS,), days), days)
     last_key(draft, "dim_vendor", "vendor_key")
     known, named = draft.read("dim_vendor"), silver.vendors(bronze.read("purchases"))
-    left = lookup_join(known, named, named.columns, "semi", nulls_match=True)
-    rows["dim_vendor"] = known.count() - draft.replace("dim_vendor", left).count()
+    flagged, seen = named.withColumn("named", F.lit(True)), Observation()
+    matched = lookup_join(known, flagged, named.columns, nulls_match=True)
+    matched = matched.observe(seen, F.count_if(F.isnull("named")).alias("gone"))
+    draft.replace("dim_vendor", matched.where("named").drop("named"))
+    rows["dim_vendor"] = seen.get["gone"]
     draft.marks.setdefault("withdrawals", []).append({"withdrawn": dates, "rows": rows})
 
 

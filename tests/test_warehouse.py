@@ -161,6 +161,68 @@ def test_a_withdrawal_rewrites_its_months_without_a_shuffle(warehouse, monthly_w
     assert values(warehouse.gold.read("product_pnl"), "gross_profit") == [(4,)]
 
 
+def test_a_withdrawal_looks_for_its_rows_once_and_skips_them_when_rewriting(
+    warehouse, probes, monkeypatch, configure
+):
+    plans, write_files = [], Layer.write_files
+
+    def recorded(layer, name, rows, path, file_format, partition_by) -> None:
+        if partition_by and partition_by.endswith("month"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write_files(layer, name, rows, path, file_format, partition_by)
+
+    load(warehouse, "spring", **dict.fromkeys(DAILY_FEEDS, [{}, IN_APRIL]))
+    probes.clear()
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(Layer, "write_files", recorded)
+    warehouse.withdraw(APRIL)
+
+    once_each = [*DAILY_FEEDS, "fact_sales", "fact_purchases", "dim_vendor"]
+    assert probed_tables(probes) == sorted(once_each)
+    pushed = [re.search(r"PushedFilters: \[(.*?)\]", plan)[1] for plan in plans]
+    assert len(pushed) == 5 and all("LessThan(load_date,2016-04-01)" in text for text in pushed)
+
+
+def test_a_withdrawal_counts_repeats_and_keeps_rows_without_a_load_date(warehouse):
+    unnamed, undated = {"vendor_number": None, "vendor_name": None}, {"load_date": None}
+    faulty = IN_APRIL | {"vendor_name": None, "receiving_date": None}
+    purchases = [unnamed | undated, unnamed | IN_APRIL, faulty, faulty, IN_APRIL | {"quantity": 0}]
+    load(warehouse, "april", retail_sales=[undated, IN_APRIL, IN_APRIL], purchases=purchases)
+
+    warehouse.withdraw(Period(date(2016, 4, 15), date(2016, 5, 15)))
+    removed = {"retail_sales": 2, "purchases": 4, "invoice_purchases": 0}
+    assert warehouse.journal()[-1]["rows"] == removed
+    (noted,) = warehouse.silver.snapshot().marks["withdrawals"]
+    assert noted["rows"] == {"fact_sales": 2, "fact_purchases": 3, "dim_vendor": 2}
+    assert values(warehouse.silver.read("dim_vendor")) == [(1, None, None)]
+    assert values(warehouse.gold.read("product_pnl"), "gross_profit") == [(4,)]
+
+
+@pytest.mark.parametrize("purchases", [[], [IN_APRIL]])
+def test_a_withdrawal_may_leave_nothing(warehouse, purchases):
+    load(warehouse, "april", retail_sales=[IN_APRIL], purchases=purchases)
+    warehouse.withdraw(APRIL)
+    (noted,) = warehouse.silver.snapshot().marks["withdrawals"]
+    assert noted["rows"]["dim_vendor"] == len(purchases)
+    assert warehouse.silver.read("dim_vendor").isEmpty()
+    assert warehouse.gold.read("product_pnl").isEmpty()
+
+
+def test_a_withdrawal_fails_if_bronze_changes_after_its_search(warehouse, monkeypatch):
+    publish = warehouse.bronze.publish
+
+    def overtaken():
+        with publish() as draft:
+            draft.marks["other_job"] = True
+        return publish()
+
+    load(warehouse, "april", retail_sales=[IN_APRIL])
+    monkeypatch.setattr(warehouse.bronze, "publish", overtaken)
+    with pytest.raises(PublishError, match="another job"):
+        warehouse.withdraw(APRIL)
+    assert warehouse.bronze.read("retail_sales").count() == 1
+
+
 def test_a_load_shuffles_the_stored_product_totals_only_once(warehouse, monkeypatch):
     plans, write_files = {}, warehouse.gold.write_files
 
