@@ -6,15 +6,20 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskledger.storage.scratch import materialize
+from caskledger.storage.scratch import materialize_measured
 
 # monotonically_increasing_id() keeps the position within the partition in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+# A histogram that may open a bin for every partition never merges two, so its counts are exact.
+_MOST_PARTITIONS = (1 << 31) - 1
 
 
 def number_sorted(rows: DataFrame, key: str, first: int = 1) -> DataFrame:
     """Number any rows in the order of their columns, so the same rows get the same keys."""
-    return _numbered(materialize(_placed(rows.orderBy(rows.columns))), key, first)
+    histogram = F.histogram_numeric("_partition", F.lit(_MOST_PARTITIONS))
+    placed, seen = materialize_measured(_placed(rows.orderBy(rows.columns)), sizes=histogram)
+    sizes = {int(partition): int(size) for partition, size in seen["sizes"] or ()}
+    return _numbered(placed, sizes, key, first)
 
 
 def number_stored(rows: DataFrame, key: str, first: int = 1) -> DataFrame:
@@ -26,7 +31,8 @@ def number_stored(rows: DataFrame, key: str, first: int = 1) -> DataFrame:
     they do after a lost executor too. Should they differ all the same, some row lands beyond its
     partition's count and the job fails rather than repeat or skip a key.
     """
-    return _numbered(_placed(rows), key, first)
+    placed = _placed(rows)
+    return _numbered(placed, dict(placed.groupBy("_partition").count().collect()), key, first)
 
 
 def _placed(rows: DataFrame) -> DataFrame:
@@ -34,9 +40,8 @@ def _placed(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"_partition": F.spark_partition_id(), "_position": position})
 
 
-def _numbered(placed: DataFrame, key: str, first: int) -> DataFrame:
-    # One row per task of the scan, which bounds both the collect and the list in the plan.
-    sizes = dict(placed.groupBy("_partition").count().collect())
+def _numbered(placed: DataFrame, sizes: dict[int, int], key: str, first: int) -> DataFrame:
+    # One size per task, which bounds both what is collected and the list in the plan.
     in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1))
     firsts = F.from_json(F.lit(json.dumps([*accumulate(in_order, initial=first)])), "array<long>")
     number = F.get(firsts, "_partition") + F.col("_position")

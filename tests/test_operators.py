@@ -128,6 +128,32 @@ def test_sorted_numbering_does_not_depend_on_the_input_order(skewed, as_if_large
     assert values(numbered, "n", "id") == [(n + 1, n) for n in range(12_000)]
 
 
+def test_sorted_rows_are_not_read_back_to_be_counted(skewed, as_if_large, probes):
+    number_sorted(skewed, "n")
+    assert probes == []
+
+
+@pytest.mark.parametrize("chosen", ["true", "key IS NULL", "hash(id) = 0", "false"])
+def test_sorted_numbering_covers_null_repeated_and_no_rows(skewed, as_if_large, configure, chosen):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    keys = skewed.where(chosen).select("key")
+    in_order = [key for (key,) in keys.orderBy("key").collect()]
+    assert values(number_sorted(keys, "n", first=5)) == list(enumerate(in_order, 5))
+
+
+def test_sorted_numbering_counts_a_retried_write_once(skewed, as_if_large, monkeypatch):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def unsteady(rows):
+        return materialize(rows.mapInArrow(fail_once, rows.schema))
+
+    monkeypatch.setattr("caskledger.storage.scratch.materialize", unsteady)
+    assert values(number_sorted(skewed, "n"), "n", "id") == [(n + 1, n) for n in range(12_000)]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(2)
     links = list(pairwise(chance.sample(range(-100, 200), 300)))
